@@ -23,7 +23,9 @@ from blotter.operators.star import FACT_COLUMNS
 from blotter.plans import dashboard as dash
 from blotter.plans import explore, insights, marts, pipeline, quality
 from blotter.plans.layers import LakePaths, STAR_TABLES, Star, build_gold, build_silver, ingest, read_star
+from blotter.operators.merge import merge_extracts
 from blotter.plans.warehouse import publish
+from blotter.streaming import changes as streams
 from blotter.session import new_folder
 from blotter.sources.bronze import bronze_types, latest_snapshot
 from blotter.sources.raw import read_extract, verify_extract
@@ -137,6 +139,60 @@ def daily_refresh(spark: SparkSession, src: str) -> DataFrame:
                                   table(spark, src, "allowed_district"), paths, run_date())
 
 
+def _silver_copy(spark: SparkSession, src: str, name: str) -> str:
+    path = new_folder(spark, name)
+    spark.read.parquet(lake(spark, src).silver).write.partitionBy("year", "month").parquet(path)
+    return path
+
+
+def _typed_changes(spark: SparkSession, src: str) -> DataFrame:
+    return bronze_types(table(spark, src, "incident_change"), keep=("extracted_at",))
+
+
+CHANGE_MERGE_COLUMNS = ("id", "case_number", "date", "occurred_at", "primary_type", "iucr", "arrest", "domestic",
+                        "district", "latitude", "longitude", "updated_on_ts", "hours_to_update")
+
+
+def change_merge(spark: SparkSession, src: str) -> DataFrame:
+    """Upsert the change extracts into a copy of silver; the merged rows."""
+    path = _silver_copy(spark, src, "merged-silver")
+    merge_extracts(spark, path, _typed_changes(spark, src), f"{path}_merged_until")
+    return spark.read.parquet(path).select(*CHANGE_MERGE_COLUMNS)
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def _change_stream(spark: SparkSession, src: str) -> DataFrame:
+    return streams.read_changes(spark, src.rstrip("/"), file_glob="incident_change.parquet")
+
+
+def stream_bronze_ingest(spark: SparkSession, src: str) -> DataFrame:
+    """Land the change extracts through a checkpointed stream; the bronze change table."""
+    out = new_folder(spark, "bronze-changes")
+    _await(streams.land_changes(_change_stream(spark, src), out, f"{out}_checkpoint"))
+    return spark.read.parquet(out).select(*streams.CHANGE_BRONZE_COLUMNS)
+
+
+def stream_change_upsert(spark: SparkSession, src: str) -> DataFrame:
+    """Merge the change stream into a copy of silver, batch by batch; the merged rows."""
+    path = _silver_copy(spark, src, "streamed-silver")
+    _await(streams.upsert_changes(_change_stream(spark, src), path, f"{path}_checkpoint"))
+    return spark.read.parquet(path).select("id", "case_number", "date", "primary_type", "iucr", "arrest",
+                                           "updated_on_ts")
+
+
+def stream_daily_counts(spark: SparkSession, src: str) -> DataFrame:
+    """Daily incident and arrest counts maintained from the change stream."""
+    base = new_folder(spark, "change-counts")
+    _await(streams.maintain_daily_counts(_change_stream(spark, src), f"{base}/latest", f"{base}/counts",
+                                         f"{base}/checkpoint"))
+    return streams.read_counts(spark, f"{base}/counts")
+
+
 # ---- dashboard ----------------------------------------------------------------------------------
 
 def overview(spark, src):

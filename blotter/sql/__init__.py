@@ -2,7 +2,7 @@
 
 Each `<job>.sql` file beside this module computes one job's result from the
 raw input tables alone. A file whose first line reads `-- layers: star` or
-`-- layers: insight` continues a WITH list after the shared layer CTEs of
+`-- layers: insight` (or several, comma-separated) continues a WITH list after the shared layer CTEs of
 `_star.sql` or `_insight.sql`; the tests compare each Spark job with it.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PREFIXES = {"star": "_star.sql", "insight": "_insight.sql"}
+_PREFIXES = {"star": "_star.sql", "insight": "_insight.sql", "changes": "_changes.sql"}
 
 
 def _text(name: str) -> str:
@@ -22,8 +22,9 @@ def job_sql(name: str) -> str:
     body = _text(f"{name}.sql")
     first, _, rest = body.partition("\n")
     if first.startswith("-- layers:"):
-        layer = first.split(":", 1)[1].strip()
-        return "WITH " + _text(_PREFIXES[layer]).strip() + ",\n" + rest
+        layers = [name.strip() for name in first.split(":", 1)[1].split(",")]
+        prefix = ",\n".join(_text(_PREFIXES[layer]).strip() for layer in layers)
+        return "WITH " + prefix + ",\n" + rest
     return body
 
 
