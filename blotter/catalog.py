@@ -501,3 +501,15 @@ def dataset_summary(spark, src):
 
 def default_slice() -> Slice:
     return Slice()
+
+
+def insight_report(spark, src):
+    """One insight card per analysis, saved as JSON in a fresh folder; the saved cards."""
+    from blotter.plans import cards
+    out = new_folder(spark, "insight-cards")
+    cards.save_cards(cards.insight_cards(_rows(spark, src)), out)
+    order = {c[0]: i for i, c in enumerate(cards.CARDS)}
+    saved = spark.read.schema("id string, title string, topic string, tag string, difficulty int, "
+                              "finding string, data_points bigint").json(out)
+    rank = F.element_at(F.create_map(*[x for k, i in order.items() for x in (F.lit(k), F.lit(i))]), F.col("id"))
+    return saved.orderBy(rank)

@@ -18,6 +18,10 @@ from blotter.config import DOWNTOWN_BOX, DOWNTOWN_POINT, EARTH_RADIUS_KM, NO_DIS
 # The two timestamp layouts a source writes: US 12-hour and ISO without zone.
 TIMESTAMP_FORMATS = ("MM/dd/yyyy hh:mm:ss a", "yyyy-MM-dd'T'HH:mm:ss")
 
+# A cheap shape test per layout (1-based position, character) so that text in
+# the other layout is not handed to a parser that would fail on it.
+_FORMAT_SHAPES = {"MM/dd/yyyy hh:mm:ss a": (3, "/"), "yyyy-MM-dd'T'HH:mm:ss": (11, "T")}
+
 
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,10 +35,14 @@ def parse_timestamp(c, formats=TIMESTAMP_FORMATS) -> Column:
     saving gap does not move the time. Impossible days give NULL.
     """
     c = col(c)
-    return F.coalesce(*[
-        F.when(F.try_to_timestamp(c, F.lit(f)).isNotNull(), F.to_timestamp_ntz(c, F.lit(f)))
-        for f in formats
-    ])
+    parsed = []
+    for f in formats:
+        ok = F.try_to_timestamp(c, F.lit(f)).isNotNull()
+        if f in _FORMAT_SHAPES:
+            pos, char = _FORMAT_SHAPES[f]
+            ok = (F.substring(c, pos, 1) == char) & ok
+        parsed.append(F.when(ok, F.to_timestamp_ntz(c, F.lit(f))))
+    return F.coalesce(*parsed)
 
 
 def text_to_int(c) -> Column:
