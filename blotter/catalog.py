@@ -513,3 +513,14 @@ def insight_report(spark, src):
                               "finding string, data_points bigint").json(out)
     rank = F.element_at(F.create_map(*[x for k, i in order.items() for x in (F.lit(k), F.lit(i))]), F.col("id"))
     return saved.orderBy(rank)
+
+
+def synthetic_incidents(spark, src):
+    """Synthetic raw incidents over the source's date span, shaped by its silver rows."""
+    from blotter.sources import synthetic
+    rows = silver(spark, src)
+    span = rows.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    if span["lo"] is None:
+        return synthetic.generate(spark, synthetic.learn_profile(rows), dt.date(2019, 1, 1), 0)
+    days = (span["hi"] - span["lo"]).days + 1
+    return synthetic.generate(spark, synthetic.learn_profile(rows), span["lo"], days, seed=42)
