@@ -22,7 +22,9 @@ from blotter.operators.silver import SILVER_COLUMNS
 from blotter.operators.star import FACT_COLUMNS
 from blotter.plans import dashboard as dash
 from blotter.plans import explore, insights, marts, pipeline, quality
-from blotter.plans.layers import LakePaths, STAR_TABLES, Star, build_gold, build_silver, ingest, read_star
+from blotter.plans.layers import (
+    LakePaths, STAR_TABLES, Star, build_gold, build_serving, build_silver, ingest, read_star,
+)
 from blotter.operators.merge import merge_extracts
 from blotter.plans.warehouse import publish
 from blotter.streaming import changes as streams
@@ -60,6 +62,7 @@ def lake(spark: SparkSession, src: str) -> LakePaths:
             ingest(raw_extract(spark, src), paths, run_date(), minimum=0)
             build_silver(spark, paths)
             build_gold(spark, paths)
+            build_serving(spark, paths)
             _LAKES[key] = paths
         return _LAKES[key]
 
@@ -427,8 +430,18 @@ def table_head(spark, src):
 
 # ---- insights -----------------------------------------------------------------------------------
 
+_INSIGHT_ROWS: dict[tuple[str, str], str] = {}
+
+
 def _rows(spark, src):
-    return insights.insight_rows(raw_extract(spark, src))
+    """Insight rows of the extract, parsed once per application and input folder."""
+    key = _key(spark, src)
+    with _LOCK:
+        if key not in _INSIGHT_ROWS:
+            path = new_folder(spark, "insight-rows")
+            insights.insight_rows(raw_extract(spark, src)).write.parquet(path)
+            _INSIGHT_ROWS[key] = path
+    return spark.read.parquet(_INSIGHT_ROWS[key])
 
 
 def rate_by_type_top(spark, src):

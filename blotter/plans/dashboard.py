@@ -33,6 +33,8 @@ def slice_rows(star: Star, sl: Slice = ALL, *, dates: bool = True, located: bool
     "inner". A type filter implies the offense join; a district or community filter,
     or `located`, keeps only rows whose place resolves.
     """
+    if star.wide is not None:
+        return _serving_slice(star.wide, sl, dates=dates, located=located, offense=offense)
     fact = star.fact
     cal = star.dim_time.select("time_id", "date", "hour", F.col("date_dow").alias("dow"))
     if dates and (sl.from_date or sl.to_date):
@@ -59,6 +61,26 @@ def slice_rows(star: Star, sl: Slice = ALL, *, dates: bool = True, located: bool
     return rows
 
 
+def _serving_slice(wide: DataFrame, sl: Slice, *, dates: bool, located: bool, offense: str | None) -> DataFrame:
+    """slice_rows over the denormalised serving table: filters only, no joins."""
+    rows = wide
+    if dates and sl.from_date:
+        rows = rows.where((F.col("year") >= sl.from_date.year) & (F.col("date") >= F.lit(sl.from_date)))
+    if dates and sl.to_date:
+        rows = rows.where((F.col("year") <= sl.to_date.year) & (F.col("date") <= F.lit(sl.to_date)))
+    if sl.types:
+        rows = rows.where(F.col("offense_known") & F.col("primary_type").isin(list(sl.types)))
+    elif offense == "inner":
+        rows = rows.where(F.col("offense_known"))
+    if located or sl.needs_location:
+        rows = rows.where(F.col("located"))
+        if sl.districts:
+            rows = rows.where(F.col("district").isin(list(sl.districts)))
+        if sl.community_areas:
+            rows = rows.where(F.col("community_area").isin(list(sl.community_areas)))
+    return rows
+
+
 def previous_window(sl: Slice, last_date: dt.date) -> tuple[dt.date, dt.date]:
     """Half-open comparison window [start, end) for a slice's date range.
 

@@ -72,6 +72,7 @@ class Star:
     dim_offense: DataFrame
     dim_location: DataFrame
     dim_case: DataFrame
+    wide: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return {"fact_crime": self.fact, "dim_time": self.dim_time, "dim_offense": self.dim_offense,
@@ -142,9 +143,47 @@ def build_gold(spark: SparkSession, paths: LakePaths, run_ts: dt.datetime | None
     return counts
 
 
-def read_star(spark: SparkSession, paths: LakePaths) -> Star:
+WIDE_COLUMNS = ("crime_id", "year", "date", "hour", "dow", "is_arrested", "is_domestic", "arrest", "domestic",
+                "offense_known", "primary_type", "located", "district", "community_area", "location_description",
+                "latitude", "longitude")
+
+
+def serving_rows(star: Star) -> DataFrame:
+    """The fact with the attributes dashboard queries filter and group on.
+
+    Joined once per gold build, so serving queries scan one table (pruned by
+    year and by date statistics) instead of joining the fact to its places at
+    every request. Inner to the calendar, left to offenses and places, with
+    flags telling whether the code and the place resolved.
+    """
+    cal = star.dim_time.select("time_id", "date", "hour", F.col("date_dow").alias("dow"))
+    off = star.dim_offense.select("offense_id", "primary_type", F.lit(True).alias("offense_known"))
+    loc = star.dim_location.select("location_id", "district", "community_area", "location_description",
+                                   "latitude", "longitude", F.lit(True).alias("located"))
+    rows = star.fact.join(F.broadcast(cal), "time_id").join(off, "offense_id", "left").join(loc, "location_id", "left")
+    return rows.select(*[F.coalesce(F.col(c), F.lit(False)).alias(c) if c in ("offense_known", "located") else c
+                         for c in WIDE_COLUMNS])
+
+
+def build_serving(spark: SparkSession, paths: LakePaths) -> int:
+    """Serving stage: write the denormalised fact, partitioned by year, sorted by date within files."""
+    rows = serving_rows(read_star(spark, paths, with_serving=False))
+    obs = Observation("serving")
+    observed = rows.observe(obs, F.count(F.lit(1)).alias("n")).hint("rebalance", "year")
+    observed.sortWithinPartitions("date").write.mode("overwrite").partitionBy("year").parquet(
+        paths.gold("incident_wide"))
+    return int(obs.get["n"])
+
+
+def read_star(spark: SparkSession, paths: LakePaths, with_serving: bool = True) -> Star:
     fact = spark.read.parquet(paths.gold("fact_crime"))
+    wide = None
+    if with_serving:
+        from blotter.session import path_exists
+        if path_exists(spark, paths.gold("incident_wide")):
+            wide = spark.read.parquet(paths.gold("incident_wide")).select(*WIDE_COLUMNS)
     return Star(
+        wide=wide,
         fact=fact.select(*FACT_COLUMNS),
         dim_time=spark.read.parquet(paths.gold("dim_time")).select(*DIM_TIME_COLUMNS),
         dim_offense=spark.read.parquet(paths.gold("dim_offense")).select(*DIM_OFFENSE_COLUMNS),

@@ -85,3 +85,17 @@ def test_export_round_trip_keeps_commas(spark, star, scratch):
     expected = sorted(tuple(str(v).lower() if isinstance(v, bool) else (None if v is None else str(v)) for v in r)
                       for r in rows.collect())
     assert written == expected
+
+
+def test_serving_table_equals_star_joins(star):
+    import dataclasses
+    assert star.wide is not None
+    plain = dataclasses.replace(star, wide=None)
+    slices = [Slice(), Slice.of("2021-01-01", "2022-12-31", "THEFT,BATTERY"), Slice.of(districts=[1, 2, 3]),
+              Slice.of("2023-06-01", None, community_areas=[8, 32])]
+    jobs = [dash.overview, dash.heatmap, dash.top_places, dash.arrests_by_type, dash.arrests_by_district,
+            dash.geo_clusters, dash.choropleth, dash.domestic_split, dash.top_types, dash.latest_incidents,
+            lambda s, sl: dash.timeseries(s, sl, "weekly")]
+    for sl in slices:
+        for job in jobs:
+            assert sorted(map(tuple, job(star, sl).collect())) == sorted(map(tuple, job(plain, sl).collect()))
