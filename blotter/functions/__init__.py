@@ -183,7 +183,7 @@ def grid_size(zoom: int) -> Decimal:
 def grid_bucket(c, size: Decimal) -> Column:
     """Nearest multiple of `size` (halves away from zero), computed in decimal."""
     g = F.lit(size).cast("decimal(20,10)")
-    return (F.round(col(c).cast("decimal(20,10)") / g, 0) * g).cast("double")
+    return (F.round(col(c).try_cast("decimal(20,10)") / g, 0) * g).cast("double")
 
 
 def cyclic(c, period: int, offset: int = 0) -> tuple[Column, Column]:

@@ -296,7 +296,7 @@ def heatmap(star: Star, sl: Slice = ALL) -> DataFrame:
 
 
 def _mean6(c: str):
-    return F.round(F.avg(F.col(c).cast("decimal(20,9)")), 6).cast("double")
+    return F.round(F.avg(F.col(c).try_cast("decimal(20,9)")), 6).cast("double")
 
 
 def geo_clusters(star: Star, sl: Slice = ALL, zoom: int = 8) -> DataFrame:

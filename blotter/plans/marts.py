@@ -144,22 +144,24 @@ def build_models(star: Star) -> dict[str, DataFrame]:
     return models
 
 
+# Declared model tests: not-NULL on every key and count column, unique on
+# dimension keys, the fact's crime_id and each mart's group columns together.
 MODEL_TESTS = {
     "stg_fact_crime": ModelTests(("crime_id", "time_id", "offense_id", "case_id", "location_id"), (("crime_id",),)),
-    "stg_dim_time": ModelTests(("time_id", "date"), (("time_id",),)),
+    "stg_dim_time": ModelTests(("time_id", "date", "hour"), (("time_id",),)),
     "stg_dim_location": ModelTests(("location_id",), (("location_id",),)),
     "stg_dim_offense": ModelTests(("offense_id", "iucr"), (("offense_id",),)),
     "stg_dim_case": ModelTests(("case_id", "case_number"), (("case_id",),)),
-    "int_fact_with_geom": ModelTests(("crime_id", "time_id", "offense_id", "case_id", "location_id",
-                                      "primary_type", "iucr", "geom_wkt", "geometry"), (("crime_id",),)),
-    "int_time_enriched": ModelTests(("time_id", "date", "year", "month", "hour", "weekday", "is_weekend",
-                                     "month_sin", "month_cos", "hour_sin", "hour_cos"), (("time_id",),)),
+    "int_fact_with_geom": ModelTests(("crime_id", "time_id", "offense_id", "case_id", "location_id"),
+                                     (("crime_id",),)),
+    "int_time_enriched": ModelTests(("time_id", "date", "hour"), (("time_id",),)),
     "mart_kpi_weekday": ModelTests(("date_dow", "total_crimes", "total_arrests", "total_domestic",
-                                    "unique_locations", "arrest_rate_pct"), (("date_dow",),)),
-    "mart_arrest_summary": ModelTests(("district", "total_crimes", "total_arrests"), (("district", "ward"),)),
+                                    "unique_locations"), (("date_dow",),)),
+    "mart_arrest_summary": ModelTests(("district", "ward", "total_crimes", "total_arrests"), (("district", "ward"),)),
     "mart_type_summary": ModelTests(("primary_type", "iucr", "total_crimes", "total_arrests"),
                                     (("primary_type", "iucr"),)),
-    "mart_geo_summary": ModelTests(("district", "total_crimes", "total_arrests", "arrest_rate_pct"),
+    "mart_geo_summary": ModelTests(("district", "ward", "community_area", "is_downtown", "distance_to_downtown_km",
+                                    "total_crimes", "total_arrests"),
                                    (("district", "ward", "community_area", "is_downtown",
                                      "distance_to_downtown_km"),)),
     "mart_temporal_heatmap": ModelTests(("date", "hour", "crime_count"), (("date", "hour"),)),

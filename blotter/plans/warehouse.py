@@ -23,9 +23,12 @@ class KeyCheckFailed(RuntimeError):
 
 
 def publishable(star: Star) -> dict[str, tuple[DataFrame, DataFrame | None]]:
-    """Tables as published: the fact reduced to one row per crime_id, places with a point."""
+    """Tables as published: the fact reduced to one row per crime_id; places also carry their
+    point as longitude, latitude and spatial reference (4326), read back from the point text."""
     fact = first_per_key(star.fact, ["crime_id"])
-    loc = star.dim_location.withColumn("geom", wkt_to_point("geom_wkt"))
+    point = wkt_to_point("geom_wkt")
+    loc = star.dim_location.withColumns({"longitude_4326": point["lon"], "latitude_4326": point["lat"],
+                                         "srid": point["srid"]})
     return {"dim_time": (star.dim_time, None), "dim_offense": (star.dim_offense, None),
             "dim_location": (loc, None), "dim_case": (star.dim_case, None), "fact_crime": (fact, star.fact)}
 
@@ -43,7 +46,7 @@ def publish(spark: SparkSession, star: Star, target: str, jdbc_url: str | None =
     for name in PUBLISH_ORDER:
         table, before = publishable(star)[name]
         if jdbc_url:
-            table.drop("geom").write.jdbc(jdbc_url, name, mode="overwrite", properties=jdbc_properties or {})
+            table.write.jdbc(jdbc_url, name, mode="overwrite", properties=jdbc_properties or {})
             written = table.count()
         else:
             path = f"{target}/{name}"

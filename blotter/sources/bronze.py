@@ -31,7 +31,7 @@ def bronze_types(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     out = []
     for c in df.columns:
         if c == "id":
-            out.append(F.col(c).cast("bigint").alias(c))
+            out.append(F.col(c).try_cast("bigint").alias(c))
         elif c in BRONZE_INT_COLUMNS:
             out.append(text_to_int(c).alias(c))
         elif c in BRONZE_FLAG_COLUMNS:
@@ -39,7 +39,7 @@ def bronze_types(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         elif c in BRONZE_DOUBLE_COLUMNS:
             out.append(text_to_double(c).alias(c))
         elif c == "extracted_at":
-            out.append(F.col(c).cast("timestamp").alias(c))
+            out.append(F.col(c).try_cast("timestamp").alias(c))
         else:
             out.append(F.col(c).cast("string").alias(c))
     return df.select(*out)
