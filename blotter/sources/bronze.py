@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.config import BRONZE_COLUMNS, MIN_EXTRACT_RECORDS
@@ -60,16 +60,18 @@ def write_bronze(df: DataFrame, bronze_root: str, run_date: dt.date, run_ts: dt.
                  minimum: int = MIN_EXTRACT_RECORDS) -> int:
     """Land one extract as the `run_date` partition and return the rows written.
 
-    Refuses an extract below `minimum` records before touching the table.
-    Only the run's partition is replaced (dynamic partition overwrite).
+    Refuses an extract below `minimum` records before touching the table; the
+    test reads only until `minimum` records are found, not the whole extract.
+    Only the run's partition is replaced (dynamic partition overwrite), and the
+    row count comes from the write itself.
     """
-    records = df.count()
-    if records < minimum:
-        raise ExtractRejected(f"extract holds {records} records, fewer than {minimum}")
-    snapshot = bronze_snapshot(df, run_date, run_ts)
+    if minimum > 0 and df.limit(minimum).count() < minimum:
+        raise ExtractRejected(f"extract holds fewer than {minimum} records")
+    obs = Observation("bronze")
+    snapshot = bronze_snapshot(df, run_date, run_ts).observe(obs, F.count(F.lit(1)).alias("n"))
     (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_date").parquet(bronze_root))
-    return records
+    return int(obs.get["n"])
 
 
 def latest_snapshot(spark: SparkSession, bronze_root: str, ingest_date: dt.date | None = None) -> DataFrame:
