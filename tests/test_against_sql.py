@@ -9,7 +9,7 @@ from compare import diff, duck_rows
 JOBS = sorted(oracle_queries())
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"

@@ -1,7 +1,5 @@
 import datetime as dt
-import os
 
-from pyspark.sql import functions as F
 
 from blotter.operators.merge import change_versions, merge_extracts, upsert_versions
 from blotter.operators.silver import silver_rows

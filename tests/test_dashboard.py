@@ -99,3 +99,14 @@ def test_serving_table_equals_star_joins(star):
     for sl in slices:
         for job in jobs:
             assert sorted(map(tuple, job(star, sl).collect())) == sorted(map(tuple, job(plain, sl).collect()))
+
+
+def test_insight_cards_filter(spark, data_dir):
+    from blotter.plans import cards, insights
+    rows = insights.insight_rows(catalog.raw_extract(spark, f"{data_dir}/sf0.001"))
+    deck = cards.insight_cards(rows)
+    got = deck.collect()
+    assert [r["id"] for r in got] == [c[0] for c in cards.CARDS]
+    assert all(r["finding"] for r in got)
+    temporal = cards.filter_cards(deck, topic="temporal", min_difficulty=2, max_difficulty=2).collect()
+    assert {r["id"] for r in temporal} == {c[0] for c in cards.CARDS if c[2] == "temporal" and c[4] == 2}

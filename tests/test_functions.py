@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from blotter import functions as B
 from blotter.config import Slice, parse_date

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.plans.layers import LakePaths, build_gold, build_silver, ingest, read_star
 from blotter.plans.pipeline import daily_refresh

@@ -1,6 +1,4 @@
-import datetime as dt
 
-from pyspark.sql import functions as F
 
 from blotter.sources.bronze import bronze_types
 from blotter.sources.raw import conform_columns, read_csv_extract, verify_extract
