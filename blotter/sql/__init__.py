@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PREFIXES = {"star": "_star.sql", "insight": "_insight.sql", "changes": "_changes.sql"}
+_PREFIXES = {"star": "_star.sql", "insight": "_insight.sql", "changes": "_changes.sql",
+             "silver_suite": "_silver_suite.sql"}
 
 
 def _text(name: str) -> str:
