@@ -63,7 +63,7 @@ def slice_rows(star: Star, sl: Slice = ALL, *, dates: bool = True, located: bool
 
 def _serving_slice(wide: DataFrame, sl: Slice, *, dates: bool, located: bool, offense: str | None) -> DataFrame:
     """slice_rows over the denormalised serving table: filters only, no joins."""
-    rows = wide
+    rows = wide.where(F.col("date").isNotNull())
     if dates and sl.from_date:
         rows = rows.where((F.col("year") >= sl.from_date.year) & (F.col("date") >= F.lit(sl.from_date)))
     if dates and sl.to_date:

@@ -143,25 +143,36 @@ def build_gold(spark: SparkSession, paths: LakePaths, run_ts: dt.datetime | None
     return counts
 
 
-WIDE_COLUMNS = ("crime_id", "year", "date", "hour", "dow", "is_arrested", "is_domestic", "arrest", "domestic",
-                "offense_known", "primary_type", "located", "district", "community_area", "location_description",
-                "latitude", "longitude")
+WIDE_COLUMNS = (
+    "id", "case_number", "crime_id", "time_id", "offense_id", "case_id", "location_id", "arrest", "domestic",
+    "beat", "fbi_code", "is_arrested", "is_domestic", "is_domestic_arrest", "hours_to_update", "date_dow", "year",
+    "_gold_ingest_ts", "date", "hour", "dow", "offense_known", "primary_type", "iucr", "located", "district", "ward",
+    "community_area", "location_description", "latitude", "longitude", "is_downtown", "distance_to_downtown_km",
+    "geom_wkt",
+)
 
 
 def serving_rows(star: Star) -> DataFrame:
-    """The fact with the attributes dashboard queries filter and group on.
+    """The fact with the calendar, offense and place attributes queries filter and group on.
 
-    Joined once per gold build, so serving queries scan one table (pruned by
-    year and by date statistics) instead of joining the fact to its places at
-    every request. Inner to the calendar, left to offenses and places, with
-    flags telling whether the code and the place resolved.
+    Joined once per gold build, so dashboard queries and marts scan one table
+    (pruned by year and by date statistics) instead of joining the fact to its
+    places every time. Left joins throughout; `date` is NULL when the calendar
+    lacks the hour, and `offense_known` / `located` tell whether the code and
+    the place resolved.
     """
     cal = star.dim_time.select("time_id", "date", "hour", F.col("date_dow").alias("dow"))
-    off = star.dim_offense.select("offense_id", "primary_type", F.lit(True).alias("offense_known"))
-    loc = star.dim_location.select("location_id", "district", "community_area", "location_description",
-                                   "latitude", "longitude", F.lit(True).alias("located"))
-    rows = star.fact.join(F.broadcast(cal), "time_id").join(off, "offense_id", "left").join(loc, "location_id", "left")
-    return rows.select(*[F.coalesce(F.col(c), F.lit(False)).alias(c) if c in ("offense_known", "located") else c
+    off = star.dim_offense.select("offense_id", "primary_type", F.col("iucr").alias("offense_iucr"),
+                                  F.lit(True).alias("offense_known"))
+    loc = star.dim_location.select("location_id", "district", "ward", "community_area", "location_description",
+                                   "latitude", "longitude", "is_downtown", "distance_to_downtown_km", "geom_wkt",
+                                   F.lit(True).alias("located"))
+    # The calendar holds 24 rows per day of its span: a bounded broadcast.
+    rows = (star.fact.join(F.broadcast(cal), "time_id", "left").join(off, "offense_id", "left")
+            .join(loc, "location_id", "left"))
+    flags = ("offense_known", "located")
+    return rows.select(*[F.coalesce(F.col(c), F.lit(False)).alias(c) if c in flags
+                         else F.col("offense_iucr").alias("iucr") if c == "iucr" else F.col(c)
                          for c in WIDE_COLUMNS])
 
 

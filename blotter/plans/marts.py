@@ -44,7 +44,13 @@ def staged_dims(star: Star) -> dict[str, DataFrame]:
 
 
 def enriched_with_areas(star: Star) -> DataFrame:
-    """Located fact rows with place and offense attributes, plus district, ward and area."""
+    """Located fact rows with place and offense attributes, plus district, ward and area.
+
+    Read from the serving table when the star has one (no join), else joined.
+    """
+    if star.wide is not None:
+        rows = star.wide.where(F.col("location_id").isNotNull())
+        return rows.withColumn("geometry", point_struct("latitude", "longitude"))
     loc = star.dim_location.select("location_id", "latitude", "longitude", "is_downtown",
                                    "distance_to_downtown_km", "geom_wkt", "district", "ward", "community_area")
     off = star.dim_offense.select("offense_id", "primary_type", "iucr")

@@ -110,3 +110,15 @@ def test_insight_cards_filter(spark, data_dir):
     assert all(r["finding"] for r in got)
     temporal = cards.filter_cards(deck, topic="temporal", min_difficulty=2, max_difficulty=2).collect()
     assert {r["id"] for r in temporal} == {c[0] for c in cards.CARDS if c[2] == "temporal" and c[4] == 2}
+
+
+def test_marts_from_serving_table_equal_joined_marts(star):
+    import dataclasses
+    from blotter.plans import marts
+    plain = dataclasses.replace(star, wide=None)
+    for job in (lambda s: marts.mart_kpi_weekday(marts.fact_enriched(s)),
+                lambda s: marts.mart_arrest_summary(marts.enriched_with_areas(s)),
+                lambda s: marts.mart_type_summary(marts.fact_enriched(s)),
+                lambda s: marts.mart_geo_summary(marts.enriched_with_areas(s)),
+                marts.fact_enriched):
+        assert sorted(map(repr, job(star).collect())) == sorted(map(repr, job(plain).collect()))
