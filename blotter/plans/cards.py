@@ -157,6 +157,6 @@ def filter_cards(cards: DataFrame, topic: str = "all", tag: str = "all", min_dif
     return cards.where(cond)
 
 
-def save_cards(cards: DataFrame, path: str) -> None:
+def save_cards(cards: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the cards as one JSON file (at most one row per analysis)."""
-    cards.coalesce(1).write.mode("overwrite").json(path)
+    cards.coalesce(1).write.mode(mode).json(path)

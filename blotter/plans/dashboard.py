@@ -465,9 +465,13 @@ def latest_incidents(star: Star, sl: Slice = ALL, n: int = 10000) -> DataFrame:
     return out.orderBy(F.col("date").desc(), *[F.col(c).asc_nulls_first() for c in cols]).limit(n)
 
 
-def export_csv(df: DataFrame, out_dir: str) -> str:
-    """Write rows as one headed CSV file (values with commas quoted); returns the folder."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+def export_csv(df: DataFrame, out_dir: str, mode: str = "errorifexists") -> str:
+    """Write rows as one headed CSV file (values with commas quoted); returns the folder.
+
+    The rows are a bounded top-n, so one file from one task is intended. An
+    existing folder is an error unless `mode` says otherwise.
+    """
+    df.coalesce(1).write.mode(mode).option("header", True).csv(out_dir)
     return out_dir
 
 
