@@ -72,9 +72,9 @@ CHOROPLETH_METRICS = ("count", "arrest_rate")
 TRAILING_PRESETS = (0, 7, 30, 90)
 
 
-def parse_date(value) -> dt.date | None:
-    """A date from a date, datetime or ISO text; anything unreadable is None."""
-    if value is None:
+def parse_date(value, strict: bool = False) -> dt.date | None:
+    """A date from a date, datetime or ISO text; anything unreadable is None (or raises when strict)."""
+    if value is None or (isinstance(value, str) and not value.strip()):
         return None
     if isinstance(value, dt.datetime):
         return value.date()
@@ -83,6 +83,8 @@ def parse_date(value) -> dt.date | None:
     try:
         return dt.date.fromisoformat(str(value).strip())
     except ValueError:
+        if strict:
+            raise ValueError(f"not a date: {value!r}") from None
         return None
 
 
@@ -125,8 +127,8 @@ class Slice:
 
     @classmethod
     def of(cls, from_date=None, to_date=None, types: Iterable[str] | str | None = None,
-           districts=None, community_areas=None) -> Slice:
-        return cls(parse_date(from_date), parse_date(to_date), _text_list(types),
+           districts=None, community_areas=None, strict: bool = False) -> Slice:
+        return cls(parse_date(from_date, strict), parse_date(to_date, strict), _text_list(types),
                    _int_list(districts), _int_list(community_areas))
 
     @property

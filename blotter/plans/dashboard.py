@@ -206,16 +206,16 @@ def timeseries(star: Star, sl: Slice = ALL, granularity: str = "daily") -> DataF
     return _daily(slice_rows(star, sl), bucket).orderBy("ts")
 
 
-def type_trend(star: Star, primary_type: str, from_date=None, to_date=None) -> DataFrame:
-    """Daily counts for one exact offense type."""
-    sl = Slice.of(from_date, to_date)
+def type_trend(star: Star, primary_type: str, from_date=None, to_date=None, strict: bool = False) -> DataFrame:
+    """Daily counts for one exact offense type; `strict` rejects unreadable dates."""
+    sl = Slice.of(from_date, to_date, strict=strict)
     rows = slice_rows(star, sl, offense="inner").where(F.col("primary_type") == F.lit(primary_type))
     return _daily(rows).orderBy("ts")
 
 
-def multi_type_trend(star: Star, types, from_date=None, to_date=None) -> DataFrame:
-    """Daily counts per listed type; an empty list gives no rows."""
-    sl = Slice.of(from_date, to_date, types)
+def multi_type_trend(star: Star, types, from_date=None, to_date=None, strict: bool = False) -> DataFrame:
+    """Daily counts per listed type; an empty list gives no rows; `strict` rejects unreadable dates."""
+    sl = Slice.of(from_date, to_date, types, strict=strict)
     rows = slice_rows(star, Slice(sl.from_date, sl.to_date), offense="inner")
     rows = rows.where(F.col("primary_type").isin(list(sl.types)) if sl.types else F.lit(False))
     out = rows.groupBy("primary_type", F.col("date").alias("ts")).agg(

@@ -98,3 +98,10 @@ def test_slice_parsing():
     assert s.from_date == dt.date(2024, 3, 1) and s.to_date is None
     assert s.types == ("THEFT", "BATTERY") and s.districts == (1, 3) and not s.community_areas
     assert parse_date("2024-02-30") is None
+
+
+def test_strict_dates_raise():
+    import pytest
+    with pytest.raises(ValueError):
+        Slice.of("2024-13-01", strict=True)
+    assert Slice.of("", None, strict=True).from_date is None
