@@ -106,22 +106,27 @@ def gold_build(spark: SparkSession, src: str) -> DataFrame:
 
 
 def dim_offense(spark: SparkSession, src: str) -> DataFrame:
+    """One row per offense code with its alphabetically first type, description and class."""
     return star(spark, src).dim_offense
 
 
 def dim_location(spark: SparkSession, src: str) -> DataFrame:
+    """Distinct place tuples with downtown flag, distance to downtown and point text."""
     return star(spark, src).dim_location
 
 
 def dim_case(spark: SparkSession, src: str) -> DataFrame:
+    """One row per case number with the text of its newest update."""
     return star(spark, src).dim_case
 
 
 def fact_incident(spark: SparkSession, src: str) -> DataFrame:
+    """One row per incident and case with keys to the calendar, offense, case and place."""
     return star(spark, src).fact.select(*FACT_COLUMNS)
 
 
 def fact_enriched(spark: SparkSession, src: str) -> DataFrame:
+    """Located facts with coordinates, downtown flag, distance, point text and struct, type and code."""
     return marts.fact_enriched(star(spark, src))
 
 
@@ -199,14 +204,17 @@ def stream_daily_counts(spark: SparkSession, src: str) -> DataFrame:
 # ---- dashboard ----------------------------------------------------------------------------------
 
 def overview(spark, src):
+    """Incidents, arrest rate, domestic share and change against the previous comparison window."""
     return dash.overview(star(spark, src))
 
 
 def overview_presets(spark, src):
+    """Headline numbers for every trailing-period preset and every offense type."""
     return dash.overview_presets(star(spark, src))
 
 
 def timeseries(spark, src):
+    """Incident and arrest counts per day."""
     return dash.timeseries(star(spark, src))
 
 
@@ -215,86 +223,107 @@ TREND_TYPES = ("THEFT", "BATTERY", "ASSAULT")
 
 
 def type_trend(spark, src):
+    """Daily incident and arrest counts for the default offense type."""
     return dash.type_trend(star(spark, src), TREND_TYPES[0])
 
 
 def multi_type_trend(spark, src):
+    """Daily incident and arrest counts per default trend type."""
     return dash.multi_type_trend(star(spark, src), TREND_TYPES)
 
 
 def trend_pivot(spark, src):
+    """Per-day counts of the default trend types side by side, as a map."""
     return dash.trend_pivot(star(spark, src), TREND_TYPES)
 
 
 def forecast(spark, src):
+    """Daily history and a flat 14-day forecast with a one-sd band."""
     return dash.forecast(star(spark, src))
 
 
 def anomalies(spark, src):
+    """Days whose count is more than three sample sds from the mean."""
     return dash.anomalies(star(spark, src))
 
 
 def series_with_anomalies(spark, src):
+    """The daily series with each anomalous day marked."""
     return dash.series_with_anomalies(star(spark, src))
 
 
 def heatmap(spark, src):
+    """Weekday by hour counts, zero-filled 7 x 24 grid."""
     return dash.heatmap(star(spark, src))
 
 
 def geo_clusters(spark, src):
+    """Grid clusters of located incidents at zoom 8: count and mean position per cell."""
     return dash.geo_clusters(star(spark, src))
 
 
 def choropleth(spark, src):
+    """Incident count per district with its incident-weighted centre."""
     return dash.choropleth(star(spark, src))
 
 
 def arrests_by_district(spark, src):
+    """Arrest rate and incident count per district of located incidents."""
     return dash.arrests_by_district(star(spark, src))
 
 
 def arrests_by_type(spark, src):
+    """Arrest rate per offense type."""
     return dash.arrests_by_type(star(spark, src))
 
 
 def top_types(spark, src):
+    """The ten most frequent offense types."""
     return dash.top_types(star(spark, src))
 
 
 def type_table(spark, src):
+    """Top types with their arrest rates, largest first."""
     return dash.type_table(star(spark, src))
 
 
 def domestic_split(spark, src):
+    """Domestic and other incident counts with their shares."""
     return dash.domestic_split(star(spark, src))
 
 
 def filter_options(spark, src):
+    """Calendar bounds, types in use, districts and community areas for the filters."""
     return dash.filter_options(star(spark, src))
 
 
 def top_places(spark, src):
+    """The fifteen most frequent place descriptions of located incidents."""
     return dash.top_places(star(spark, src))
 
 
 def place_table(spark, src):
+    """The top places list, sorted by count."""
     return dash.place_table(star(spark, src))
 
 
 def headline_ratios(spark, src):
+    """Leader over runner-up type, one arrest in N, busiest over last listed place."""
     return dash.headline_ratios(star(spark, src))
 
 
 def rank_vs_leader(spark, src):
+    """The ten leading places with position and share of the leader's count."""
     return dash.rank_vs_leader(star(spark, src))
 
 
 def daily_minmax_scale(spark, src):
+    """The daily series scaled to 0..1 for sparklines."""
     return dash.daily_minmax_scale(star(spark, src))
 
 
 def geojson_features(spark, src):
+    """Cluster and district rows as GeoJSON point features."""
     return dash.geojson_features(star(spark, src))
 
 
@@ -306,6 +335,7 @@ def incident_export(spark, src):
 
 
 def display_labels(spark, src):
+    """Display labels for offense types (label table or title case) and places."""
     from blotter.plans.labels import display_labels as labels
     return labels(star(spark, src), table(spark, src, "type_label"))
 
@@ -313,30 +343,37 @@ def display_labels(spark, src):
 # ---- marts --------------------------------------------------------------------------------------
 
 def mart_kpi_weekday(spark, src):
+    """Headline counts and rates per weekday over located incidents."""
     return marts.mart_kpi_weekday(marts.fact_enriched(star(spark, src)))
 
 
 def kpi_weekday_approx(spark, src):
+    """The weekday mart with a sketch-based distinct location count."""
     return marts.kpi_weekday_approx(marts.fact_enriched(star(spark, src)))
 
 
 def mart_arrest_summary(spark, src):
+    """Counts, arrest and domestic rates per district and ward."""
     return marts.mart_arrest_summary(marts.enriched_with_areas(star(spark, src)))
 
 
 def mart_type_summary(spark, src):
+    """Counts, arrest rate and mean update delay per type and code."""
     return marts.mart_type_summary(marts.fact_enriched(star(spark, src)))
 
 
 def mart_geo_summary(spark, src):
+    """Counts and arrest rate per district, ward, area, downtown flag and distance."""
     return marts.mart_geo_summary(marts.enriched_with_areas(star(spark, src)))
 
 
 def mart_temporal_heatmap(spark, src):
+    """Located incident counts for every calendar date and hour."""
     return marts.mart_temporal_heatmap(star(spark, src))
 
 
 def model_tests(spark, src):
+    """Not-null and unique tests of the staged, intermediate and mart models."""
     return marts.model_tests(marts.build_models(star(spark, src)))
 
 
@@ -353,16 +390,19 @@ def bronze_validation(spark, src):
 
 
 def silver_validation(spark, src):
+    """The silver suite, the column-set check and district drift as one report."""
     paths = lake(spark, src)
     return pipeline.silver_report(spark, paths, _rules(spark, src), table(spark, src, "allowed_district"))
 
 
 def gold_validation(spark, src):
+    """The gold suite's report on the fact table."""
     paths = lake(spark, src)
     return pipeline.gold_report(spark, paths, _rules(spark, src))
 
 
 def run_suite(spark, src):
+    """The silver suite evaluated on silver rows, with the suite verdict."""
     return quality.run_suite(silver(spark, src).select(*SILVER_COLUMNS), _rules(spark, src), "silver").select(
         "suite", "rule_id", "rule_type", "column_name", "unexpected", "status", "severity", "suite_passed")
 
@@ -385,46 +425,56 @@ def quality_summary(spark, src):
 
 
 def column_check(spark, src):
+    """Missing and unexpected columns of the raw extract against the bronze columns."""
     return quality.column_check(raw_extract(spark, src), BRONZE_COLUMNS)
 
 
 def district_drift(spark, src):
+    """Districts present but not allowed (new) and allowed but absent (missing)."""
     return quality.district_drift(silver(spark, src), table(spark, src, "allowed_district"))
 
 
 def district_allow_extend(spark, src):
+    """The allowed districts extended with newly seen ones."""
     allowed = table(spark, src, "allowed_district")
     return quality.extend_allowed(allowed, quality.district_drift(silver(spark, src), allowed))
 
 
 def orphan_keys(spark, src):
+    """Fact rows whose key to each dimension is NULL or unmatched."""
     return quality.orphan_keys(star(spark, src))
 
 
 # ---- exploration --------------------------------------------------------------------------------
 
 def value_counts(spark, src):
+    """The twenty most frequent offense types of the enriched fact, NULL counted."""
     return explore.value_counts(marts.fact_enriched(star(spark, src)), "primary_type")
 
 
 def column_aggregate(spark, src):
+    """The count of known update delays in the enriched fact."""
     return explore.column_aggregate(marts.fact_enriched(star(spark, src)), "hours_to_update", "count")
 
 
 def table_profile(spark, src):
+    """Row count, column count and column types of each star table."""
     s = star(spark, src)
     return explore.table_profile({name: s.table(name) for name in STAR_TABLES})
 
 
 def equality_filter(spark, src):
+    """Places in district 7, with their count."""
     return explore.equality_filter(star(spark, src).dim_location, "district", "7")
 
 
 def text_search(spark, src):
+    """Offense codes whose description contains 'assault', ignoring case."""
     return explore.text_search(star(spark, src).dim_offense, "description", "assault")
 
 
 def table_head(spark, src):
+    """Five rows of the raw extract."""
     return explore.table_head(raw_extract(spark, src), 5)
 
 
@@ -445,70 +495,87 @@ def _rows(spark, src):
 
 
 def rate_by_type_top(spark, src):
+    """The ten offense types with the highest arrest rate."""
     return insights.rate_by_type_top(_rows(spark, src))
 
 
 def rate_by_year(spark, src):
+    """Arrest rate per year with the lowest and highest marked."""
     return insights.rate_by_year(_rows(spark, src))
 
 
 def rate_district_extremes(spark, src):
+    """The five highest and five lowest districts by arrest rate."""
     return insights.rate_district_extremes(_rows(spark, src))
 
 
 def rate_by_place(spark, src):
+    """The eight places with the highest arrest rate among places with 100 or more incidents."""
     return insights.rate_by_place(_rows(spark, src))
 
 
 def domestic_profile(spark, src):
+    """Domestic share, cohort arrest rates and the leading domestic type."""
     return insights.domestic_profile(_rows(spark, src))
 
 
 def volume_by_year(spark, src):
+    """Incidents per year with peak and low marked."""
     return insights.volume_by_year(_rows(spark, src))
 
 
 def type_shares(spark, src):
+    """The ten most frequent types with their shares."""
     return insights.type_shares(_rows(spark, src))
 
 
 def hotspot_stability(spark, src):
+    """Top three districts per year and whether they stay the same."""
     return insights.hotspot_stability(_rows(spark, src))
 
 
 def place_seasonality(spark, src):
+    """Month by place counts for the busiest places and the summer-to-winter ratio."""
     return insights.place_seasonality(_rows(spark, src))
 
 
 def weekday_pattern(spark, src):
+    """Incidents per weekday, peak and low, weekend and weekday arrest rates."""
     return insights.weekday_pattern(_rows(spark, src))
 
 
 def hour_pattern(spark, src):
+    """Incidents per hour, peak and low, night and midday shares."""
     return insights.hour_pattern(_rows(spark, src))
 
 
 def type_place_pattern(spark, src):
+    """Top six places for thefts and their shares."""
     return insights.type_place_pattern(_rows(spark, src))
 
 
 def district_mix(spark, src):
+    """Leading offense types of the five busiest districts."""
     return insights.district_mix(_rows(spark, src))
 
 
 def cohort_rate_by_type(spark, src):
+    """Domestic versus other arrest rate for the types with most domestic incidents."""
     return insights.cohort_rate_by_type(_rows(spark, src))
 
 
 def type_change(spark, src):
+    """Change from first to last year for the five most frequent types."""
     return insights.type_change(_rows(spark, src))
 
 
 def monthly_seasonality(spark, src):
+    """Incidents per month, peak and low, summer-to-winter ratio."""
     return insights.monthly_seasonality(_rows(spark, src))
 
 
 def dataset_summary(spark, src):
+    """Rows, time span, years and type count of the insight rows."""
     return insights.dataset_summary(_rows(spark, src))
 
 
