@@ -99,8 +99,7 @@ def gold_build(spark: SparkSession, src: str) -> DataFrame:
     """Write the star from silver in a fresh folder; row counts per table and of silver."""
     base = lake(spark, src)
     paths = LakePaths(new_folder(spark, "gold-build"))
-    spark.read.parquet(base.silver).write.parquet(paths.silver)
-    counts = build_gold(spark, paths)
+    counts = build_gold(spark, paths, silver=spark.read.parquet(base.silver))
     order = list(STAR_TABLES) + ["silver"]
     return spark.createDataFrame([(n, int(counts[n])) for n in order], "table_name string, row_count bigint")
 

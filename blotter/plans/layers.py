@@ -131,10 +131,13 @@ def star_frames(spark: SparkSession, silver: DataFrame, run_ts: dt.datetime, spa
 
 
 def build_gold(spark: SparkSession, paths: LakePaths, run_ts: dt.datetime | None = None,
-               span=DATE_SPAN) -> dict[str, int]:
-    """Gold stage: write the star from silver; row counts per table plus `silver`."""
+               span=DATE_SPAN, silver: DataFrame | None = None) -> dict[str, int]:
+    """Gold stage: write the star from silver; row counts per table plus `silver`.
+
+    Silver is read from the lake unless another silver frame is given.
+    """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    silver = read_silver(spark, paths)
+    silver = silver if silver is not None else read_silver(spark, paths)
     star = star_frames(spark, silver, run_ts, span)
     counts = {"silver": silver.count()}
     counts["fact_crime"] = write_counted(star.fact, paths.gold("fact_crime"), ("year",))
