@@ -63,8 +63,13 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
-    """The first `n` rows overall, ranked. Run on aggregated (small) input only."""
-    return top_n_per_group(df, [], order, n, rank_col)
+    """The first `n` rows overall, ranked 1..n.
+
+    A sort with a limit keeps the top n per partition before merging, so only
+    n rows per partition travel; the rank is numbered over those n rows.
+    """
+    kept = df.orderBy(*order).limit(n)
+    return kept.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
 def share_of_group(count_col: str, group: Sequence[str] = ()) -> Column:
