@@ -20,6 +20,7 @@ from blotter.operators.star import (
     DIM_CASE_COLUMNS, DIM_LOCATION_COLUMNS, DIM_OFFENSE_COLUMNS, DIM_TIME_COLUMNS, FACT_COLUMNS,
     dim_case, dim_location, dim_offense, dim_time, fact_incident,
 )
+from blotter.session import observed_count
 from blotter.sources.bronze import latest_snapshot, write_bronze
 
 STAR_TABLES = ("fact_crime", "dim_time", "dim_offense", "dim_location", "dim_case")
@@ -95,7 +96,7 @@ def write_counted(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["n"])
+    return observed_count(obs, df.sparkSession.read.schema(df.schema).parquet(path))
 
 
 def silver_frame(spark: SparkSession, paths: LakePaths, ingest_date: dt.date | None = None,
@@ -186,7 +187,7 @@ def build_serving(spark: SparkSession, paths: LakePaths) -> int:
     observed = rows.observe(obs, F.count(F.lit(1)).alias("n")).hint("rebalance", "year")
     observed.sortWithinPartitions("date").write.mode("overwrite").partitionBy("year").parquet(
         paths.gold("incident_wide"))
-    return int(obs.get["n"])
+    return observed_count(obs, spark.read.schema(rows.schema).parquet(paths.gold("incident_wide")))
 
 
 def read_star(spark: SparkSession, paths: LakePaths, with_serving: bool = True) -> Star:

@@ -83,6 +83,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def observed_count(obs, written: DataFrame) -> int:
+    """The row count an Observation saw, or the count of what was written.
+
+    An observation over an empty result reports no row at all; then the
+    written table (cheap: Parquet footers) gives the count instead.
+    """
+    try:
+        metrics = obs.get
+    except Exception:
+        metrics = {}
+    if metrics and metrics.get("n") is not None:
+        return int(metrics["n"])
+    return int(written.count())
+
+
 def local_session(app: str = "blotter", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the library expects (tests, benchmarks)."""
     builder = (

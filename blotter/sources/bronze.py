@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.config import BRONZE_COLUMNS, MIN_EXTRACT_RECORDS
 from blotter.functions import flag_code, text_to_double, text_to_int
+from blotter.session import observed_count
 from blotter.sources.raw import conform_columns
 
 BRONZE_INT_COLUMNS = ("district", "ward", "community_area")
@@ -71,7 +72,9 @@ def write_bronze(df: DataFrame, bronze_root: str, run_date: dt.date, run_ts: dt.
     snapshot = bronze_snapshot(df, run_date, run_ts).observe(obs, F.count(F.lit(1)).alias("n"))
     (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_date").parquet(bronze_root))
-    return int(obs.get["n"])
+    written = df.sparkSession.read.schema(snapshot.schema).parquet(bronze_root).where(
+        F.col("ingest_date") == F.lit(run_date).cast("date"))
+    return observed_count(obs, written)
 
 
 def latest_snapshot(spark: SparkSession, bronze_root: str, ingest_date: dt.date | None = None) -> DataFrame:

@@ -57,3 +57,10 @@ def test_daily_refresh_gates_and_resumes(spark, scratch):
     other = LakePaths(f"{scratch}/other")
     failed = daily_refresh(spark, extract(spark), strict, allowed, other, dt.date(2026, 1, 1))
     assert [r["status"] for r in failed.orderBy("stage_order").collect()][5:] == ["FAILED", "NOT_RUN", "NOT_RUN"]
+
+
+def test_empty_results_count_as_zero(spark, scratch):
+    from blotter.plans.layers import write_counted
+    empty = spark.range(10).where("id > 100").selectExpr("id", "id % 2 AS year")
+    assert write_counted(empty, f"{scratch}/a", ("year",)) == 0
+    assert write_counted(spark.createDataFrame([], "id long"), f"{scratch}/b") == 0
