@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.bpe_automaton import encode_decode
+from blotter.llm.quality_rules import judge
+from blotter.llm.simhash import near_duplicates
 from blotter.llm.token_counts import count_tokens
+from blotter.llm.toxicity import score, train
 
 CONTEXT_TOKENS = 1024
+LABELLED_TEXTS = 10_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +29,17 @@ def _digest(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def _part(key: str, parts: int) -> Column:
+    """A row's part, from 0 to `parts` - 1, by the checksum of its key written as text."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % parts
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint over three-word shingles and its group of near-duplicates."""
+    found = near_duplicates(table(spark, folder, "documents"), shingle=3, distance=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -34,6 +49,29 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                         _digest(F.col("decoded")).alias("decoded_sha256"))
 
 
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules count in every document, and which documents they keep."""
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judge(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        base_failed.alias("base_failed"), (F.col("kept") & ~base_failed).alias("kept"), "failed")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; one document in five is held out from the labels learnt from.
+
+    The classifier learns from at most LABELLED_TEXTS labelled documents, drawn by a hash of their id.
+    """
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").where(_part("doc_id", 5) != 0).groupBy("doc_id").agg(
+        F.max("toxic").alias("label")).where("label is not null")
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS)
+    model = train(docs.join(F.broadcast(sample), "doc_id").select("label", "text"), LABELLED_TEXTS)
+    held_out = F.coalesce(_part("doc_id", 5) == 0, F.lit(False))
+    return score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                     (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is too long for one context window."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -22,7 +22,8 @@ SMOOTHING = 1.0
 LEAST_RATIO = 0.7
 LEAST_TEXTS = 4
 ROUNDS = 150
-PENALTY = 1e-3
+PENALTY = 1.0
+PACE = 0.01
 
 
 def gram_slots(column: pa.Array, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -58,27 +59,28 @@ def fit(labels: np.ndarray, owner: np.ndarray, slot: np.ndarray) -> tuple[np.nda
     used = ratio[slot] != 0
     ids, column = np.unique(slot[used], return_inverse=True)
     owner, scale = owner[used], ratio[ids]
-    scale /= max(1.0, np.sqrt(np.bincount(owner, weights=scale[column] ** 2).max()))
     value, size = scale[column], len(labels)
-    weight, bias = np.zeros(len(ids)), np.log(labels.mean() / (1 - labels.mean()))
-    ahead, ahead_bias, pace = weight, bias, 1.0
-    for _ in range(ROUNDS):
-        margin = np.bincount(owner, weights=value * ahead[column], minlength=size) + ahead_bias
+    at = np.append(np.zeros(len(ids)), np.log(labels.mean() / (1 - labels.mean())))
+    mean, spread = np.zeros(len(at)), np.zeros(len(at))
+    for step in range(1, ROUNDS + 1):
+        margin = np.bincount(owner, weights=value * at[column], minlength=size) + at[-1]
         error = (1 / (1 + np.exp(-margin)) - labels) / size
-        slope = np.bincount(column, weights=value * error[owner], minlength=len(ids)) + PENALTY / size * ahead
-        new, new_bias = ahead - 2 * slope, ahead_bias - 2 * error.sum()
-        faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
-        ahead, ahead_bias = new + (pace - 1) / faster * (new - weight), new_bias + (pace - 1) / faster * (new_bias - bias)
-        weight, bias, pace = new, new_bias, faster
+        slope = np.append(np.bincount(column, weights=value * error[owner], minlength=len(ids)), error.sum())
+        slope[:-1] += PENALTY / size * at[:-1]
+        mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
+        at -= PACE * mean / (1 - 0.9 ** step) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-12)
+    weight, bias = at[:-1], at[-1]
     out = np.zeros(slots, np.float32)
     out[ids] = weight * scale
     return out, float(bias)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label") -> tuple[np.ndarray, float]:
-    """Fit the classifier on a bounded sample of labelled texts; rows without a label are left out.
+def train(labelled: DataFrame, most: int, text: str = "text", label: str = "label") -> tuple[np.ndarray, float]:
+    """Fit the classifier on at most `most` labelled texts (0 or 1); rows without a label are left out.
 
-    Tasks make the features; one task fits the model, which has a fixed size.
+    Tasks make the features and one task fits the model, whose size is fixed. The
+    caller draws the sample: `labelled` should hold about `most` rows. Without
+    rows of both classes every score is at the end of the one class, or 0.5.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(F.col(label).cast("int").alias("label"),
                                                            F.col(text).alias("text"))
@@ -92,6 +94,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label") -> tupl
     def learn(batches):
         labels, sizes, slots = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for batch in batches:
+            batch = batch.slice(0, most - sum(map(len, labels)))
             labels.append(batch.column("label").to_numpy())
             sizes.append(np.diff(batch.column("slots").offsets.to_numpy()))
             slots.append(batch.column("slots").flatten().to_numpy())
