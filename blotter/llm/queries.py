@@ -16,6 +16,8 @@ from blotter.llm.quality_rules import judge
 from blotter.llm.simhash import near_duplicates
 from blotter.llm.token_counts import count_tokens
 from blotter.llm.toxicity import score, train
+from blotter.llm.warc import base32_sha1, normalise, read_records, write_stream_archives
+from blotter.session import cut_lineage, new_folder
 
 CONTEXT_TOKENS = 1024
 LABELLED_TEXTS = 10_000
@@ -40,6 +42,30 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it comes back from archives whose records are indexed one by one.
+
+    Revisits get size and digest of the payload from the record that they refer to.
+    """
+    work = new_folder(spark, "warc")
+    write_stream_archives(table(spark, folder, "pages"), f"{work}/streams")
+    records = read_records(normalise(spark, f"{work}/streams", work), work)
+
+    def page(name: str) -> Column:
+        return F.nullif(F.split_part(F.col(name), F.lit(":"), F.lit(3)), F.lit("")).cast("bigint")
+
+    records = cut_lineage(records.select("record", "kind", "refers_to", F.length("payload").cast("bigint").alias("size"),
+                                         base32_sha1(F.col("payload")).alias("digest")))
+    stored = records.where("kind = 'response'")
+    held = stored.groupBy(F.col("record").alias("refers_to")).agg(F.first("size").alias("held_size"),
+                                                                  F.first("digest").alias("held_digest"))
+    revisits = records.where("kind = 'revisit'").join(held, "refers_to")
+    return stored.select(page("record").alias("page_id"), F.col("size").alias("payload_bytes"),
+                         F.col("digest").alias("payload_digest"), F.col("kind").alias("record_type"),
+                         F.lit(None).cast("bigint").alias("refers_to")).union(
+        revisits.select(page("record"), "held_size", "held_digest", "kind", page("refers_to")))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
