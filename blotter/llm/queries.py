@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.bpe_automaton import encode_decode
+from blotter.llm.decontamination import contamination
 from blotter.llm.quality_rules import judge
 from blotter.llm.simhash import near_duplicates
 from blotter.llm.token_counts import count_tokens
@@ -36,6 +37,14 @@ def _part(key: str, parts: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
 
 
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in ten-word passages of the benchmark, and in which items."""
+    found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), span=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        _digest(F.array_join("items", ",")).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint over three-word shingles and its group of near-duplicates."""
     found = near_duplicates(table(spark, folder, "documents"), shingle=3, distance=3)
