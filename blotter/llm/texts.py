@@ -50,7 +50,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of a public hash, murmur3)."""
     x = x ^ (x >> np.uint64(33))
     x *= np.uint64(0xFF51AFD7ED558CCD)
@@ -59,13 +59,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-BYTE_CODES = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 STEP = np.uint64(0x9FB21C651E98DF25)
 
 
-def powers(n: int) -> np.ndarray:
-    """STEP to the powers 0 to n-1, modulo 2**64."""
-    out = np.full(n, STEP, np.uint64)
+def powers(n: int, step: np.uint64 = STEP) -> np.ndarray:
+    """`step` to the powers 0 to n-1, modulo 2**64."""
+    out = np.full(n, step, np.uint64)
     if n:
         out[0] = 1
     return np.multiply.accumulate(out)
@@ -86,12 +86,12 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tu
         raw = np.where((raw >= 65) & (raw <= 90), raw + np.uint8(32), raw)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    within = np.arange(len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw)))) if starts[0] == 0 else \
-        np.concatenate([np.zeros(starts[0], np.int64),
-                        np.arange(starts[0], len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw))))])
+    within = np.arange(len(raw))
+    within[starts[0]:] -= np.repeat(starts, np.diff(np.append(starts, len(raw))))
+    within[:starts[0]] = 0
     weight = powers(int(within.max()) + 1)[within]
     weight *= np.where(inside, BYTE_CODES[raw], np.uint64(0))
-    return _mix(np.add.reduceat(weight, starts)), np.searchsorted(starts, offsets)
+    return mix(np.add.reduceat(weight, starts)), np.searchsorted(starts, offsets)
 
 
 def lower_ascii(text: Column) -> Column:
