@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blotter.llm.bpe_automaton import encode_decode
 from blotter.llm.decontamination import contamination
 from blotter.llm.quality_rules import judge
+from blotter.llm.repeats import remove_repeats
 from blotter.llm.simhash import near_duplicates
 from blotter.llm.token_counts import count_tokens
 from blotter.llm.toxicity import score, train
@@ -107,6 +108,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
                                      (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in twenty-word windows seen earlier, and a digest of the other words."""
+    left = remove_repeats(table(spark, folder, "documents"), span=20)
+    return left.select("doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is too long for one context window."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
