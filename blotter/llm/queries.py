@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm import katz
 from blotter.llm.bpe_automaton import encode_decode
 from blotter.llm.decontamination import contamination
 from blotter.llm.quality_rules import judge
@@ -76,6 +77,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         revisits.select(page("record"), "held_size", "held_digest", "kind", page("refers_to")))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability by a Katz model and by a plain unigram model.
+
+    One document in seven is held out from what the models learn.
+    """
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(_part("doc_id", 7) == 2, F.lit(False))
+    model = katz.train(docs.where(~held_out))
+    return katz.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

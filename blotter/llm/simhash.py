@@ -5,8 +5,8 @@ there; similar texts differ in few bits. To find fingerprints that differ in at
 most three bits without comparing all pairs, each is cut into two segments: one
 of them then differs in one bit at most. A segment and its variants with one set
 bit deleted form the index: two segments within one bit share an entry. Entries
-that many fingerprints share are indexed once more by the other segment, cut in
-two again, so only small groups are ever compared pair by pair.
+that very many fingerprints share are indexed once more by the other segment, cut
+in two again, so that only bounded groups are compared.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from blotter.llm.texts import map_texts
 from blotter.session import cut_lineage
 
 SEED = 42
-GROUP = 32
+GROUP = 1000
 
 
 def fingerprints_of(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -72,18 +72,47 @@ def _variants(rest: Column, width: int) -> Column:
     return F.concat(entries(0, low, high), entries(1, high, low))
 
 
-def close_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
-    """Links (a, b) between distinct fingerprints that differ in at most `distance` (up to 3) bits.
+def _bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits signed integers differ."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
 
-    `prints` has one column, fingerprint, without repeats. Groups of over GROUP
-    fingerprints that share an index entry are not compared; their members are
-    indexed again by the bits still free, which are halved each time. With eight
-    bits left a group is small by itself.
+
+def _stars(members: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Link each member to the smallest one it reaches over steps of at most `distance` differing bits."""
+    members = np.unique(members)
+    close = _bits(members[:, None], members[None, :]) <= distance
+    root, before = np.arange(len(members)), None
+    while before is None or (root != before).any():
+        before, root = root, np.where(close, root[None, :], len(members)).min(axis=1)
+    linked = root < np.arange(len(members))
+    return members[linked], members[root[linked]]
+
+
+def _link_groups(batches, distance: int):
+    """Links inside each group of fingerprints; pairs, by far the most, are compared all at once."""
+    for batch in batches:
+        groups = batch.column("members")
+        sizes, members = np.diff(groups.offsets.to_numpy()), groups.flatten().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        a, b = (members[starts[sizes == 2] + i] for i in (0, 1))
+        near = _bits(a, b) <= distance
+        found = [(a[near], b[near])]
+        found += [_stars(members[i:i + n], distance) for i, n in zip(starts[sizes > 2], sizes[sizes > 2])]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b"])
+
+
+def links(prints: DataFrame, distance: int = 3) -> DataFrame:
+    """Links (a, b) that connect all distinct fingerprints differing in at most `distance` (up to 3) bits.
+
+    `prints` has one column, fingerprint, without repeats. Members of one index
+    entry are linked as a star, not pair by pair. Entries of over GROUP members
+    are not compared: their members are indexed again by the bits still free,
+    which are halved each time. With eight bits left a group is small by itself.
     """
     if not 0 <= distance <= 3:
         raise ValueError("two segments with one deleted bit find up to three differing bits")
     rows = prints.select(F.lit(0).cast("bigint").alias("entry"), F.col("fingerprint").alias("rest"), "fingerprint")
-    links = None
+    found = None
     for width in (64, 32, 16):
         cut = rows.select("entry", "fingerprint", F.explode(_variants(F.col("rest"), width)).alias("v"))
         cut = cut.select(F.xxhash64("entry", "v.half", "v.value").alias("entry"), F.col("v.other").alias("rest"),
@@ -91,14 +120,13 @@ def close_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
         sizes = cut.groupBy("entry").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         shared = cut_lineage(cut.join(sizes, "entry"))
         small = shared if width == 16 else shared.where(F.col("size") <= GROUP)
-        other = small.select("entry", F.col("fingerprint").alias("b"))
-        found = small.select("entry", F.col("fingerprint").alias("a")).join(other, "entry").where(
-            (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
-        links = found if links is None else links.union(found)
+        linked = small.groupBy("entry").agg(F.collect_list("fingerprint").alias("members")).select("members").mapInArrow(
+            lambda batches: _link_groups(batches, distance), "a bigint, b bigint")
+        found = linked if found is None else found.union(linked)
         rows = shared.where(F.col("size") > GROUP).select("entry", "rest", "fingerprint")
         if width > 16 and rows.isEmpty():
             break
-    return links
+    return found
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, text: str = "text",
@@ -109,9 +137,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, text:
     linked like any others. Repeated rows stay; rows whose key is null belong to
     a component but never name it. Copies count once in the search.
     """
-    prints = fingerprints(docs, shingle, text, key)
+    prints = cut_lineage(fingerprints(docs, shingle, text, key))
     groups = cut_lineage(prints.groupBy("fingerprint").agg(F.min(key).alias("least")))
-    members = connected(close_pairs(groups.select("fingerprint"), distance), "a", "b")
+    members = connected(links(groups.select("fingerprint"), distance), "a", "b")
     named = groups.join(members, groups["fingerprint"] == members["node"], "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
