@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.session import cut_lineage
@@ -20,3 +20,12 @@ def join_counted(large: DataFrame, small: DataFrame, on, how: str = "inner") ->
     """Join `small` by broadcast if it has at most BROADCAST_ROWS rows, else by a shuffle that Spark can split."""
     small, few = written(small)
     return large.join(F.broadcast(small) if few else small, on, how)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let the executors delete the shuffle files of finished jobs that nothing refers to any more.
+
+    Spark does so whenever the driver happens to collect garbage, which can be
+    long after the next large shuffle has filled the disks.
+    """
+    spark.sparkContext._jvm.System.gc()

@@ -53,18 +53,17 @@ def _count_repeats(rows: DataFrame) -> DataFrame:
 
 
 def measure(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """`key` and the counts that the rules need, one row for each row of `docs`; a null text has none of anything."""
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    """`key`, `row` (the input row) and the counts that the rules need, for each row; a null text has none of anything."""
+    rows = docs.select(F.col(key).alias("key"), F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("words", F.array_remove(F.split("text", f"[{SPACE}]+"), ""))
     rows = rows.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]")))
-    stop = [word for word in STOP_WORDS]
     return _count_repeats(rows).select(
-        F.col("key").alias(key),
+        F.col("key").alias(key), "row",
         F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
         F.regexp_count("text", F.lit("[!?]")).cast("bigint").alias("n_marks"),
-        F.size(F.filter("words", lambda word: F.lower(word).isin(stop))).cast("bigint").alias("n_stop_words"),
+        F.size(F.filter("words", lambda word: F.lower(word).isin(*STOP_WORDS))).cast("bigint").alias("n_stop_words"),
         F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         "n_repeat_words")
@@ -100,3 +99,14 @@ def judge(docs: DataFrame, thresholds: dict = THRESHOLDS, text: str = "text", ke
         failed.append(F.when(outside, F.lit(rule)))
     rows = measure(docs, text, key).withColumn("failed", F.array_compact(F.array(*failed)))
     return rows.withColumn("kept", F.size("failed") == 0)
+
+
+def accepted(docs: DataFrame, thresholds: dict = THRESHOLDS, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The rows of `docs`, with all their columns, that break no rule.
+
+    A plain filter on `kept` would be moved below the counts and work them out
+    again for every use; a generated row is filtered where it is.
+    """
+    judged = judge(docs, thresholds, text, key)
+    rows = judged.select(F.explode_outer(F.when(F.col("kept"), F.array("row"))).alias("row"))
+    return rows.where("row is not null").select("row.*")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blotter.llm import katz
 from blotter.llm.bpe_automaton import encode_decode
 from blotter.llm.decontamination import contamination
+from blotter.llm.licences import find_licences, templates
 from blotter.llm.quality_rules import judge
 from blotter.llm.repeats import remove_repeats
 from blotter.llm.simhash import near_duplicates
@@ -133,3 +134,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counts = count_tokens(table(spark, folder, "documents"), path)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states or quotes, with the Dice coefficient of the closest wording."""
+    return find_licences(table(spark, folder, "documents"), templates(spark), threshold=0.8)

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.llm.texts import STEP, map_texts, mix, powers, text_bytes, word_hashes
 from blotter.session import cut_lineage
@@ -173,9 +174,12 @@ def _without(text: bytes, parts: list[dict] | None) -> tuple[int, int, str]:
     return len(words), int(len(words) - kept.sum()), b" ".join(compress(words, kept.tolist())).decode()
 
 
-def remove_repeats(docs: DataFrame, span: int = 20, text: str = "text", key: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, span: int = 20, text: str = "text", key: str = "doc_id",
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """`key`, n_words, n_removed and kept (the words left, joined by single spaces) of each row of `docs`.
 
+    If `carry` names columns, `row` holds them.
+
     A word goes if one of the windows of `span` words around it also starts
     earlier: in a row with a smaller key, or earlier in the same text. `key` holds
     integers; rows without one come last. Texts of equal key are ordered by a hash
@@ -183,22 +187,23 @@ def remove_repeats(docs: DataFrame, span: int = 20, text: str = "text", key: str
     Null and empty texts have no words. Windows are compared by 112 bits of hash.
     """
     rows = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(LAST_KEY)).alias("doc"),
-                       F.xxhash64(text).bitwiseAND(F.lit(0xFFFFFFFF)).alias("copy"), F.col(text).alias("text"))
-    pieces = _pieces(rows, span, _hot_nodes(rows, span))
-    # The number of tasks follows from the session; Spark may not merge them, as their rows are dealt by node.
-    met = pieces.repartition("node").sortWithinPartitions("node").mapInArrow(
-        lambda batches: _meet(batches, span), "doc bigint, copy bigint, start bigint, stop bigint")
-    parts = cut_lineage(met).groupBy("doc", "copy").agg(F.collect_list(F.struct("start", "stop")).alias("parts"))
+                       F.xxhash64(text).bitwiseAND(F.lit(0xFFFFFFFF)).alias("copy"), F.col(text).alias("text"),
+                       F.struct(F.lit(0).alias("_"), *carry).alias("row"))
+    hot = _hot_nodes(rows, span)
+    met = cut_lineage(_pieces(rows, span, hot).repartition("node").sortWithinPartitions("node").mapInArrow(
+        lambda batches: _meet(batches, span), "doc bigint, copy bigint, start bigint, stop bigint"))
+    parts = met.groupBy("doc", "copy").agg(F.collect_list(F.struct("start", "stop")).alias("parts"))
 
     def take_out(block: pa.RecordBatch) -> pa.RecordBatch:
         texts = pc.fill_null(block.column("text"), "").cast(pa.binary()).to_pylist()
         found = [_without(text, p) for text, p in zip(texts, block.column("parts").to_pylist())]
         n_words, removed, kept = zip(*found)
         return pa.RecordBatch.from_arrays([block.column("doc"), pa.array(n_words, pa.int64()),
-                                           pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                                          ["doc", "n_words", "n_removed", "kept"])
+                                           pa.array(removed, pa.int64()), pa.array(kept, pa.string()), block.column("row")],
+                                          ["doc", "n_words", "n_removed", "kept", "row"])
 
-    joined = rows.join(parts, ["doc", "copy"], "left").select("doc", "text", "parts")
-    out = map_texts(joined, "text", take_out, "doc bigint, n_words bigint, n_removed bigint, kept string")
+    joined = rows.join(parts, ["doc", "copy"], "left").select("doc", "text", "parts", "row")
+    counts = StructType().add("doc", "long").add("n_words", "long").add("n_removed", "long").add("kept", "string")
+    out = map_texts(joined, "text", take_out, counts.add(joined.schema["row"]))
     return out.select(F.nullif("doc", F.lit(LAST_KEY)).cast(docs.schema[key].dataType).alias(key),
-                      "n_words", "n_removed", "kept")
+                      "n_words", "n_removed", "kept", *(["row"] if carry else []))

@@ -145,3 +145,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, text:
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = named.join(names, "component").select("fingerprint", "component_id")
     return prints.join(ids, "fingerprint").select(key, "fingerprint", "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The rows of `docs`, with all their columns, that have the smallest key in their group of near-duplicates.
+
+    Of rows that repeat key and text one stays; rows without a key come first.
+    """
+    named = docs.withColumn("_copy", F.xxhash64(text))
+    rows = named.select(F.struct(F.col(key).alias("key"), F.col("_copy").alias("copy")).alias("id"), F.col(text).alias("text"))
+    groups = near_duplicates(rows, shingle, distance, "text", "id")
+    first = groups.where("id = component_id").select(F.col("id.key").alias("_k"), F.col("id.copy").alias("_c")).distinct()
+    stay = named.join(first, named[key].eqNullSafe(F.col("_k")) & (F.col("_copy") == F.col("_c")), "left_semi")
+    return stay.dropDuplicates([key, "_copy"]).drop("_copy")

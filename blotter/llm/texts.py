@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 4 << 20
 ASCII_SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -24,7 +25,7 @@ def blocks(batch: pa.RecordBatch, text: str, limit: int = BLOCK_BYTES) -> Iterat
             yield batch.slice(start, end - start)
 
 
-def map_texts(rows: DataFrame, text: str, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_texts(rows: DataFrame, text: str, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """Apply `fn` to bounded blocks of `rows` inside Spark's tasks."""
     def run(batches):
         for batch in batches:
