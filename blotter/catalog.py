@@ -25,10 +25,10 @@ from blotter.plans import explore, insights, marts, pipeline, quality
 from blotter.plans.layers import (
     LakePaths, STAR_TABLES, Star, build_gold, build_serving, build_silver, ingest, read_star,
 )
-from blotter.operators.merge import merge_extracts
+from blotter.operators.merge import merge_extracts, start_table
 from blotter.plans.warehouse import publish
 from blotter.streaming import changes as streams
-from blotter.session import new_folder
+from blotter.session import is_folder, new_folder
 from blotter.sources.bronze import bronze_types, latest_snapshot
 from blotter.sources.raw import read_extract, verify_extract
 
@@ -148,7 +148,7 @@ def daily_refresh(spark: SparkSession, src: str) -> DataFrame:
 
 def _silver_copy(spark: SparkSession, src: str, name: str) -> str:
     path = new_folder(spark, name)
-    spark.read.parquet(lake(spark, src).silver).write.partitionBy("year", "month").parquet(path)
+    start_table(spark.read.parquet(lake(spark, src).silver), path)
     return path
 
 
@@ -174,7 +174,10 @@ def _await(query) -> None:
 
 
 def _change_stream(spark: SparkSession, src: str) -> DataFrame:
-    return streams.read_changes(spark, src.rstrip("/"), file_glob="incident_change.parquet")
+    name = "incident_change.parquet"
+    if is_folder(spark, f"{src}/{name}"):
+        return streams.read_changes(spark, f"{src}/{name}")
+    return streams.read_changes(spark, src.rstrip("/"), file_glob=name)
 
 
 def stream_bronze_ingest(spark: SparkSession, src: str) -> DataFrame:

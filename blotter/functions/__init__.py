@@ -203,9 +203,9 @@ def title_case(c) -> Column:
 
 def _upper_first_letters(text: Column) -> Column:
     # Split into letter runs and the rest, capitalise each run, join back.
-    parts = F.split(F.regexp_replace(text, r"([A-Za-z]+)", "\u0001$1\u0001"), "\u0001")
-    caps = F.transform(parts, lambda p: F.when(p.rlike("^[A-Za-z]"),
-                                               F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 20)))
+    parts = F.split(F.regexp_replace(text, r"(\p{L}+)", "\u0001$1\u0001"), "\u0001")
+    caps = F.transform(parts, lambda p: F.when(p.rlike(r"^\p{L}"),
+                                               F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, F.lit(2), F.length(p))))
                        .otherwise(p))
     return F.array_join(caps, "")
 

@@ -9,7 +9,7 @@ and written with dynamic partition overwrite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.config import CITY_BOX, DATE_SPAN
@@ -34,75 +34,87 @@ def newest_per_id(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["id"], VERSION_ORDER, tie_columns=list(SILVER_COLUMNS))
 
 
-def _empty_like(spark: SparkSession, columns, template: DataFrame) -> DataFrame:
-    return template.limit(0).select(*columns)
+def in_months(months) -> Column:
+    """Filter on literal (year, month) pairs, which Spark uses to skip other partitions."""
+    by_year: dict[int, list[int]] = {}
+    for year, month in months:
+        by_year.setdefault(year, []).append(month)
+    found = F.lit(False)
+    for year, inside in sorted(by_year.items()):
+        found = found | ((F.col("year") == year) & F.col("month").isin(sorted(inside)))
+    return found
 
 
-def upsert_versions(spark: SparkSession, table_path: str, versions: DataFrame) -> DataFrame:
-    """Merge change versions into the table at `table_path`; returns the touched partitions.
+def _months(rows: DataFrame) -> set[tuple[int, int]]:
+    """The year-month pairs of some rows: at most twelve for each year of the date span."""
+    return {(row["year"], row["month"]) for row in rows.select(*PARTITIONS).distinct().collect()}
+
+
+def start_table(silver: DataFrame, table_path: str) -> None:
+    """Write a silver table with one row per id, ready for merges."""
+    rows = silver.select(*SILVER_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at"),
+                         F.lit(True).alias("_from_table"))
+    newest_per_id(rows).select(*SILVER_COLUMNS).hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(
+        table_path)
+
+
+def upsert_versions(spark: SparkSession, table_path: str, versions: DataFrame, before_write=None) -> set[tuple[int, int]]:
+    """Merge change versions into the table at `table_path`; returns the touched (year, month) pairs.
 
     Every row of an id that has a version in `versions` is replaced by the id's
     single winner among its table rows and its versions; other ids stay as they
-    are. Merging the same versions twice changes nothing.
+    are. Merging the same versions twice changes nothing. `before_write` is called
+    with the touched months before the table changes, so that a caller can note them.
     """
-    versions = versions.select(*SILVER_COLUMNS, "extracted_at", F.lit(False).alias("_from_table"))
+    versions = cut_lineage(versions.select(*SILVER_COLUMNS, "extracted_at", F.lit(False).alias("_from_table")))
+    ids = versions.select("id").distinct()
+    months = _months(versions)
+    contenders, kept, extra = versions, None, []
     if path_exists(spark, table_path):
         current = spark.read.parquet(table_path)
         extra = [c for c in current.columns if c not in SILVER_COLUMNS]
-    else:
-        current, extra = _empty_like(spark, SILVER_COLUMNS, versions), []
-    ids = versions.select("id").distinct()
-    replaced = current.join(ids, "id", "left_semi")
-    contenders = replaced.select(*SILVER_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at"),
-                                 F.lit(True).alias("_from_table")).unionByName(versions)
-    winners = newest_per_id(contenders)
-    touched = replaced.select(*PARTITIONS).unionByName(winners.select(*PARTITIONS)).distinct()
-    kept = current.join(touched, list(PARTITIONS), "left_semi").join(ids, "id", "left_anti")
-    fill = [F.lit(None).alias(c) for c in extra]
-    content = kept.select(*SILVER_COLUMNS, *extra).unionByName(
-        winners.select(*SILVER_COLUMNS, *[f.alias(c) for f, c in zip(fill, extra)]), allowMissingColumns=True)
-    full = current.join(ids, "id", "left_anti").select(*SILVER_COLUMNS, *extra).unionByName(
-        winners.select(*SILVER_COLUMNS, *[f.alias(c) for f, c in zip(fill, extra)]), allowMissingColumns=True)
-    touched = cut_lineage(touched)
-    replace_partitions(spark, table_path, content, touched, full)
-    return touched
-
-
-def replace_partitions(spark: SparkSession, table_path: str, content: DataFrame, touched: DataFrame,
-                       full: DataFrame) -> None:
-    """Rewrite the touched partitions with `content`.
-
-    Dynamic overwrite cannot empty a partition, so when a touched partition
-    would end up with no rows the whole table is rewritten from `full` instead.
+        months |= _months(current.select("id", *PARTITIONS).join(ids, "id", "left_semi"))
+        there = current.where(in_months(months))
+        replaced = there.join(ids, "id", "left_semi").select(
+            *SILVER_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at"), F.lit(True).alias("_from_table"))
+        contenders = replaced.unionByName(versions)
+        kept = there.join(ids, "id", "left_anti").select(*SILVER_COLUMNS, *extra)
+    content = newest_per_id(contenders).select(*SILVER_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in extra])
+    if kept is not None:
+        content = kept.unionByName(content)
+    if before_write:
+        before_write(months)
+    replace_partitions(spark, table_path, content, months)
+    return months
+
+
+def replace_partitions(spark: SparkSession, table_path: str, content: DataFrame, months: set[tuple[int, int]]) -> None:
+    """Rewrite the partitions `months` with `content`, and no others.
+
+    Dynamic overwrite leaves a partition alone for which there is no row, so a
+    month that ends up empty is overwritten by itself, with an empty file.
     """
     content = cut_lineage(content.hint("rebalance", *PARTITIONS))
-    emptied = touched.join(content.select(*PARTITIONS).distinct(), list(PARTITIONS), "left_anti")
-    if emptied.limit(1).count():
-        whole = cut_lineage(full.hint("rebalance", *PARTITIONS))
-        whole.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITIONS) \
-            .parquet(table_path)
-        return
     (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(table_path))
+    for year, month in sorted(months - _months(content)):
+        folder = f"{table_path}/year={year}/month={month}"
+        if path_exists(spark, folder):
+            content.drop(*PARTITIONS).limit(0).coalesce(1).write.mode("overwrite").parquet(folder)
 
 
 def merge_extracts(spark: SparkSession, table_path: str, changes: DataFrame, state_path: str) -> int:
     """Merge change extracts newer than the recorded watermark; returns rows merged.
 
-    The watermark is the last merged `extracted_at`, stored beside the table,
-    so a restart skips extracts already merged.
+    The watermark is the last merged `extracted_at` in microseconds since 1970,
+    the same in every time zone; it is stored beside the table, so a restart
+    skips extracts already merged.
     """
     mark = read_text(spark, state_path)
-    pending = changes.where(F.col("extracted_at") > F.lit(mark).cast("timestamp")) if mark else changes
-    stats = pending.agg(F.count(F.lit(1)).alias("n"), F.max("extracted_at").alias("last")).first()
+    pending = changes.where(F.col("extracted_at") > F.timestamp_micros(F.lit(int(mark)))) if mark else changes
+    stats = pending.agg(F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("extracted_at")).alias("last")).first()
     if not stats["n"]:
         return 0
     upsert_versions(spark, table_path, change_versions(pending))
-    write_text(spark, state_path, stats["last"].isoformat(sep=" "))
+    write_text(spark, state_path, str(stats["last"]))
     return int(stats["n"])
-
-
-def daily_counts(table: DataFrame) -> DataFrame:
-    """Incidents and arrests per date of a one-row-per-id table."""
-    return table.groupBy("date").agg(F.count(F.lit(1)).alias("incidents"),
-                                     F.count_if("arrest").alias("arrests")).orderBy("date")

@@ -172,8 +172,10 @@ def serving_rows(star: Star) -> DataFrame:
                                    "latitude", "longitude", "is_downtown", "distance_to_downtown_km", "geom_wkt",
                                    F.lit(True).alias("located"))
     # The calendar holds 24 rows per day of its span: a bounded broadcast.
-    rows = (star.fact.join(F.broadcast(cal), "time_id", "left").join(off, "offense_id", "left")
-            .join(loc, "location_id", "left"))
+    rows = star.fact.join(F.broadcast(cal), "time_id", "left").join(off, "offense_id", "left")
+    # Rows without a place have nothing to join; together they would all go to one task.
+    placed = rows.where("location_id is not null").join(loc, "location_id", "left")
+    rows = placed.unionByName(rows.where("location_id is null"), allowMissingColumns=True)
     flags = ("offense_known", "located")
     return rows.select(*[F.coalesce(F.col(c), F.lit(False)).alias(c) if c in flags
                          else F.col("offense_iucr").alias("iucr") if c == "iucr" else F.col(c)
@@ -185,8 +187,9 @@ def build_serving(spark: SparkSession, paths: LakePaths) -> int:
     rows = serving_rows(read_star(spark, paths, with_serving=False))
     obs = Observation("serving")
     observed = rows.observe(obs, F.count(F.lit(1)).alias("n")).hint("rebalance", "year")
-    observed.sortWithinPartitions("date").write.mode("overwrite").partitionBy("year").parquet(
-        paths.gold("incident_wide"))
+    # Static: years that the fact has lost must go, whatever the session's own setting is.
+    (observed.sortWithinPartitions("date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year").parquet(paths.gold("incident_wide")))
     return observed_count(obs, spark.read.schema(rows.schema).parquet(paths.gold("incident_wide")))
 
 

@@ -16,11 +16,13 @@ a merge repeated after a crash changes nothing, so replays are safe.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from blotter.operators.merge import PARTITIONS, change_versions, replace_partitions, upsert_versions
+from blotter.operators.merge import PARTITIONS, change_versions, in_months, replace_partitions, upsert_versions
 from blotter.session import path_exists, read_text, write_text
 from blotter.sources.bronze import bronze_types
 from blotter.sources.raw import RAW_COLUMNS
@@ -90,6 +92,10 @@ def maintain_daily_counts(stream: DataFrame, latest_path: str, counts_path: str,
     per-id table and the counts table; the counts of a touched partition are
     recounted from the per-id table, so a correction that moves an incident
     to another day or flips its arrest flag moves its count.
+
+    A batch notes the partitions it touches before it changes anything. Repeated
+    after a crash, it recounts those as well: by then the per-id table no longer
+    tells where a moved incident was.
     """
     spark = stream.sparkSession
     commit_file = f"{checkpoint}/merged_batch"
@@ -97,12 +103,14 @@ def maintain_daily_counts(stream: DataFrame, latest_path: str, counts_path: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not _once_per_batch(spark, commit_file, batch_id):
             return
-        touched = upsert_versions(spark, latest_path, change_versions(bronze_types(batch, keep=("extracted_at",))))
-        latest = spark.read.parquet(latest_path)
-        # touched holds at most one row per year-month of the date span: a bounded broadcast.
-        recount = latest.join(F.broadcast(touched), list(PARTITIONS), "left_semi")
-        content = _per_date(recount)
-        replace_partitions(spark, counts_path, content, touched, _per_date(latest))
+        note = f"{checkpoint}/touched_{batch_id}"
+        noted = {tuple(pair) for pair in json.loads(read_text(spark, note) or "[]")}
+        versions = change_versions(bronze_types(batch, keep=("extracted_at",)))
+        touched = noted | upsert_versions(spark, latest_path, versions,
+                                          lambda months: write_text(spark, note, json.dumps(sorted(months | noted))))
+        if touched:
+            replace_partitions(spark, counts_path, _per_date(spark.read.parquet(latest_path).where(in_months(touched))),
+                               touched)
         write_text(spark, commit_file, str(batch_id))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

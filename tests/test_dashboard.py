@@ -108,8 +108,8 @@ def test_insight_cards_filter(spark, data_dir):
     got = deck.collect()
     assert [r["id"] for r in got] == [c[0] for c in cards.CARDS]
     assert all(r["finding"] for r in got)
-    temporal = cards.filter_cards(deck, topic="temporal", min_difficulty=2, max_difficulty=2).collect()
-    assert {r["id"] for r in temporal} == {c[0] for c in cards.CARDS if c[2] == "temporal" and c[4] == 2}
+    temporal = cards.filter_cards(deck, topic="time", min_difficulty=2, max_difficulty=2).collect()
+    assert {r["id"] for r in temporal} == {c[0] for c in cards.CARDS if c[2] == "time" and c[4] == 2}
 
 
 def test_marts_from_serving_table_equal_joined_marts(star):
