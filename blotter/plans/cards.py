@@ -2,7 +2,7 @@
 
 Each analysis result is small (one row per category), so each card is a
 one-row aggregation of it; the cards are unioned, saved as JSON and can be
-filtered by topic, tag and difficulty. An analysis that fails is skipped.
+filtered by topic, tag and difficulty. An analysis that fails stops the report.
 """
 
 from __future__ import annotations
@@ -12,24 +12,25 @@ from pyspark.sql import functions as F
 
 from blotter.plans import insights as I
 
-# Card catalogue: id, title, topic, tag, difficulty (1 easiest .. 5), in report order.
+# One card per analysis: id, title, topic (what it groups by), tag (what it measures) and difficulty:
+# 1 for counts of one column, 2 for rates or shares, 3 where two columns or periods are compared.
 CARDS = (
-    ("arrest-rate-by-type", "Arrest Rate by Crime Type", "categorical", "comparison", 2),
-    ("arrest-rate-by-year", "Arrest Rate by Year", "temporal", "trend", 2),
-    ("arrest-rate-by-district", "Arrest Rate by District", "spatial", "comparison", 2),
-    ("arrest-rate-by-location", "Arrest Rate by Location Type", "spatial", "comparison", 2),
-    ("domestic-vs-non-domestic", "Domestic vs Non-Domestic Crimes", "categorical", "comparison", 2),
-    ("crime-volume-by-year", "Annual Crime Volume", "temporal", "trend", 1),
-    ("top-crime-types", "Most Common Crime Types", "categorical", "distribution", 1),
-    ("hotspot-stability", "Hotspot Stability Over Time", "temporal", "trend", 3),
-    ("month-location-heatmap", "Month-by-Location Heatmap", "spatial", "distribution", 3),
-    ("weekday-pattern", "Crime by Day of Week", "temporal", "distribution", 2),
-    ("hour-pattern", "Crime by Hour of Day", "temporal", "distribution", 2),
-    ("theft-location-pattern", "THEFT Location Distribution", "spatial", "distribution", 2),
-    ("district-crime-mix", "Crime Type Mix by Top Districts", "relational", "composition", 3),
-    ("arrest-domestic-by-type", "Domestic vs Non-Domestic Arrest by Type", "relational", "comparison", 3),
-    ("crime-trend-by-type", "Crime Trend by Type (First vs Latest Year)", "temporal", "trend", 3),
-    ("seasonal-monthly", "Seasonal Crime Pattern", "temporal", "distribution", 2),
+    ("offense-counts", "Which offenses fill the blotter", "offense", "share", 2),
+    ("offense-arrests", "Where an arrest follows most often", "offense", "rate", 2),
+    ("offense-shift", "Offenses on the rise and in decline", "offense", "change", 3),
+    ("offense-at-home", "Arrests at home and elsewhere, by offense", "offense", "rate", 3),
+    ("home-incidents", "Incidents within households", "household", "rate", 2),
+    ("yearly-counts", "Busy years and quiet years", "time", "count", 1),
+    ("yearly-arrests", "Arrests over the years", "time", "rate", 2),
+    ("month-of-year", "The year's rhythm", "time", "count", 1),
+    ("day-of-week", "The week's rhythm", "time", "count", 1),
+    ("hour-of-day", "The day's rhythm", "time", "count", 1),
+    ("place-arrests", "Kinds of place with most arrests", "place", "rate", 2),
+    ("place-by-month", "Busy places in summer and winter", "place", "change", 3),
+    ("theft-places", "Where things get stolen", "place", "share", 2),
+    ("area-arrests", "Districts with most and fewest arrests", "area", "rate", 2),
+    ("area-leaders", "Do the busiest districts stay the same?", "area", "change", 3),
+    ("area-mix", "What the busiest districts deal with", "area", "share", 3),
 )
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -45,81 +46,81 @@ def _findings(rows: DataFrame) -> list[tuple[str, DataFrame]]:
     n = F.count(F.lit(1)).alias("data_points")
     out = []
     r = I.rate_by_type_top(rows)
-    out.append(("arrest-rate-by-type", r.agg(fmt(
+    out.append(("offense-arrests", r.agg(fmt(
         "%s has the highest arrest rate (%.1f%%) and %s the lowest of the top ten (%.1f%%).",
         _at("primary_type", F.col("rank") == 1), _at("arrest_rate", F.col("rank") == 1),
         F.max_by("primary_type", "rank"), F.max_by("arrest_rate", "rank")).alias("finding"), n)))
     r = I.rate_by_year(rows)
-    out.append(("arrest-rate-by-year", r.agg(fmt(
+    out.append(("yearly-arrests", r.agg(fmt(
         "The arrest rate peaked in %d (%.1f%%) and was lowest in %d (%.1f%%).",
         _at("year", F.col("is_highest")), _at("arrest_rate", F.col("is_highest")),
         _at("year", F.col("is_lowest")), _at("arrest_rate", F.col("is_lowest"))).alias("finding"), n)))
     r = I.rate_district_extremes(rows)
     top, bottom = (F.col("side") == "top") & (F.col("rank") == 1), (F.col("side") == "bottom") & (F.col("rank") == 1)
-    out.append(("arrest-rate-by-district", r.agg(fmt(
+    out.append(("area-arrests", r.agg(fmt(
         "District %d has the highest arrest rate (%.1f%%) and district %d the lowest (%.1f%%).",
         _at("district", top), _at("arrest_rate", top), _at("district", bottom), _at("arrest_rate", bottom)
     ).alias("finding"), n)))
     r = I.rate_by_place(rows)
-    out.append(("arrest-rate-by-location", r.agg(fmt(
+    out.append(("place-arrests", r.agg(fmt(
         "Among places with at least 100 incidents, %s has the highest arrest rate (%.1f%%).",
         _at("location_description", F.col("rank") == 1), _at("arrest_rate", F.col("rank") == 1)
     ).alias("finding"), n)))
     r = I.domestic_profile(rows)
-    out.append(("domestic-vs-non-domestic", r.agg(fmt(
+    out.append(("home-incidents", r.agg(fmt(
         "%.1f%% of incidents are domestic; their arrest rate is %.1f%% against %.1f%% otherwise, led by %s.",
         F.first("domestic_pct"), F.first("domestic_arrest_rate"), F.first("other_arrest_rate"),
         F.first("top_domestic_type")).alias("finding"), n)))
     r = I.volume_by_year(rows)
-    out.append(("crime-volume-by-year", r.agg(fmt(
+    out.append(("yearly-counts", r.agg(fmt(
         "Volume peaked in %d with %d incidents; the low was %d with %d.",
         _at("year", F.col("is_peak")), _at("count", F.col("is_peak")),
         _at("year", F.col("is_low")), _at("count", F.col("is_low"))).alias("finding"), n)))
     r = I.type_shares(rows)
-    out.append(("top-crime-types", r.agg(fmt(
+    out.append(("offense-counts", r.agg(fmt(
         "The ten most common of %d types make up %.1f%% of incidents, led by %s (%.1f%%).",
         F.first("type_count"), F.first("joint_share_pct"), _at("primary_type", F.col("rank") == 1),
         _at("share_pct", F.col("rank") == 1)).alias("finding"), n)))
     r = I.hotspot_stability(rows)
-    out.append(("hotspot-stability", r.agg(fmt(
+    out.append(("area-leaders", r.agg(fmt(
         "The top three districts %s the same in every year.",
         F.when(F.first("is_stable"), F.lit("stay")).otherwise(F.lit("do not stay"))).alias("finding"), n)))
     r = I.place_seasonality(rows)
-    out.append(("month-location-heatmap", r.agg(fmt(
+    out.append(("place-by-month", r.agg(fmt(
         "For the five busiest places, summer months average %.2f times the winter count.",
         F.first("summer_winter_ratio")).alias("finding"), n)))
     r = I.weekday_pattern(rows)
     names = F.array(*[F.lit(d) for d in WEEKDAYS])
-    out.append(("weekday-pattern", r.agg(fmt(
+    out.append(("day-of-week", r.agg(fmt(
         "%s is the busiest day and %s the quietest.",
         F.element_at(names, _at("weekday", F.col("is_peak")) + 1),
         F.element_at(names, _at("weekday", F.col("is_low")) + 1)).alias("finding"), n)))
     r = I.hour_pattern(rows)
-    out.append(("hour-pattern", r.agg(fmt(
+    out.append(("hour-of-day", r.agg(fmt(
         "Incidents peak at %d:00 and are fewest at %d:00; %.1f%% happen between 22:00 and 03:00.",
         _at("hour", F.col("is_peak")), _at("hour", F.col("is_low")), F.first("night_pct")).alias("finding"), n)))
     r = I.type_place_pattern(rows)
-    out.append(("theft-location-pattern", r.agg(fmt(
+    out.append(("theft-places", r.agg(fmt(
         "%s is the leading place for thefts (%.1f%%); the top three places hold %.1f%%.",
         _at("location_description", F.col("rank") == 1), _at("share_pct", F.col("rank") == 1),
         F.first("top3_share_pct")).alias("finding"), n)))
     r = I.district_mix(rows)
     lead = F.col("type_rank") == 1
-    out.append(("district-crime-mix", r.agg(fmt(
+    out.append(("area-mix", r.agg(fmt(
         "In the five busiest districts the leading type takes %.1f%% to %.1f%% of incidents.",
         F.min(F.when(lead, F.col("share_pct"))), F.max(F.when(lead, F.col("share_pct")))).alias("finding"), n)))
     r = I.cohort_rate_by_type(rows)
-    out.append(("arrest-domestic-by-type", r.agg(fmt(
+    out.append(("offense-at-home", r.agg(fmt(
         "For %s, the type with most domestic incidents, domestic arrests run at %.1f%% against %.1f%%.",
         _at("primary_type", F.col("rank") == 1), _at("domestic_arrest_rate", F.col("rank") == 1),
         _at("other_arrest_rate", F.col("rank") == 1)).alias("finding"), n)))
     r = I.type_change(rows)
-    out.append(("crime-trend-by-type", r.agg(fmt(
+    out.append(("offense-shift", r.agg(fmt(
         "Of the five most common types, %d increased and %d decreased from first to last year.",
         F.count_if(F.col("direction") == "increased"), F.count_if(F.col("direction") == "decreased")
     ).alias("finding"), n)))
     r = I.monthly_seasonality(rows)
-    out.append(("seasonal-monthly", r.agg(fmt(
+    out.append(("month-of-year", r.agg(fmt(
         "Month %d is the busiest and month %d the quietest; summer has %.2f times the winter volume.",
         _at("month", F.col("is_peak")), _at("month", F.col("is_low")), F.first("summer_winter_ratio")
     ).alias("finding"), n)))
@@ -128,14 +129,9 @@ def _findings(rows: DataFrame) -> list[tuple[str, DataFrame]]:
 
 def insight_cards(rows: DataFrame) -> DataFrame:
     """One card per analysis: id, title, topic, tag, difficulty, finding, data_points."""
-    meta = {c[0]: c for c in CARDS}
-    parts = []
-    for card_id, finding in _findings(rows):
-        _, title, topic, tag, difficulty = meta[card_id]
-        try:
-            finding.schema  # analysis errors surface here; such a card is skipped
-        except Exception:
-            continue
+    findings, parts = dict(_findings(rows)), []
+    for card_id, title, topic, tag, difficulty in CARDS:
+        finding = findings[card_id]
         parts.append(finding.select(
             F.lit(card_id).alias("id"), F.lit(title).alias("title"), F.lit(topic).alias("topic"),
             F.lit(tag).alias("tag"), F.lit(difficulty).alias("difficulty"), "finding",
