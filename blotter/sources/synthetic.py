@@ -3,12 +3,12 @@
 A `Profile` is learned from cleaned incident rows with ordinary aggregations:
 offense combinations, and per type the places, districts and hours with
 their frequencies; per district its wards, areas, beats and centre; per type
-its arrest and domestic shares; and the mean daily volume.
+its arrest and domestic shares; and how the daily volume moves.
 
 Generation is distributed and repeatable. Every random draw is a hash of
 (seed, incident id, field), so the same seed gives the same rows at any
-partition count. Daily volume follows a yearly sine (summer high) with a
-weekend lift and normal noise. Categories are drawn exactly by their integer
+partition count. Daily volume follows the months, the weekdays and the spread
+from day to day that the profile was learned from. Categories are drawn exactly by their integer
 weights: the draw picks a point in [0, total) and an equi-join on a coarse
 bucket, followed by a range test, finds the category that covers it, so no
 category list is ever collected to the driver.
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from blotter.config import CITY_BOX, Box
 
 BUCKETS = 1024
+BLOCK = 10_000
 _UNIT = float(1 << 53)
 
 
@@ -37,8 +38,10 @@ class Profile:
     hours: DataFrame      # primary_type, hour, weight
     areas: DataFrame      # district, ward, community_area, beat, weight
     shares: DataFrame     # primary_type, arrest_share, domestic_share
-    centres: DataFrame    # district, lat, lon
-    daily: DataFrame      # one row: mean incidents per day
+    centres: DataFrame    # district, lat, lon, lat_spread, lon_spread
+    daily: DataFrame      # one row: mean incidents per day and their relative spread
+    months: DataFrame     # month, lift against the mean
+    weekdays: DataFrame   # weekday, lift against the mean
 
 
 def learn_profile(silver: DataFrame) -> Profile:
@@ -47,6 +50,14 @@ def learn_profile(silver: DataFrame) -> Profile:
         return silver.where(F.col("primary_type").isNotNull()).groupBy(*cols).agg(
             F.count(F.lit(1)).alias("weight"))
     located = silver.where(F.col("district").isNotNull())
+    per_day = silver.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    mean = per_day.agg(F.avg("n").alias("mean"))
+    lifts = per_day.crossJoin(mean).select("date", (F.col("n") / F.col("mean")).alias("lift"))
+    months = lifts.groupBy(F.month("date").alias("month")).agg(F.avg("lift").alias("month_lift"))
+    weekdays = lifts.groupBy(F.dayofweek("date").alias("weekday")).agg(F.avg("lift").alias("weekday_lift"))
+    rest = lifts.withColumns({"month": F.month("date"), "weekday": F.dayofweek("date")}).join(months, "month").join(
+        weekdays, "weekday").agg(F.coalesce(F.stddev(F.col("lift") - F.col("month_lift") * F.col("weekday_lift")),
+                                            F.lit(0.0)).alias("spread"))
     return Profile(
         offenses=weights("primary_type", "iucr", "description", "fbi_code"),
         places=weights("primary_type", "location_description"),
@@ -56,8 +67,11 @@ def learn_profile(silver: DataFrame) -> Profile:
         shares=silver.groupBy("primary_type").agg(
             F.avg(F.col("arrest").cast("double")).alias("arrest_share"),
             F.avg(F.col("domestic").cast("double")).alias("domestic_share")),
-        centres=located.groupBy("district").agg(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon")),
-        daily=silver.agg((F.count(F.lit(1)) / F.greatest(F.count_distinct("date"), F.lit(1))).alias("mean")),
+        centres=located.groupBy("district").agg(
+            F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"),
+            F.coalesce(F.stddev("latitude"), F.lit(0.0)).alias("lat_spread"),
+            F.coalesce(F.stddev("longitude"), F.lit(0.0)).alias("lon_spread")),
+        daily=mean.crossJoin(rest), months=months, weekdays=weekdays,
     )
 
 
@@ -109,16 +123,13 @@ def pick(rows: DataFrame, table: DataFrame, keys: list[str], values: list[str],
 
 def daily_volume(spark: SparkSession, profile: Profile, start: dt.date, days: int, seed: int,
                  scale: float = 1.0) -> DataFrame:
-    """Incidents per day: seasonal mean, weekend lift, normal noise; first id of each day."""
+    """Incidents per day as the profile's months, weekdays and spread have them; first id of each day."""
     day = spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
-    doy = F.dayofyear("day")
-    weekend = F.dayofweek("day").isin(1, 7)
-    base = profile.daily.select((F.col("mean") * F.lit(scale)).alias("base"))
-    mean = F.col("base") * (1 + 0.15 * F.sin(F.lit(2 * math.pi) * (doy - 80) / 365)) \
-        * F.when(weekend, 1.1).otherwise(1.0)
-    noisy = mean + F.col("base") * F.lit(12.0 / 55.0) * normal(seed, "volume", F.col("day"))
-    n = F.greatest(F.round(noisy), F.col("base") * F.lit(20.0 / 55.0), F.lit(1.0)).cast("long")
-    counts = day.crossJoin(base).select("day", n.alias("n"))
+    day = day.withColumns({"month": F.month("day"), "weekday": F.dayofweek("day")})
+    day = day.join(profile.months, "month", "left").join(profile.weekdays, "weekday", "left").crossJoin(profile.daily)
+    lift = F.coalesce("month_lift", F.lit(1.0)) * F.coalesce("weekday_lift", F.lit(1.0))
+    n = F.col("mean") * F.lit(scale) * (lift + F.col("spread") * normal(seed, "volume", F.col("day")))
+    counts = day.select("day", F.greatest(F.round(n), F.lit(0)).cast("long").alias("n"))
     # Days are few (one row each), so a running total over them is cheap.
     first = F.sum("n").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
     return counts.withColumn("first_id", F.coalesce(first, F.lit(0)) + 1)
@@ -128,8 +139,11 @@ def generate(spark: SparkSession, profile: Profile, start: dt.date, days: int, s
              scale: float = 1.0, box: Box = CITY_BOX) -> DataFrame:
     """A raw extract (all text columns) of synthetic incidents over `days` days."""
     vol = daily_volume(spark, profile, start, days, seed, scale)
-    rows = vol.repartition("day").select(
-        "day", F.explode(F.sequence(F.col("first_id"), F.col("first_id") + F.col("n") - 1)).alias("id"))
+    # Blocks of ids, not whole days, are dealt to tasks, so that no array grows with the volume.
+    blocks = vol.where("n > 0").select("day", (F.col("first_id") + F.col("n")).alias("end"), F.explode(
+        F.sequence("first_id", F.col("first_id") + F.col("n") - 1, F.lit(BLOCK))).alias("from"))
+    rows = blocks.repartition("day", "from").select(
+        "day", F.explode(F.sequence("from", F.least(F.col("from") + BLOCK, "end") - 1)).alias("id"))
     rid = F.col("id")
     rows = pick(rows, profile.offenses, [], ["primary_type", "iucr", "description", "fbi_code"],
                 draw(seed, "offense", rid), "off")
@@ -138,15 +152,16 @@ def generate(spark: SparkSession, profile: Profile, start: dt.date, days: int, s
     rows = pick(rows, profile.hours, ["primary_type"], ["hour"], draw(seed, "hour", rid), "hr")
     rows = pick(rows, profile.areas, ["district"], ["ward", "community_area", "beat"], draw(seed, "area", rid), "ar")
     rows = rows.join(profile.shares, "primary_type", "left").join(profile.centres, "district", "left")
-    lat = F.least(F.greatest(F.col("lat") + 0.015 * normal(seed, "lat", rid), F.lit(box.min_lat)), F.lit(box.max_lat))
-    lon = F.least(F.greatest(F.col("lon") + 0.015 * normal(seed, "lon", rid), F.lit(box.min_lon)), F.lit(box.max_lon))
+    lat = F.least(F.greatest(F.col("lat") + F.col("lat_spread") * normal(seed, "lat", rid), F.lit(box.min_lat)), F.lit(box.max_lat))
+    lon = F.least(F.greatest(F.col("lon") + F.col("lon_spread") * normal(seed, "lon", rid), F.lit(box.min_lon)), F.lit(box.max_lon))
     minute = (draw(seed, "minute", rid) * 60).cast("int")
     ts = F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"), F.col("hour"), minute, F.lit(0))
     text_ts = F.date_format(ts, "MM/dd/yyyy hh:mm:ss a")
     lat_t, lon_t = F.format_number(lat, 9), F.format_number(lon, 9)
     return rows.select(
         F.col("id").cast("bigint").alias("id"),
-        F.concat(F.lit("HX"), (F.lit(100000) + F.col("id")).cast("string")).alias("case_number"),
+        F.concat(*[F.char(F.lit(65) + F.floor(F.col("id") / size) % 26) for size in (26_000_000, 1_000_000)],
+                 F.lpad((F.col("id") % 1_000_000).cast("string"), 6, "0")).alias("case_number"),
         text_ts.alias("date"),
         F.format_string("%03dXX N SAMPLE ST", (draw(seed, "block", rid) * 120).cast("int")).alias("block"),
         "iucr", "primary_type", "description", "location_description",
