@@ -386,21 +386,25 @@ def _rules(spark, src):
 
 
 def bronze_validation(spark, src):
-    """The bronze suite's report (also saved); the gate itself runs in daily_refresh."""
+    """The bronze suite's report, which is also saved; the gate that stops the chain is in daily_refresh."""
     paths = lake(spark, src)
-    return pipeline.bronze_report(spark, paths, _rules(spark, src))
+    report = pipeline.bronze_report(spark, paths, _rules(spark, src))
+    return pipeline.saved_report(report, paths, "bronze", dt.datetime.now(dt.timezone.utc)).drop("suite")
 
 
 def silver_validation(spark, src):
-    """The silver suite, the column-set check and district drift as one report."""
-    paths = lake(spark, src)
-    return pipeline.silver_report(spark, paths, _rules(spark, src), table(spark, src, "allowed_district"))
+    """The silver suite, the column-set check and district drift as one report; saved, drift also by itself."""
+    paths, allowed, now = lake(spark, src), table(spark, src, "allowed_district"), dt.datetime.now(dt.timezone.utc)
+    pipeline.save_drift(spark, paths, allowed, now.date())
+    report = pipeline.silver_report(spark, paths, _rules(spark, src), allowed)
+    return pipeline.saved_report(report, paths, "silver", now).drop("suite")
 
 
 def gold_validation(spark, src):
-    """The gold suite's report on the fact table."""
+    """The gold suite's report on the fact table, which is also saved."""
     paths = lake(spark, src)
-    return pipeline.gold_report(spark, paths, _rules(spark, src))
+    report = pipeline.gold_report(spark, paths, _rules(spark, src))
+    return pipeline.saved_report(report, paths, "gold", dt.datetime.now(dt.timezone.utc)).drop("suite")
 
 
 def run_suite(spark, src):

@@ -154,8 +154,8 @@ def trailing_slice(days: int, last_date: dt.date, types=()) -> Slice:
 def overview_presets(star: Star, presets=(0, 7, 30, 90)) -> DataFrame:
     """overview for every trailing preset, for all types and each type, in one scan.
 
-    Each preset becomes conditional counts of a single aggregation; a rollup
-    over the type adds the all-types scope. Types with no rows still get a
+    Each preset becomes conditional counts of a single aggregation by type; the
+    all-types scope is the sum of its few rows. Types with no rows still get a
     row of zeros.
     """
     last = calendar_last_date(star)
@@ -164,14 +164,14 @@ def overview_presets(star: Star, presets=(0, 7, 30, 90)) -> DataFrame:
         sl = trailing_slice(d, last)
         windows.append((d, _in_dates(sl.from_date, sl.to_date), _in_dates(*previous_window(sl, last), True)))
     rows = slice_rows(star, ALL, offense="left")
-    aggs = [F.grouping("primary_type").alias("g")]
+    aggs = []
     for d, cur, prev in windows:
         aggs += [F.count_if(cur).alias(f"t{d}"), F.count_if(cur & F.col("is_arrested")).alias(f"a{d}"),
                  F.count_if(cur & F.col("is_domestic")).alias(f"d{d}"), F.count_if(prev).alias(f"p{d}")]
-    rolled = rows.rollup("primary_type").agg(*aggs)
-    scoped = rolled.where((F.col("g") == 1) | F.col("primary_type").isNotNull()).select(
-        F.when(F.col("g") == 0, F.col("primary_type")).alias("primary_type"),
-        *[c for c in rolled.columns if c[0] in "tadp" and c[1:].isdigit()])
+    by_type = rows.groupBy("primary_type").agg(*aggs)
+    counts = [c for c in by_type.columns if c != "primary_type"]
+    scoped = by_type.where(F.col("primary_type").isNotNull()).unionByName(
+        by_type.agg(*[F.sum(c).alias(c) for c in counts]).withColumn("primary_type", F.lit(None).cast("string")))
     types = star.dim_offense.select("primary_type").where(F.col("primary_type").isNotNull()).distinct()
     everything = star.fact.sparkSession.range(1).select(F.lit(None).cast("string").alias("primary_type"))
     scopes = types.unionByName(everything)
