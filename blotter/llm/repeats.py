@@ -45,10 +45,10 @@ def pieces_of(texts: pa.Array, span: int, hot: np.ndarray) -> dict[str, np.ndarr
         return {"text": none, "start": none, "count": none, "node": none.astype(np.uint64), "edges": none.astype(np.uint64)}
     forward = powers(len(hashes))
     back = powers(len(hashes), STEP_BACK)
-    edges, grams = _runs(hashes, span, forward, back), _runs(hashes, GRAM, forward, back)
+    edges, grams = _runs(hashes, span, forward, back), _runs(hashes, min(GRAM, span), forward, back)
     index = np.arange(len(grams), dtype=np.uint64)
     lowest = (grams >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | index
-    width, window = 1, span - GRAM + 1
+    width, window = 1, span - min(GRAM, span) + 1
     while 2 * width <= window:
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
@@ -59,7 +59,8 @@ def pieces_of(texts: pa.Array, span: int, hot: np.ndarray) -> dict[str, np.ndarr
     inside = owner[:len(edges)] == owner[span - 1:]
     node = grams[at]
     split = np.isin(node, hot) if len(hot) else np.zeros(len(node), bool)
-    starts = inside & ~np.append(False, inside[:-1] & (at[1:] == at[:-1]) & ~split[1:] & (owner[1:len(edges)] == owner[:len(edges) - 1]))
+    goes_on = inside[:-1] & (at[1:] == at[:-1]) & (owner[1:len(edges)] == owner[:len(edges) - 1]) & ~split[1:]
+    starts = inside & ~np.append(False, goes_on)
     start = np.flatnonzero(starts)
     count = np.diff(np.append(np.cumsum(inside)[start] - 1, inside.sum()))
     return {"text": owner[start], "start": start - first[owner[start]], "count": count,
