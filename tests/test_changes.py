@@ -1,8 +1,11 @@
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
-from blotter.operators.merge import change_versions, merge_extracts, upsert_versions
+from blotter.operators.merge import change_versions, merge_extracts, start_table, upsert_versions
 from blotter.operators.silver import silver_rows
+from blotter.session import read_text
 from blotter.sources.bronze import bronze_snapshot, bronze_types
 from blotter.sources.raw import RAW_COLUMNS
 from blotter.streaming import changes
@@ -110,3 +113,50 @@ def test_stream_landing_and_daily_counts(spark, scratch):
     # id 1 newest on 2024-03-01 with an arrest; id 2 moved to 2024-05-02; id 3 filtered out.
     assert got == [(dt.date(2024, 3, 1), 1, 1), (dt.date(2024, 3, 4), 1, 0), (dt.date(2024, 5, 2), 1, 0),
                    (dt.date(2025, 12, 20), 1, 0)]
+
+
+def test_watermark_and_emptied_month(spark, scratch):
+    path = f"{scratch}/silver"
+    base_silver(spark, path)
+    moved = [ch(1, 5, id=i, case_number=f"HX10000{i}", date="05/02/2024 01:30:00 PM", updated_on="01/01/2026 02:00:00 AM")
+             for i in range(1, 5)]
+    typed = bronze_types(change_frame(spark, moved), keep=("extracted_at",))
+    merge_extracts(spark, path, typed, f"{scratch}/mark")
+    assert {(r["year"], r["month"]) for r in spark.read.parquet(path).collect()} == {(2024, 5)}
+    # The mark is a number, so that it means the same in every time zone.
+    last = typed.agg(F.unix_micros(F.max("extracted_at"))).first()[0]
+    assert read_text(spark, f"{scratch}/mark") == str(last)
+    later = typed.withColumn("extracted_at", F.expr("extracted_at + interval 1 second"))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert merge_extracts(spark, path, typed, f"{scratch}/mark") == 0
+        assert merge_extracts(spark, path, later, f"{scratch}/mark") == 4
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_table_starts_with_one_row_per_id(spark, scratch):
+    base_silver(spark, f"{scratch}/silver")
+    silver = spark.read.parquet(f"{scratch}/silver")
+    start_table(silver.union(silver), f"{scratch}/merged")
+    assert spark.read.parquet(f"{scratch}/merged").count() == silver.count()
+
+
+def test_counts_after_a_crash_between_their_two_tables(spark, scratch, monkeypatch):
+    landing, base = f"{scratch}/landing", f"{scratch}/counts"
+    land(spark, landing, 1, [ch(1, 4, id=1, date="03/01/2024 01:30:00 PM")])
+
+    def run():
+        stream = changes.read_changes(spark, landing, files_per_batch=1)
+        changes.maintain_daily_counts(stream, f"{base}/latest", f"{base}/counts", f"{base}/check").awaitTermination()
+
+    run()
+    land(spark, landing, 2, [ch(2, 4, id=1, date="05/01/2024 01:30:00 PM", updated_on="01/02/2026 01:00:00 AM")])
+    with monkeypatch.context() as broken:
+        def crash(*_):
+            raise RuntimeError("stopped between the two writes")
+        broken.setattr(changes, "replace_partitions", crash)
+        with pytest.raises(Exception):
+            run()
+    run()
+    assert [tuple(r) for r in changes.read_counts(spark, f"{base}/counts").collect()] == [(dt.date(2024, 5, 1), 1, 0)]

@@ -72,6 +72,7 @@ def test_grid_bucket_rounds_to_nearest(spark):
 
 def test_title_case_and_labels(spark):
     assert one(spark, B.title_case("v"), "HOTEL/MOTEL") == "Hotel/Motel"
+    assert one(spark, B.title_case("v"), "ÉCOLE-JALAPEÑO STAND") == "École-Jalapeño Stand"
     assert one(spark, B.title_case("v"), "MOTOR_VEHICLE_THEFT") == "Motor Vehicle Theft"
     assert one(spark, B.title_case("v"), "NON-CRIMINAL") == "Non-Criminal"
     assert one(spark, B.normalised_label_key("v"), "criminal_damage") == "CRIMINAL DAMAGE"

@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from blotter.plans.layers import LakePaths, build_gold, build_silver, ingest, read_star
+from blotter.plans.layers import LakePaths, build_gold, build_serving, build_silver, ingest, read_star
 from blotter.plans.pipeline import daily_refresh
 from blotter.sources.bronze import ExtractRejected
 from rows import frame, raw
@@ -52,6 +52,10 @@ def test_daily_refresh_gates_and_resumes(spark, scratch):
     second = daily_refresh(spark, extract(spark), rules, allowed, paths, dt.date(2026, 1, 1))
     assert [r["status"] for r in second.orderBy("stage_order").collect()] == ["SUCCEEDED"] * 8
     assert spark.read.parquet(f"{paths.marts}/mart_kpi_weekday").count() > 0
+    # A corrected extract on the same day renews every stage.
+    third = daily_refresh(spark, extract(spark, 1100), rules, allowed, paths, dt.date(2026, 1, 1))
+    counts = {r["stage"]: r["row_count"] for r in third.collect()}
+    assert counts["silver_build"] == counts["gold_build"] == counts["warehouse_publish"] == 1100
     strict = spark.createDataFrame([(3, "gold", "row_count_between", None, '{"min_value": 5000}', "critical")],
                                    "rule_id int, suite string, rule_type string, column_name string, params string, severity string")
     other = LakePaths(f"{scratch}/other")
@@ -59,6 +63,21 @@ def test_daily_refresh_gates_and_resumes(spark, scratch):
     assert [r["status"] for r in failed.orderBy("stage_order").collect()][5:] == ["FAILED", "NOT_RUN", "NOT_RUN"]
 
 
+def test_serving_table_loses_years_that_the_fact_has_lost(spark, scratch):
+    paths = LakePaths(scratch)
+    rows = [raw(id=i, case_number=f"HX2{i:05d}", date=f"01/05/{2023 + i % 2} 01:30:00 PM") for i in range(40)]
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for kept in (rows, [r for r in rows if "2024" in r["date"]]):
+            ingest(frame(spark, kept), paths, dt.date(2026, 1, 1), minimum=1)
+            build_silver(spark, paths)
+            build_gold(spark, paths)
+            assert build_serving(spark, paths) == len(kept)
+            assert spark.read.parquet(paths.gold("incident_wide")).count() == len(kept)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
 def test_empty_results_count_as_zero(spark, scratch):
     from blotter.plans.layers import write_counted
     empty = spark.range(10).where("id > 100").selectExpr("id", "id % 2 AS year")
