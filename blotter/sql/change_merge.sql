@@ -1,7 +1,7 @@
 -- layers: star, changes
 cands AS (
   SELECT id, case_number, date, occurred_at, block, iucr, primary_type, description, location_description, arrest, domestic, beat, district, ward, community_area, fbi_code, latitude, longitude, updated_on, updated_on_ts, is_arrested, is_domestic, is_domestic_arrest, is_unassigned_district, is_unassigned_community, is_unassigned_ward, date_year, date_month, date_dow, hours_to_update, year, month, CAST(NULL AS TIMESTAMPTZ) AS extracted_at, true AS from_table
-  FROM silver WHERE id IN (SELECT id FROM versions)
+  FROM silver
   UNION ALL
   SELECT id, case_number, date, occurred_at, block, iucr, primary_type, description, location_description, arrest, domestic, beat, district, ward, community_area, fbi_code, latitude, longitude, updated_on, updated_on_ts, is_arrested, is_domestic, is_domestic_arrest, is_unassigned_district, is_unassigned_community, is_unassigned_ward, date_year, date_month, date_dow, hours_to_update, year, month, extracted_at, false AS from_table FROM versions
 ),
@@ -12,8 +12,6 @@ winners AS (
     FROM cands) WHERE rk = 1
 ),
 merged AS (
-  SELECT id, case_number, date, occurred_at, block, iucr, primary_type, description, location_description, arrest, domestic, beat, district, ward, community_area, fbi_code, latitude, longitude, updated_on, updated_on_ts, is_arrested, is_domestic, is_domestic_arrest, is_unassigned_district, is_unassigned_community, is_unassigned_ward, date_year, date_month, date_dow, hours_to_update, year, month FROM silver WHERE id NOT IN (SELECT id FROM versions)
-  UNION ALL
   SELECT id, case_number, date, occurred_at, block, iucr, primary_type, description, location_description, arrest, domestic, beat, district, ward, community_area, fbi_code, latitude, longitude, updated_on, updated_on_ts, is_arrested, is_domestic, is_domestic_arrest, is_unassigned_district, is_unassigned_community, is_unassigned_ward, date_year, date_month, date_dow, hours_to_update, year, month FROM winners
 )
 SELECT id, case_number, date, occurred_at, primary_type, iucr, arrest, domestic, district, latitude, longitude,
