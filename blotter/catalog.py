@@ -17,7 +17,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.config import BRONZE_COLUMNS, MIN_EXTRACT_RECORDS, Slice
+from blotter.config import BRONZE_COLUMNS, MIN_EXTRACT_RECORDS
 from blotter.operators.silver import SILVER_COLUMNS
 from blotter.operators.star import FACT_COLUMNS
 from blotter.plans import dashboard as dash
@@ -585,10 +585,6 @@ def dataset_summary(spark, src):
     return insights.dataset_summary(_rows(spark, src))
 
 
-def default_slice() -> Slice:
-    return Slice()
-
-
 def insight_report(spark, src):
     """One insight card per analysis, saved as JSON in a fresh folder; the saved cards."""
     from blotter.plans import cards
@@ -610,3 +606,23 @@ def synthetic_incidents(spark, src):
         return synthetic.generate(spark, synthetic.learn_profile(rows), dt.date(2019, 1, 1), 0)
     days = (span["hi"] - span["lo"]).days + 1
     return synthetic.generate(spark, synthetic.learn_profile(rows), span["lo"], days, seed=42)
+
+
+def synthetic_profile_check(spark, src):
+    """Shares of types, places, areas, hours and flags among synthetic incidents against those learned from."""
+    from blotter.operators.silver import clean_rows
+    from blotter.sources import synthetic
+    generated = clean_rows(bronze_types(synthetic_incidents(spark, src)))
+    return synthetic.compare_profiles(silver(spark, src), generated)
+
+
+def null_safe_places(spark, src):
+    """Every incident with its place, also where some of the place's fields are unknown."""
+    from blotter.operators.star import LOCATION_KEY
+    from blotter.operators.star import fact_incident as build_fact
+    dims = star(spark, src)
+    fact = build_fact(silver(spark, src), dt.datetime.now(dt.timezone.utc), null_safe=True)
+    rows = fact.join(dims.dim_location, "location_id").join(dims.dim_offense.select("offense_id", "primary_type"),
+                                                            "offense_id", "left")
+    return rows.select("id", "case_number", "location_id", *LOCATION_KEY, "is_downtown", "distance_to_downtown_km",
+                       "primary_type", "is_arrested")

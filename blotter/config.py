@@ -96,6 +96,10 @@ def _text_list(values) -> tuple[str, ...]:
     return tuple(v.strip() for v in values if v is not None and v.strip())
 
 
+# Stands for a filter of which no value could be read: it matches nothing, not everything.
+NO_AREA = -1
+
+
 def _int_list(values) -> tuple[int, ...]:
     if values is None:
         return ()
@@ -107,7 +111,8 @@ def _int_list(values) -> tuple[int, ...]:
             out.append(int(str(v).strip()))
         except ValueError:
             continue
-    return tuple(out)
+    given = any(str(v).strip() for v in values)
+    return tuple(out) if out or not given else (NO_AREA,)
 
 
 @dataclass(frozen=True)

@@ -67,10 +67,6 @@ def flag_true(c) -> Column:
     return F.coalesce(flag_code(c) == 1, F.lit(False))
 
 
-def trim_text(c) -> Column:
-    return F.trim(col(c))
-
-
 def hours_between_midnight(date_col, ts_col, cap: int = 8760) -> Column:
     """Whole hours from midnight of `date_col` to `ts_col`, clamped to 0..cap.
 

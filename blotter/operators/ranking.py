@@ -72,12 +72,6 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank"
     return kept.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def share_of_group(count_col: str, group: Sequence[str] = ()) -> Column:
-    """count as a percentage of its group's (or the whole frame's) total, unrounded."""
-    w = Window.partitionBy(*group) if group else Window.partitionBy()
-    return F.col(count_col).cast("double") * 100.0 / F.sum(count_col).over(w)
-
-
 def mark_extremes(df: DataFrame, value: str, tie_key: str, high: str, low: str) -> DataFrame:
     """Flag the single largest and smallest `value`; ties go to the smaller `tie_key`."""
     whole = Window.partitionBy()

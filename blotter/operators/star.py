@@ -100,12 +100,13 @@ def dim_case(silver: DataFrame) -> DataFrame:
     return first.select(surrogate_key("case_number").alias("case_id"), "case_number", "updated_on")
 
 
-def fact_incident(silver: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def fact_incident(silver: DataFrame, run_ts: dt.datetime, null_safe: bool = False) -> DataFrame:
     """One row per (id, case_number) with keys to the four dimensions.
 
     The newest version of a pair wins (unknown update last, then smallest
     remaining values). A key part that is NULL gives a NULL foreign key; the
-    location key is NULL when any of its seven columns is.
+    location key is NULL when any of its seven columns is, unless `null_safe`
+    gives every incident the place whose columns are NULL where its own are.
     """
     silver_cols = [c for c in silver.columns if not c.startswith("_")]
     newest = first_per_key(silver.select(*silver_cols), ["id", "case_number"],
@@ -116,7 +117,7 @@ def fact_incident(silver: DataFrame, run_ts: dt.datetime) -> DataFrame:
         time_key("date", F.hour("occurred_at")).alias("time_id"),
         key_or_null("iucr").alias("offense_id"),
         key_or_null("case_number").alias("case_id"),
-        key_or_null(*LOCATION_KEY).alias("location_id"),
+        (surrogate_key if null_safe else key_or_null)(*LOCATION_KEY).alias("location_id"),
         "arrest", "domestic", "beat", "fbi_code", "is_arrested", "is_domestic", "is_domestic_arrest",
         "is_unassigned_district", "is_unassigned_community", "is_unassigned_ward", "hours_to_update",
         "date_dow", F.year("date").alias("year"),

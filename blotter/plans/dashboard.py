@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter.config import (
     ALL, CHOROPLETH_LEVELS, CHOROPLETH_METRICS, GRANULARITIES, Slice, check_choice, check_range,
 )
-from blotter.functions import geojson_point, grid_bucket, grid_size, pct, ratio, round_half_up
+from blotter.functions import geojson_point, grid_bucket, grid_size, pct, ratio
 from blotter.operators.ranking import minmax_scale
 from blotter.plans.layers import Star
 
@@ -473,7 +473,3 @@ def export_csv(df: DataFrame, out_dir: str, mode: str = "errorifexists") -> str:
     """
     df.coalesce(1).write.mode(mode).option("header", True).csv(out_dir)
     return out_dir
-
-
-def round_mean(c: str, scale: int):
-    return round_half_up(F.avg(c), scale)

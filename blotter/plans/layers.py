@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.config import CITY_BOX, DATE_SPAN, DEDUP_KEY, MIN_EXTRACT_RECORDS, Box
-from blotter.operators.silver import SILVER_COLUMNS, silver_rows
+from blotter.operators.silver import silver_rows
 from blotter.operators.star import (
     DIM_CASE_COLUMNS, DIM_LOCATION_COLUMNS, DIM_OFFENSE_COLUMNS, DIM_TIME_COLUMNS, FACT_COLUMNS,
     dim_case, dim_location, dim_offense, dim_time, fact_incident,
@@ -116,14 +116,10 @@ def read_silver(spark: SparkSession, paths: LakePaths) -> DataFrame:
     return spark.read.parquet(paths.silver)
 
 
-def silver_view(silver: DataFrame) -> DataFrame:
-    """Silver with its declared columns in order (drops audit columns)."""
-    return silver.select(*SILVER_COLUMNS)
-
-
-def star_frames(spark: SparkSession, silver: DataFrame, run_ts: dt.datetime, span=DATE_SPAN) -> Star:
+def star_frames(spark: SparkSession, silver: DataFrame, run_ts: dt.datetime, span=DATE_SPAN,
+                null_safe: bool = False) -> Star:
     return Star(
-        fact=fact_incident(silver, run_ts),
+        fact=fact_incident(silver, run_ts, null_safe),
         dim_time=dim_time(spark, span),
         dim_offense=dim_offense(silver),
         dim_location=dim_location(silver),
@@ -132,14 +128,16 @@ def star_frames(spark: SparkSession, silver: DataFrame, run_ts: dt.datetime, spa
 
 
 def build_gold(spark: SparkSession, paths: LakePaths, run_ts: dt.datetime | None = None,
-               span=DATE_SPAN, silver: DataFrame | None = None) -> dict[str, int]:
+               span=DATE_SPAN, silver: DataFrame | None = None, null_safe: bool = False) -> dict[str, int]:
     """Gold stage: write the star from silver; row counts per table plus `silver`.
 
-    Silver is read from the lake unless another silver frame is given.
+    Silver is read from the lake unless another silver frame is given. With
+    `null_safe`, incidents with an unknown place field keep their place, so marts,
+    maps and place lists count them too.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     silver = silver if silver is not None else read_silver(spark, paths)
-    star = star_frames(spark, silver, run_ts, span)
+    star = star_frames(spark, silver, run_ts, span, null_safe)
     counts = {"silver": silver.count()}
     counts["fact_crime"] = write_counted(star.fact, paths.gold("fact_crime"), ("year",))
     for name in STAR_TABLES[1:]:

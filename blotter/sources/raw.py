@@ -9,22 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from blotter.config import BRONZE_COLUMNS, MIN_EXTRACT_RECORDS, RAW_EXTRA_COLUMNS, RAW_HEADER_NAMES
+from blotter.config import BRONZE_COLUMNS, MIN_EXTRACT_RECORDS, RAW_HEADER_NAMES
 
 RAW_COLUMNS = BRONZE_COLUMNS[:15] + ("x_coordinate", "y_coordinate", "year", "updated_on",
                                      "latitude", "longitude", "location")
 
 
-def raw_text_schema(with_extracted_at: bool = False) -> StructType:
-    """Fixed all-text schema of an extract; `extracted_at` is a timestamp when present."""
-    fields = [StructField(c, StringType()) for c in RAW_COLUMNS]
-    if with_extracted_at:
-        fields.insert(1, StructField("extracted_at", StringType()))
-    return StructType(fields)
-
-
 def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV as text columns; quoted fields may hold commas and line breaks."""
     return (spark.read.option("header", True).option("inferSchema", False)
@@ -55,10 +46,6 @@ def conform_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*[F.col(f"`{renamed[c]}`").alias(c) for c in wanted])
 
 
-def dropped_columns() -> tuple[str, ...]:
-    return RAW_EXTRA_COLUMNS
-
-
 def count_records(df: DataFrame) -> DataFrame:
     """One row: the number of data records (header excluded, repeats included)."""
     return df.agg(F.count(F.lit(1)).alias("records"))

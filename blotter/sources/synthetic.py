@@ -174,3 +174,31 @@ def generate(spark: SparkSession, profile: Profile, start: dt.date, days: int, s
         F.regexp_replace(lat_t, ",", "").alias("latitude"), F.regexp_replace(lon_t, ",", "").alias("longitude"),
         F.format_string("(%s, %s)", F.regexp_replace(lat_t, ",", ""), F.regexp_replace(lon_t, ",", "")).alias("location"),
     )
+
+
+CHECKED = ("primary_type", "location_description", "district", "community_area", "hour", "arrest", "domestic")
+
+
+def compare_profiles(learned: DataFrame, generated: DataFrame) -> DataFrame:
+    """How often each value of CHECKED occurs on either side, and whether the difference is within chance.
+
+    Both sides hold cleaned rows with `occurred_at`. The allowed error is five
+    standard errors of a share among the generated rows, and five rows.
+    """
+    def shares(rows: DataFrame, share: str) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(name).alias("feature"), (F.hour("occurred_at") if name == "hour" else F.col(name))
+                                    .cast("string").alias("value")) for name in CHECKED])
+        counts = rows.select(F.inline(values)).where("value is not null").groupBy("feature", "value").agg(
+            F.count(F.lit(1)).alias("k"))
+        totals = counts.groupBy("feature").agg(F.sum("k").alias("n"))
+        return counts.join(F.broadcast(totals), "feature").select("feature", "value", (F.col("k") / F.col("n")).alias(share))
+
+    n = generated.agg(*[F.count("occurred_at" if name == "hour" else name).alias(name) for name in CHECKED]).select(
+        F.inline(F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).alias("generated_rows")) for name in CHECKED])))
+    both = shares(learned, "learned_share").join(shares(generated, "generated_share"), ["feature", "value"], "full")
+    p, rows = F.coalesce("learned_share", F.lit(0.0)), F.col("generated_rows")
+    both = both.join(F.broadcast(n), "feature").select(
+        "feature", "value", p.alias("learned_share"), F.coalesce("generated_share", F.lit(0.0)).alias("generated_share"),
+        "generated_rows", F.when(rows == 0, 1.0).otherwise(5 * F.sqrt(F.try_divide(p * (1 - p), rows)) + F.try_divide(
+            F.lit(5.0), rows)).alias("tolerance"))
+    return both.withColumn("within", F.abs(F.col("learned_share") - F.col("generated_share")) <= F.col("tolerance"))

@@ -79,3 +79,19 @@ def test_calendar_shape(spark):
     assert cal.count() == 61368
     sunday = cal.where((F.col("date") == dt.date(2024, 1, 7)) & (F.col("hour") == 0)).first()
     assert sunday["date_dow"] == 0 and sunday["weekday"] == "Sunday" and sunday["is_weekend"] is True
+
+
+def test_null_safe_places_keep_every_incident(spark):
+    from blotter.operators.star import dim_location, fact_incident
+    rows = [raw(id=1), raw(id=2, ward=None), raw(id=3, ward=None, district=None)]
+    silver = silver_rows(bronze_snapshot(frame(spark, rows), dt.date(2026, 1, 1), RUN).drop("ingest_date"), key=("id",))
+    places = dim_location(silver)
+    assert fact_incident(silver, RUN).join(places, "location_id").count() == 1
+    assert fact_incident(silver, RUN, null_safe=True).join(places, "location_id").count() == 3
+
+
+def test_area_filter_without_a_readable_value_matches_nothing():
+    from blotter.config import Slice
+    assert Slice.of(districts="").districts == ()
+    assert Slice.of(districts="x").districts == (-1,)
+    assert Slice.of(districts="x,7").districts == (7,)

@@ -55,3 +55,13 @@ def test_generation_is_repeatable_and_shaped_by_the_profile(spark):
     from blotter.functions import parse_timestamp
     parsed = out.select(parse_timestamp("date").alias("t")).where(F.col("t").isNull()).count()
     assert parsed == 0
+
+
+def test_profile_comparison_tells_chance_from_bias(spark):
+    rows = spark.range(2000).selectExpr("'THEFT' primary_type", "'STREET' location_description", "1 district",
+                                        "id % 4 community_area", "timestamp_ntz'2024-01-01 05:00:00' occurred_at",
+                                        "id % 2 = 0 arrest", "false domestic")
+    same = {(r["feature"], r["value"]): r["within"] for r in synthetic.compare_profiles(rows, rows).collect()}
+    assert all(same.values()) and ("community_area", "3") in same
+    biased = synthetic.compare_profiles(rows, rows.where("arrest"))
+    assert {r["feature"] for r in biased.where("not within").collect()} == {"arrest", "community_area"}
