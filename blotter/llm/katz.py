@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.texts import map_texts, mix, text_bytes, word_hashes
+from blotter.llm.texts import map_texts, text_bytes, word_hashes
 from blotter.session import cut_lineage, new_folder
 
 PAIR_SHARE = 5e-7
