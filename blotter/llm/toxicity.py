@@ -56,7 +56,7 @@ def fit(labels: np.ndarray, owner: np.ndarray, slot: np.ndarray) -> tuple[np.nda
     p, q = (c + SMOOTHING for c in counts)
     ratio = np.log(p / p.sum()) - np.log(q / q.sum())
     ratio[(np.abs(ratio) < LEAST_RATIO) | (counts[0] + counts[1] < LEAST_TEXTS)] = 0
-    used = ratio[slot] != 0
+    used = (ratio != 0)[slot]
     ids, column = np.unique(slot[used], return_inverse=True)
     owner, scale = owner[used], ratio[ids]
     value, size = scale[column], len(labels)
@@ -92,14 +92,16 @@ def train(labelled: DataFrame, most: int, text: str = "text", label: str = "labe
         return pa.RecordBatch.from_arrays([block.column("label"), slots], ["label", "slots"])
 
     def learn(batches):
-        labels, sizes, slots = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        labels, sizes, slots = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
         for batch in batches:
             batch = batch.slice(0, most - sum(map(len, labels)))
             labels.append(batch.column("label").to_numpy())
             sizes.append(np.diff(batch.column("slots").offsets.to_numpy()))
             slots.append(batch.column("slots").flatten().to_numpy())
-        lengths = np.concatenate(sizes)
-        weights, bias = fit(np.concatenate(labels), np.repeat(np.arange(len(lengths)), lengths), np.concatenate(slots))
+        owner = np.repeat(np.arange(sum(map(len, sizes)), dtype=np.int32), np.concatenate(sizes))
+        found = np.concatenate(slots)
+        del slots
+        weights, bias = fit(np.concatenate(labels), owner, found)
         yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [bias]})
 
     sample = cut_lineage(map_texts(rows, "text", features, "label int, slots array<int>"))
