@@ -202,3 +202,11 @@ def test_tokens_as_the_tokenizers_library_has_them(spark, vocabularies):
     for row in bpe_automaton.encode_decode(rows, vocabularies[1]).collect():
         ids = ended.encode(TRICKY[row["doc_id"]][1] or "", add_special_tokens=False).ids
         assert row["ids"] == ids and row["decoded"] == ended.decode(ids, skip_special_tokens=False)
+
+
+def test_tables_without_rows(docs, vocabularies):
+    none = docs.limit(0)
+    results = [simhash.near_duplicates(none), simhash.one_of_each(none), quality_rules.accepted(none),
+               repeats.remove_repeats(none), token_counts.count_tokens(none, vocabularies[0]),
+               bpe_automaton.encode_decode(none, vocabularies[1])]
+    assert [result.count() for result in results] == [0] * len(results)
