@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from blotter.llm.texts import STEP, map_texts, mix, powers, text_bytes, word_hashes
 from blotter.session import cut_lineage
 
-GRAM = 6
+# The shorter the gram, the longer the pieces and the fewer rows to shuffle.
+GRAM = 4
 EDGE_BYTES = 6
 # A node with about this share of all pieces is split: its edges become nodes of their own.
 HOT_SHARE = 1 / 5000
