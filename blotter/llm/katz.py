@@ -5,10 +5,10 @@ counts are discounted by Good-Turing; what a context saves that way is spread
 over the words not seen after it, in proportion to their own probability, so
 the probabilities after every context sum to one exactly.
 
-A pair is kept if it makes up PAIR_SHARE of all tokens or more. Then both of its
-words do as well, so only pairs of such words need counting, and neither these
-words nor the pairs can be more than 1 / PAIR_SHARE: they fit in every task at any
-corpus size. All other words are scored by a join with the complete word table.
+All words and pairs are counted, and texts are scored by joins with these tables.
+Words and pairs that make up SHARE of all tokens or more can't be more than
+1 / SHARE, so they fit in every task at any corpus size. There they are looked up
+without a join, which gives the same score with fewer rows to shuffle.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.texts import map_texts, text_bytes, word_hashes
-from blotter.session import cut_lineage, new_folder
+from blotter.session import new_folder
 
-PAIR_SHARE = 5e-7
+SHARE = 5e-7
 DISCOUNTED = 5
 START, END = np.uint64(1), np.uint64(2)
 
@@ -63,12 +63,13 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 @dataclass
 class KatzModel:
-    """Where the count table lies, and what every task needs: frequent words, kept pairs, backoff weights."""
+    """Where the tables lie, the discounts, and frequent words and pairs with their backoff weights for every task."""
 
     table: str
     tokens: int
     types: int
     word_discounts: np.ndarray
+    pair_discounts: np.ndarray
     scale: float
     unknown: float
     frequent: np.ndarray
@@ -83,13 +84,18 @@ class KatzModel:
         return np.where(count > 0, factor * count / max(self.tokens, 1) * self.scale, self.unknown)
 
 
-def _count(texts: DataFrame, keys_of) -> DataFrame:
-    """Sum the keys that `keys_of` finds in each block; equal keys of a block are one row."""
+def _count(texts: DataFrame, keys_of, names: list[str]) -> DataFrame:
+    """Sum the keys (one array for each of `names`) that `keys_of` finds in each block; equal keys of a block are one row."""
     def run(block: pa.RecordBatch) -> pa.RecordBatch:
-        key, n = np.unique(keys_of(block.column("text")), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+        keys = keys_of(block.column("text"))
+        order = np.lexsort(keys)
+        keys = [key[order] for key in keys]
+        new = np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0))[:len(order)]
+        n = np.diff(np.append(np.flatnonzero(new), len(order)))
+        return pa.RecordBatch.from_arrays([*(pa.array(key[new].view(np.int64)) for key in keys), pa.array(n)], [*names, "n"])
 
-    return map_texts(texts, "text", run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
+    return map_texts(texts, "text", run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def _counts_of_counts(rows: DataFrame) -> dict[int, int]:
@@ -101,50 +107,57 @@ def train(docs: DataFrame, text: str = "text") -> KatzModel:
     """Learn from all texts of `docs` (A-Z count as a-z); null and empty ones are just an end. No rows is fine."""
     texts = docs.select(F.col(text).alias("text"))
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "ngrams")
-    _count(texts, lambda column: tokens_of(column)[1]).write.parquet(f"{folder}/order=1")
+    _count(texts, lambda column: tokens_of(column)[1:2], ["key"]).write.parquet(f"{folder}/order=1")
     words = spark.read.parquet(f"{folder}/order=1")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
                       F.coalesce(F.sum(F.when(F.col("key") == int(END), F.col("n"))), F.lit(0))).first()
     tokens, types, texts_seen = map(int, total)
-    factors, least = discounts(_counts_of_counts(words)), max(1.0, PAIR_SHARE * tokens)
+    factors, least = discounts(_counts_of_counts(words)), max(1.0, SHARE * tokens)
     found = words.where(F.col("n") >= least).toArrow()
     frequent = np.append(found["key"].to_numpy().view(np.uint64), START)
     counts = np.append(found["n"].to_numpy(), texts_seen)
     order = np.argsort(frequent)
     frequent, counts = frequent[order], counts[order]
 
-    def frequent_pairs(column: pa.Array) -> np.ndarray:
-        _, token, before = tokens_of(column)
-        left, right = _find(frequent, before), _find(frequent, token)
-        both = (left >= 0) & (right >= 0)
-        return (left[both] * len(frequent) + right[both]).astype(np.uint64)
-
-    _count(texts, frequent_pairs).write.parquet(f"{folder}/order=2")
+    _count(texts, lambda column: tokens_of(column)[:0:-1], ["before", "token"]).write.parquet(f"{folder}/order=2")
     pairs = spark.read.parquet(f"{folder}/order=2")
-    kept = pairs.where(F.col("n") >= least).toArrow().sort_by("key")
     held = words.groupBy(F.least("n", F.lit(DISCOUNTED + 1)).alias("r")).agg(F.sum("n").alias("n")).collect()
     mass = sum((factors[row["r"]] if row["r"] <= DISCOUNTED else 1.0) * int(row["n"]) for row in held) / max(tokens, 1)
     unknown = max(1 - mass, 1 / (tokens + 1))
-    model = KatzModel(folder, tokens, types, factors, (1 - unknown) / mass if mass else 0.0, unknown, frequent, counts,
-                      kept["key"].to_numpy(), np.zeros(0), np.zeros(len(frequent)))
-    left, right = np.divmod(model.pairs, len(frequent))
-    n, factors = kept["n"].to_numpy(), discounts(_counts_of_counts(pairs))
+    model = KatzModel(folder, tokens, types, factors, discounts(_counts_of_counts(pairs)),
+                      (1 - unknown) / mass if mass else 0.0, unknown, frequent, counts, np.zeros(0, np.int64), np.zeros(0),
+                      np.zeros(len(frequent)))
     # One event more than was seen after each context leaves something for words never seen there.
-    seen = np.where(n > DISCOUNTED, 1.0, factors[np.minimum(n, DISCOUNTED)]) * n / (counts[left] + 1)
-    spent = np.bincount(left, weights=seen, minlength=len(frequent))
-    lower = np.bincount(left, weights=model.word_probability(counts[right]), minlength=len(frequent))
-    model.pair_logs = np.log10(seen)
-    model.backoff_logs = np.log10((1 - spent) / np.maximum(1 - lower, unknown))
+    followed = pairs.join(words.select(F.col("key").alias("token"), F.col("n").alias("word_n")), "token")
+    followed.groupBy("before").agg(
+        F.sum("n").alias("total"), F.sum(_discounted(F.col("n"), model.pair_discounts)).alias("spent"),
+        F.sum(_word_probability(model, F.col("word_n"))).alias("lower")).select(
+        "before", "total", F.log10((1 - F.col("spent") / (F.col("total") + 1)) / F.greatest(
+            1 - F.col("lower"), F.lit(float(unknown)))).alias("backoff")).write.parquet(f"{folder}/contexts")
+    contexts = spark.read.parquet(f"{folder}/contexts").where((F.col("total") >= least) | (F.col("before") == int(START))).toArrow()
+    model.backoff_logs[_find(frequent, contexts["before"].to_numpy().view(np.uint64))] = contexts["backoff"].to_numpy()
+    often = pairs.where(F.col("n") >= least).select(
+        "before", "token", _discounted(F.col("n"), model.pair_discounts).alias("n")).toArrow()
+    left, right = (_find(frequent, often[name].to_numpy().view(np.uint64)) for name in ("before", "token"))
+    codes = left * len(frequent) + right
+    order = np.argsort(codes)
+    model.pairs = codes[order]
+    model.pair_logs = np.log10(often["n"].to_numpy() / (counts[left] + 1))[order]
     return model
 
 
-def _log_word(model: KatzModel, count: Column) -> Column:
-    """log10 of `word_probability` as a Spark expression; null counts are unknown words."""
+def _discounted(count: Column, factors: np.ndarray) -> Column:
+    """A count times its Good-Turing factor."""
     factor = F.lit(1.0)
     for r in range(1, DISCOUNTED + 1):
-        factor = F.when(count == r, F.lit(float(model.word_discounts[r]))).otherwise(factor)
-    known = F.log10(factor * count / F.lit(float(max(model.tokens, 1))) * F.lit(model.scale))
-    return F.when(count.isNull(), F.lit(float(np.log10(model.unknown)))).otherwise(known)
+        factor = F.when(count == r, F.lit(float(factors[r]))).otherwise(factor)
+    return factor * count
+
+
+def _word_probability(model: KatzModel, count: Column) -> Column:
+    """`KatzModel.word_probability` as a Spark expression; null counts are unknown words."""
+    known = _discounted(count, model.word_discounts) / F.lit(float(max(model.tokens, 1))) * F.lit(float(model.scale))
+    return F.when(count.isNull(), F.lit(float(model.unknown))).otherwise(known)
 
 
 def score(docs: DataFrame, model: KatzModel, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -153,36 +166,69 @@ def score(docs: DataFrame, model: KatzModel, text: str = "text", key: str = "doc
     The base is a unigram model with one added to every count. A null or empty
     text is its end alone. Repeated rows and null keys stay.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
     frequent, pairs = model.frequent, model.pairs
     word_logs, counts = np.log10(np.maximum(model.word_probability(model.frequent_counts), 1e-300)), model.frequent_counts
     pair_logs, backoff_logs, size = model.pair_logs, model.backoff_logs, len(model.frequent)
 
-    def run(block: pa.RecordBatch) -> pa.RecordBatch:
+    def look_up(block: pa.RecordBatch) -> pa.RecordBatch:
+        """A row for each text with what the frequent words and pairs give, and one for each pair that isn't frequent."""
         owner, token, before = tokens_of(block.column("text"))
         left, right = _find(frequent, before), _find(frequent, token)
         pair = np.where((left >= 0) & (right >= 0), _find(pairs, left * size + right), -1)
-        rare = right < 0
-        backed = np.where(left >= 0, backoff_logs[left], 0.0) + np.where(rare, 0.0, word_logs[right])
-        logs = np.where(pair >= 0, pair_logs[pair], backed) if len(pairs) else backed
+        rare, other = right < 0, pair < 0
+        logs = np.where(other, 0.0, pair_logs[pair]) if len(pairs) else np.zeros(len(token))
         base = np.where(rare, 0.0, np.log10(counts[right] + 1.0))
         add = [np.bincount(owner, weights=w, minlength=block.num_rows) for w in (base, logs)]
         number = [np.bincount(owner[mask], minlength=block.num_rows) for mask in (slice(None), ~rare)]
-        ends = np.append(0, np.cumsum(np.bincount(owner[rare], minlength=block.num_rows))).astype(np.int32)
-        others = pa.ListArray.from_arrays(ends, pa.array(token[rare].view(np.int64)))
-        return pa.RecordBatch.from_arrays([block.column("key"), *map(pa.array, [*number, *add]), others],
-                                          ["key", "n_tokens", "n_known", "base", "logs", "others"])
-
-    kind = rows.schema["key"].dataType.simpleString()
-    read = map_texts(rows, "text", run, f"key {kind}, n_tokens bigint, n_known bigint, base double, logs double, "
-                                        "others array<bigint>")
-    read = cut_lineage(read.withColumn("row", F.monotonically_increasing_id()))
-    words = docs.sparkSession.read.parquet(f"{model.table}/order=1").withColumnRenamed("key", "word")
-    rare = read.select("row", F.explode("others").alias("word")).join(words, "word", "left").groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more_base"),
-        F.sum(_log_word(model, F.col("n"))).alias("more_logs"))
+        texts = pa.StructArray.from_arrays([block.column("key"), *map(pa.array, [*number, *add])],
+                                           ["key", "n_tokens", "n_known", "base", "logs"])
+        row = block.column("row").to_numpy()
+        # Nothing follows an end, so a text's own row meets no pair; its number spreads these rows over all tasks.
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.append(row, row[owner[other]])),
+            pa.array(np.append(np.full(len(row), END), before[other]).view(np.int64)),
+            pa.array(np.append(row, token[other].view(np.int64))),
+            pa.concat_arrays([texts, pa.nulls(int(other.sum()), texts.type)])], ["row", "before", "token", "text"])
+
+    def settle(batches):
+        """Add the log of each pair whose words are frequent; the others keep their words, to be looked up."""
+        for batch in batches:
+            before, token = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "token"))
+            seen = batch.column("seen").to_numpy(zero_copy_only=False)
+            left, right, met = _find(frequent, before), _find(frequent, token), ~np.isnan(seen)
+            log = np.where(met, seen - np.log10(counts[left] + 1.0), backoff_logs[left] + word_logs[right])
+            own = before == END
+            still = ((left < 0) | (right < 0)) & ~own
+            yield pa.RecordBatch.from_arrays([
+                batch.column("row"), pa.array(before.view(np.int64), mask=~still), pa.array(token.view(np.int64), mask=~still),
+                pa.array(right < 0, mask=~still), pa.array(seen, mask=~still | ~met), pa.array(np.where(still | own, 0.0, log)),
+                batch.column("text")], ["row", "before", "token", "rare", "seen", "log", "text"])
+
+    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "scores")
+    of_text = f"struct<key: {rows.schema['key'].dataType.simpleString()}, n_tokens: bigint, n_known: bigint, base: double, logs: double>"
+    found = map_texts(rows, "text", look_up, f"row bigint, before bigint, token bigint, text {of_text}").join(
+        spark.read.parquet(f"{model.table}/order=2"), ["before", "token"], "left")
+    found = found.select("row", "before", "token", F.coalesce(F.log10(_discounted(F.col("n"), model.pair_discounts)), F.lit(
+        float("nan"))).alias("seen"), "text").mapInArrow(
+        settle, f"row bigint, before bigint, token bigint, rare boolean, seen double, log double, text {of_text}")
+    found.groupBy("row", "before", "token", "rare", "seen", "text").agg(
+        F.sum("log").alias("log"), F.count(F.lit(1)).alias("times")).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    words = spark.read.parquet(f"{model.table}/order=1").select(F.col("key").alias("token"), F.col("n").alias("word_n"))
+    contexts = spark.read.parquet(f"{model.table}/contexts")
+    rare = found.where("before is not null").join(words, "token", "left").join(contexts, "before", "left")
+    log = F.when(F.col("seen").isNotNull(), F.col("seen") - F.log10(F.col("total") + 1.0)).otherwise(
+        F.coalesce("backoff", F.lit(0.0)) + F.log10(_word_probability(model, F.col("word_n"))))
+    rare = rare.select(
+        "row", F.when(F.col("rare") & F.col("word_n").isNotNull(), F.col("times")).otherwise(0).alias("known"),
+        F.when(F.col("rare"), F.col("times") * F.log10(F.coalesce("word_n", F.lit(0)) + 1.0)).otherwise(0.0).alias("base"),
+        (F.col("times") * log).alias("log"))
+    settled = found.where("before is null and text is null").select("row", F.lit(0).cast("bigint"), F.lit(0.0), "log")
+    more = rare.union(settled).groupBy("row").agg(
+        F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("log").alias("more_logs"))
     share = float(np.log10(float(model.tokens + model.types + 1)))
-    return read.drop("others").join(rare, "row", "left").select(
+    return found.where("text is not null").select("row", "text.*").join(more, "row", "left").select(
         F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * share).alias("base_score"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))).alias("score"))

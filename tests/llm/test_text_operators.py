@@ -1,10 +1,12 @@
 """Corpus operators against plain Python versions, on small texts made up for the tests."""
 
 import json
+import math
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from blotter.llm import (bpe_automaton, decontamination, katz, licences, quality_rules, repeats, simhash, token_counts,
@@ -142,6 +144,39 @@ def test_katz_probabilities_sum_to_one(docs):
     assert katz.score(docs, katz.train(docs.limit(0))).where("n_known = 0").count() == len(DOCS)
 
 
+@pytest.mark.parametrize("share", [katz.SHARE, 0.02, 0.9])
+def test_katz_scores_use_every_pair(spark, docs, monkeypatch, share):
+    monkeypatch.setattr(katz, "SHARE", share)
+    learnt = [["<", *WORD.findall(lower(t)), ">"] for k, t in DOCS if k != 8]
+    words, pairs = Counter(w for t in learnt for w in t[1:]), Counter(p for t in learnt for p in zip(t, t[1:]))
+    contexts, total = Counter(w for t in learnt for w in t[:-1]), sum(words.values())
+
+    def discounted(counts):
+        factors = katz.discounts(Counter(counts.values()))
+        return {k: n * (factors[n] if n <= katz.DISCOUNTED else 1.0) for k, n in counts.items()}
+
+    single, double = discounted(words), discounted(pairs)
+    mass = sum(single.values()) / total
+    unknown = max(1 - mass, 1 / (total + 1))
+    single = {w: n / total * (1 - unknown) / mass for w, n in single.items()}
+
+    def log(before, word):
+        if (before, word) in double:
+            return math.log10(double[before, word] / (contexts[before] + 1))
+        after = [p for p in double if p[0] == before]
+        spent = sum(double[p] for p in after) / (contexts[before] + 1)
+        backoff = (1 - spent) / max(1 - sum(single[p[1]] for p in after), unknown)
+        return math.log10(backoff * single.get(word, unknown))
+
+    want = []
+    for key, text in DOCS:
+        tokens = ["<", *WORD.findall(lower(text)), ">"]
+        times = Counter(zip(tokens, tokens[1:]))
+        want.append((key, len(tokens) - 1, sum(w in words for w in tokens[1:]), round(sum(n * log(*p) for p, n in times.items()), 4)))
+    scores = katz.score(docs, katz.train(docs.where("doc_id is null or doc_id != 8"))).withColumn("score", F.round("score", 4))
+    assert rows_of(scores, "doc_id", "n_tokens", "n_known", "score") == sorted(want, key=str)
+
+
 def test_toxic_texts_are_told_apart(spark):
     # Invented labelled texts: the made-up insult "grobblewit" marks the toxic ones.
     plain = "a quiet note about gardens number {} and the weather"
