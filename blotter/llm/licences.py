@@ -3,7 +3,8 @@
 A document's lines, its paragraphs and the whole text are compared with licence
 templates by the Dice coefficient of their distinct word pairs. Two texts can
 only reach the threshold if their sizes are close, so sections of other sizes
-are dropped before any pair is made. All of it runs on Spark's functions.
+are dropped before any pair is made. Statements inside longer text are found as runs
+of as many words as the template has. All of it runs on Spark's functions.
 """
 
 from __future__ import annotations
@@ -47,6 +48,10 @@ TEMPLATES = [
 ]
 
 
+# Share of a wording's word pairs that must line up in a text for a run to start there.
+LINED_UP = 0.05
+
+
 def templates(spark: SparkSession) -> DataFrame:
     """The built-in licence wordings as a table (licence, text)."""
     return spark.createDataFrame(TEMPLATES, "licence string, text string")
@@ -63,12 +68,50 @@ def _pairs(words: Column, least: float, smallest: float, largest: float) -> Colu
         p, lambda pair: F.struct(pair.alias("pair"), F.size(p).alias("size")))))[0]
 
 
+def _neighbours(words: Column) -> Column:
+    """The hash of each word and the next, in order."""
+    return F.transform(F.array(words), lambda w: F.when(F.size(w) > 1, F.transform(
+        F.sequence(F.lit(0), F.size(w) - 2), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1)))))[0]
+
+
+def _runs(docs: DataFrame, wordings: DataFrame, threshold: float) -> DataFrame:
+    """(key, licence, dice) of runs of words, each as long as the wording that it is compared with.
+
+    A run starts where at least LINED_UP of the wording's pairs, and two if it has two, have
+    the same distance to their place in the wording. Of overlapping runs the closest counts.
+    """
+    known = wordings.where("licence is not null").select(
+        "licence", F.xxhash64("text").alias("wording"), _neighbours(words_of(F.col("text"))).alias("pairs")).distinct()
+    known = known.where("pairs is not null").withColumn("size", F.size(F.array_distinct("pairs")))
+    places = known.select("licence", "wording", "size", F.posexplode("pairs").alias("at", "pair")).groupBy(
+        "licence", "wording", "size", "pair").agg(F.min("at").alias("at"))
+    docs = docs.select("key", "text", F.xxhash64("key", "text").alias("doc"))
+    # posexplode_outer, as Spark would otherwise make all pairs once more to see whether there are any.
+    hits = join_counted(docs.select("doc", F.posexplode_outer(_neighbours(words_of(F.col("text")))).alias("place", "pair")),
+                        places, "pair")
+    lines = hits.groupBy("doc", "licence", "wording", "size", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start")).agg(
+        F.count(F.lit(1)).alias("n"))
+    starts = lines.where(F.col("n") >= F.greatest(F.col("size") * LINED_UP, F.least(F.col("size"), F.lit(2)))).select("doc", "licence", "wording", "start")
+    starts = starts.groupBy("doc").agg(
+        F.collect_list(F.struct("licence", "wording", "start")).alias("starts"))
+    runs = join_counted(docs, starts, "doc").select("key", "doc", _neighbours(words_of(F.col("text"))).alias("here"), "starts")
+    runs = runs.select("key", "doc", "here", F.inline("starts")).join(F.broadcast(known), ["licence", "wording"])
+    runs = runs.withColumn("run", F.array_distinct(F.slice("here", F.col("start") + 1, F.size("pairs"))))
+    dice = 2 * F.size(F.array_intersect("run", "pairs")) / (F.size("run") + F.col("size"))
+    runs = runs.select("key", "doc", F.struct((-dice).alias("order"), "licence").alias("m"), "start",
+                       (F.col("start") + F.size("pairs")).alias("stop")).where(F.col("m.order") <= -threshold)
+    found = runs.groupBy("key", "doc").agg(F.collect_set(F.struct("m", "start", "stop")).alias("runs"))
+    closest = F.filter("runs", lambda a: ~F.exists("runs", lambda b: (b["m"] < a["m"]) & (b["m"]["licence"] != a["m"]["licence"]) & (
+        b["start"] < a["stop"]) & (a["start"] < b["stop"])))
+    return found.select("key", F.explode(closest).alias("run")).select("key", "run.m.licence", (-F.col("run.m.order")).alias("dice"))
+
+
 def find_licences(docs: DataFrame, wordings: DataFrame, threshold: float = 0.8, text: str = "text",
                   key: str = "doc_id") -> DataFrame:
     """(`key`, licence, dice): each licence found in a document, with its closest match.
 
-    `wordings` has columns licence and text. A section counts for the wording that
-    it is closest to (of equals, the first licence by name). Null, empty and
+    `wordings` has columns licence and text. A section or run of words counts for
+    the wording that it is closest to (of equals, the first licence by name). Null, empty and
     one-word texts match nothing; repeated rows give their licences once.
     """
     known = wordings.where("licence is not null").select(
@@ -89,5 +132,7 @@ def find_licences(docs: DataFrame, wordings: DataFrame, threshold: float = 0.8,
     match = met.groupBy("key", "copy", "section", "licence", "wording").agg(dice.alias("dice")).where(
         F.col("dice") >= threshold)
     best = match.groupBy("key", "copy", "section").agg(F.min(F.struct((-F.col("dice")).alias("order"), "licence")).alias("m"))
-    return best.groupBy("key", F.col("m.licence").alias("licence")).agg((-F.min("m.order")).alias("dice")).select(
+    found = best.select("key", "m.licence", (-F.col("m.order")).alias("dice")).union(
+        _runs(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), wordings, threshold))
+    return found.groupBy("key", "licence").agg(F.max("dice").alias("dice")).select(
         F.col("key").alias(key), "licence", "dice")

@@ -198,6 +198,19 @@ def test_licences(spark, docs):
     assert licences.find_licences(docs, licences.templates(spark)).count() == 0
 
 
+def test_licences_inside_longer_texts(spark):
+    # Made-up documents around public licence wordings.
+    mit = next(text for licence, text in licences.TEMPLATES if licence == "MIT" and len(text) > 500)
+    parts = mit.replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    found = spark.createDataFrame([
+        (1, f"{STORY}\n\nCopyright (c) 2020 Somebody\n\n{parts}\n\n{STORY}"),
+        (2, "This project is released under the MIT License."),
+        (3, f"{STORY}. This work is licensed under the GNU General Public License, version 3. {STORY}"),
+        (4, STORY), (None, "It is licensed under CC BY 4.0. Enjoy.")], "doc_id int, text string")
+    got = rows_of(licences.find_licences(found, licences.templates(spark)), "doc_id", "licence", "dice")
+    assert got == [(1, "MIT", 1.0), (2, "MIT", 1.0), (3, "GPL-3.0", 1.0), (None, "CC-BY-4.0", 1.0)]
+
+
 @pytest.fixture(scope="module")
 def vocabularies(tmp_path_factory):
     """Two small vocabularies made up for the tests: byte-level, and lower-case with word ends."""
