@@ -9,6 +9,8 @@ of as many words as the template has. All of it runs on Spark's functions.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,16 @@ _AS_IS = ('THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRE
           "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
           "DEALINGS IN THE SOFTWARE.")
 
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by "
+        "the Free Software Foundation, either version {1} of the License, or (at your option) any later version. This program "
+        "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+        "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details.")
+_GNU_LICENCES = [("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+                 ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+                 ("AGPL-3.0", "Affero General Public License", "3")]
+
 # Licence and the wording to look for: common one-line statements, then notices and short licences in full.
+# Longer licences are files in licence_texts, named by their licence.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -45,6 +56,14 @@ TEMPLATES = [
                    'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR '
                    "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
                    "governing permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    *((licence, _GNU.format(name, version)) for licence, name, version in _GNU_LICENCES),
+    *((licence, f"This work is licensed under the GNU {name}, version {version}.") for licence, name, version in _GNU_LICENCES[2:]),
+    *((file.stem, file.read_text("utf-8")) for file in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))),
 ]
 
 

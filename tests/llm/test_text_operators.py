@@ -211,6 +211,16 @@ def test_licences_inside_longer_texts(spark):
     assert got == [(1, "MIT", 1.0), (2, "MIT", 1.0), (3, "GPL-3.0", 1.0), (None, "CC-BY-4.0", 1.0)]
 
 
+def test_common_licences_in_full(spark):
+    full = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    longest = {name: max((text for licence, text in licences.TEMPLATES if licence == name), key=len) for name in full}
+    # Made-up documents: each licence between two copies of a story.
+    found = spark.createDataFrame([(name, f"{STORY}\n{text}\n{STORY}") for name, text in longest.items()], "doc_id string, text string")
+    got = {(row["doc_id"], row["licence"]) for row in licences.find_licences(found, licences.templates(spark)).collect()}
+    assert {(name, name) for name in full} <= got
+    assert not {("BSD-3-Clause", "BSD-2-Clause"), ("GPL-3.0", "GPL-2.0"), ("GPL-2.0", "GPL-3.0")} & got
+
+
 @pytest.fixture(scope="module")
 def vocabularies(tmp_path_factory):
     """Two small vocabularies made up for the tests: byte-level, and lower-case with word ends."""
