@@ -15,6 +15,7 @@ STOP_WORDS = tuple(
     "der die das und ist von zu mit den ein eine auf für nicht "
     "le la les de des et un une du que est pour dans en par sur "
     "el los las y se por con del al".split())
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 # Rule: lowest and highest accepted value; None leaves that side open.
 THRESHOLDS: dict[str, tuple[float | None, float | None]] = {
@@ -83,9 +84,12 @@ def ratios() -> dict[str, Column]:
     }
 
 
-def judge(docs: DataFrame, thresholds: dict = THRESHOLDS, text: str = "text", key: str = "doc_id") -> DataFrame:
+def judge(docs: DataFrame, thresholds: dict = THRESHOLDS, text: str = "text", key: str = "doc_id",
+          lang: str = "lang") -> DataFrame:
     """The counts of `measure`, `failed` (the names of the rules that a text breaks) and `kept`.
 
+    The stop-word rule holds only for texts whose `lang` is one of STOP_WORD_LANGUAGES, as
+    others have no list; without such a column it holds for all texts.
     A text without words fails n_words alone, its ratios being undefined. Repeated
     rows and null keys are judged like any others.
     """
@@ -96,6 +100,9 @@ def judge(docs: DataFrame, thresholds: dict = THRESHOLDS, text: str = "text", ke
             outside = outside | (value[rule] < low)
         if high is not None:
             outside = outside | (value[rule] > high)
+        if rule == "stop_word_share" and lang in docs.columns:
+            language = F.lower(F.regexp_extract(F.col("row")[lang], "^[A-Za-z]*", 0))
+            outside = outside & F.coalesce(language.isin(*STOP_WORD_LANGUAGES), F.lit(False))
         failed.append(F.when(outside, F.lit(rule)))
     rows = measure(docs, text, key).withColumn("failed", F.array_compact(F.array(*failed)))
     return rows.withColumn("kept", F.size("failed") == 0)

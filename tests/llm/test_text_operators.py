@@ -115,6 +115,16 @@ def test_quality_counts(docs):
     assert sorted(row["doc_id"] or 0 for row in kept.collect()) == [0, 1, 2, 2, 3, 11]
 
 
+def test_stop_words_are_asked_only_where_a_list_exists(spark):
+    # A made-up text of Russian-looking words without any stop word of the lists.
+    text = " ".join(f"слово{chr(0x430 + i % 32)}{chr(0x430 + i // 32)}" for i in range(60))
+    rows = spark.createDataFrame([(1, text, "ru"), (2, text, "en"), (3, text, None), (4, text, "de-AT")],
+                                 "doc_id int, text string, lang string")
+    failed = {row["doc_id"]: row["failed"] for row in quality_rules.judge(rows).collect()}
+    assert failed == {1: [], 2: ["stop_word_share"], 3: [], 4: ["stop_word_share"]}
+    assert sorted(row["doc_id"] for row in quality_rules.accepted(rows).collect()) == [1, 3]
+
+
 @pytest.mark.parametrize("span", [3, 20])
 def test_passages_seen_earlier_are_removed(docs, span):
     first, texts = {}, [(k is None, k or 0, t, WORD.findall(t or "")) for k, t in DOCS if k != 11]
