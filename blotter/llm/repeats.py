@@ -186,7 +186,8 @@ def remove_repeats(docs: DataFrame, span: int = 20, text: str = "text", key: str
     earlier: in a row with a smaller key, or earlier in the same text. `key` holds
     integers; rows without one come last. Texts of equal key are ordered by a hash
     of the text, and repeated rows count as one text, so that each stays whole.
-    Null and empty texts have no words. Windows are compared by 112 bits of hash.
+    Null and empty texts have no words. Windows that share their
+    smallest gram are compared by 48 bits of hash, not word for word.
     """
     rows = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(LAST_KEY)).alias("doc"),
                        F.xxhash64(text).bitwiseAND(F.lit(0xFFFFFFFF)).alias("copy"), F.col(text).alias("text"),
