@@ -6,6 +6,7 @@ one row per document or page, with digests in place of texts and id lists.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,18 +14,23 @@ from pyspark.sql import functions as F
 
 from blotter.llm import katz
 from blotter.llm.bpe_automaton import encode_decode
+from blotter.llm.clustering import cluster, scaled
 from blotter.llm.decontamination import contamination
 from blotter.llm.licences import find_licences, templates
+from blotter.llm.prefix_trie import prefix_trie
 from blotter.llm.quality_rules import judge
 from blotter.llm.repeats import remove_repeats
 from blotter.llm.simhash import near_duplicates
 from blotter.llm.token_counts import count_tokens
 from blotter.llm.toxicity import score, train
+from blotter.llm.url_reputation import judge_urls, poor_page
 from blotter.llm.warc import base32_sha1, normalise, read_records, write_stream_archives
 from blotter.session import cut_lineage, new_folder
 
 CONTEXT_TOKENS = 1024
 LABELLED_TEXTS = 10_000
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+             ("block", "net/fr/"))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -139,3 +145,34 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states or quotes, with the Dice coefficient of the closest wording."""
     return find_licences(table(spark, folder, "documents"), templates(spark), threshold=0.8)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages' URLs are allowed: by the fixed rules, else by how many of the host's pages hold little text."""
+    return judge_urls(table(spark, folder, "pages"), URL_RULES, poor_page(F.col("html")))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster after five rounds of k-means with 40 centroids, and how tight the clusters are.
+
+    The first centroids are the vectors whose ids have the smallest hashes.
+    """
+    vectors = scaled(table(spark, folder, "embeddings"), "vec_id", "embedding", size=64, scale=256)
+    order = F.sha2(F.concat(F.lit("2:"), F.col("key").cast("string")).cast("binary"), 256)
+    first = vectors.where("key is not null").orderBy(order, "v").limit(40).select("v").collect()
+    found = cluster(spark, vectors, [row["v"] for row in first], rounds=5)
+    rows = cut_lineage(found.vectors)
+    inertia = rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).collect()
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    whole = sum(row["cluster_inertia"] for row in inertia)
+    about = spark.createDataFrame([(r["cluster"], r["cluster_inertia"], whole, digests[r["cluster"]]) for r in inertia],
+                                  "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return rows.withColumnRenamed("key", "vec_id").join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of conversations that each take their first turns from another one of their five."""
+    conv = F.col("conv_id")
+    return prefix_trie(table(spark, folder, "conversations"), base=conv - conv % 5,
+                       head=F.crc32(conv.cast("string").cast("binary")) % 9, longest_head=8)
