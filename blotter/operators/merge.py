@@ -1,16 +1,21 @@
 """Upserting newer incident versions into a table partitioned by year and month.
 
 The winner per id is an aggregate (min over an ordering struct), so a hot id
-never gathers in one task. Only the year-month partitions that lose or gain
-a row are rewritten: the new content of those partitions is materialised in
-the shared checkpoint folder (cutting lineage to the table being replaced)
-and written with dynamic partition overwrite.
+never gathers in one task. Every stored row keeps the time its extract was pulled,
+so extracts may arrive in any order and any number of batches: the same version
+wins. Only the year-month partitions that lose or gain a row are rewritten: their
+new content is materialised in the shared checkpoint folder (cutting lineage to
+the table being replaced) and written with dynamic partition overwrite.
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from blotter.config import CITY_BOX, DATE_SPAN
 from blotter.operators.ranking import first_per_key
@@ -18,15 +23,19 @@ from blotter.operators.silver import SILVER_COLUMNS, clean_rows, enrich, in_scop
 from blotter.session import cut_lineage, path_exists, read_text, write_text
 
 PARTITIONS = ("year", "month")
-# Ordering of competing versions of one id: newest update, then latest extract,
-# then a change row before a table row; remaining values break any tie.
-VERSION_ORDER = (("updated_on_ts", "desc"), ("extracted_at", "desc"), ("_from_table", "asc"))
+# Ordering of competing versions of one id: newest update, then latest extract; rows of the
+# full extract have no extract time and come last. Remaining values break any tie.
+VERSION_ORDER = (("updated_on_ts", "desc"), ("extracted_at", "desc"))
 
 
 def change_versions(changes: DataFrame, span=DATE_SPAN, box=CITY_BOX) -> DataFrame:
-    """Bronze-typed change rows cleaned, filtered and enriched like silver; exact repeats once."""
+    """Bronze-typed change rows cleaned, filtered and enriched like silver; exact repeats once.
+
+    A change row without an extract time counts as pulled in 1970, before all others.
+    """
     rows = enrich(clean_rows(changes).where(in_scope(span, box)))
-    return rows.select(*SILVER_COLUMNS, "extracted_at").dropDuplicates()
+    pulled = F.coalesce("extracted_at", F.timestamp_micros(F.lit(0))).alias("extracted_at")
+    return rows.select(*SILVER_COLUMNS, pulled).dropDuplicates()
 
 
 def newest_per_id(versions: DataFrame) -> DataFrame:
@@ -50,71 +59,111 @@ def _months(rows: DataFrame) -> set[tuple[int, int]]:
     return {(row["year"], row["month"]) for row in rows.select(*PARTITIONS).distinct().collect()}
 
 
+def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table's rows with their extract time; null in files written before the first merge."""
+    rows = spark.read.parquet(table_path)
+    if "extracted_at" not in rows.columns:
+        rows = spark.read.schema(rows.schema.add("extracted_at", TimestampType())).parquet(table_path)
+    return rows
+
+
 def start_table(silver: DataFrame, table_path: str) -> None:
     """Write a silver table with one row per id, ready for merges."""
-    rows = silver.select(*SILVER_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at"),
-                         F.lit(True).alias("_from_table"))
-    newest_per_id(rows).select(*SILVER_COLUMNS).hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(
-        table_path)
+    rows = silver.select(*SILVER_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at"))
+    newest_per_id(rows).hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(table_path)
 
 
-def upsert_versions(spark: SparkSession, table_path: str, versions: DataFrame, before_write=None) -> set[tuple[int, int]]:
-    """Merge change versions into the table at `table_path`; returns the touched (year, month) pairs.
+@dataclass(frozen=True)
+class Upsert:
+    """What merging some versions would do to a table: rows of the ids concerned before and after, and whole months."""
+
+    months: set[tuple[int, int]]
+    before: DataFrame
+    after: DataFrame
+    content: DataFrame
+
+
+def plan_upsert(spark: SparkSession, table_path: str, versions: DataFrame, repeated: DataFrame | None = None) -> Upsert:
+    """Work out a merge without changing the table.
 
     Every row of an id that has a version in `versions` is replaced by the id's
     single winner among its table rows and its versions; other ids stay as they
-    are. Merging the same versions twice changes nothing. `before_write` is called
-    with the touched months before the table changes, so that a caller can note them.
+    are. `repeated` names further ids (column id) whose table rows are to become one.
     """
-    versions = cut_lineage(versions.select(*SILVER_COLUMNS, "extracted_at", F.lit(False).alias("_from_table")))
-    ids = versions.select("id").distinct()
-    months = _months(versions)
-    contenders, kept, extra = versions, None, []
-    if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-        extra = [c for c in current.columns if c not in SILVER_COLUMNS]
-        months |= _months(current.select("id", *PARTITIONS).join(ids, "id", "left_semi"))
-        there = current.where(in_months(months))
-        replaced = there.join(ids, "id", "left_semi").select(
-            *SILVER_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at"), F.lit(True).alias("_from_table"))
-        contenders = replaced.unionByName(versions)
-        kept = there.join(ids, "id", "left_anti").select(*SILVER_COLUMNS, *extra)
-    content = newest_per_id(contenders).select(*SILVER_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in extra])
-    if kept is not None:
-        content = kept.unionByName(content)
+    versions = cut_lineage(versions.select(*SILVER_COLUMNS, "extracted_at"))
+    ids, months = versions.select("id").distinct(), _months(versions)
+    if repeated is not None:
+        ids = cut_lineage(ids.union(repeated.select("id")).distinct())
+    if not path_exists(spark, table_path):
+        after = newest_per_id(versions)
+        return Upsert(months, versions.limit(0), after, after)
+    current = read_versions(spark, table_path)
+    extra = [c for c in current.columns if c not in (*SILVER_COLUMNS, "extracted_at")]
+    months |= _months(current.select("id", *PARTITIONS).join(ids, "id", "left_semi"))
+    there = current.where(in_months(months))
+    before = there.join(ids, "id", "left_semi").select(*SILVER_COLUMNS, "extracted_at")
+    after = newest_per_id(before.unionByName(versions))
+    kept = there.join(ids, "id", "left_anti")
+    content = kept.unionByName(after.select("*", *[F.lit(None).cast("string").alias(c) for c in extra]))
+    return Upsert(months, before, after, content)
+
+
+def upsert_versions(spark: SparkSession, table_path: str, versions: DataFrame, before_write=None) -> set[tuple[int, int]]:
+    """Merge change versions into the table at `table_path`; returns the touched (year, month) pairs.
+
+    Merging the same versions twice changes nothing. `before_write` is called with
+    the touched months before the table changes, so that a caller can note them.
+    """
+    plan = plan_upsert(spark, table_path, versions)
     if before_write:
-        before_write(months)
-    replace_partitions(spark, table_path, content, months)
-    return months
+        before_write(plan.months)
+    replace_partitions(spark, table_path, plan.content, plan.months)
+    return plan.months
 
 
-def replace_partitions(spark: SparkSession, table_path: str, content: DataFrame, months: set[tuple[int, int]]) -> None:
-    """Rewrite the partitions `months` with `content`, and no others.
+def replace_partitions(spark: SparkSession, table_path: str, content: DataFrame, parts: set[tuple],
+                       by: tuple[str, ...] = PARTITIONS) -> None:
+    """Rewrite the partitions `parts` with `content`, and no others.
 
-    Dynamic overwrite leaves a partition alone for which there is no row, so a
-    month that ends up empty is overwritten by itself, with an empty file.
+    Dynamic overwrite leaves a partition alone for which there is no row, so one
+    that ends up empty is overwritten by itself, with an empty file.
     """
-    content = cut_lineage(content.hint("rebalance", *PARTITIONS))
-    (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(table_path))
-    for year, month in sorted(months - _months(content)):
-        folder = f"{table_path}/year={year}/month={month}"
+    content = cut_lineage(content.hint("rebalance", *by))
+    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table_path)
+    filled = {tuple(row) for row in content.select(*by).distinct().collect()}
+    for part in sorted(parts - filled):
+        folder = "/".join([table_path, *[f"{name}={value}" for name, value in zip(by, part)]])
         if path_exists(spark, folder):
-            content.drop(*PARTITIONS).limit(0).coalesce(1).write.mode("overwrite").parquet(folder)
+            content.drop(*by).limit(0).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+def unmerged_extracts(spark: SparkSession, changes: DataFrame, state_path: str) -> tuple[DataFrame, int, str]:
+    """Change rows of the extract days that are new or differ from what was merged, their number, and the next state.
+
+    The state remembers each day (UTC) by its row count and a sum of row hashes, so
+    rows of a day that arrive late are found, and the last merged `extracted_at` in
+    microseconds since 1970. It means the same in every time zone.
+    """
+    pulled = F.coalesce(F.unix_micros("extracted_at"), F.lit(0))
+    day = F.floor(pulled / 86_400_000_000)
+    known = json.loads(read_text(spark, state_path) or "{}")
+    days = known.get("days", {})
+    found = changes.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*changes.columns).cast("decimal(38,0)")).alias("rows"),
+        F.max(pulled).alias("last")).collect()
+    new = {str(r["day"]): [r["n"], str(r["rows"])] for r in found if days.get(str(r["day"])) != [r["n"], str(r["rows"])]}
+    last = max([known.get("last", 0), *[r["last"] for r in found]])
+    return (changes.where(day.isin([int(d) for d in new])), sum(n for n, _ in new.values()),
+            json.dumps({"last": last, "days": {**days, **new}}))
 
 
 def merge_extracts(spark: SparkSession, table_path: str, changes: DataFrame, state_path: str) -> int:
-    """Merge change extracts newer than the recorded watermark; returns rows merged.
+    """Merge the change extracts that were not merged yet; returns rows merged.
 
-    The watermark is the last merged `extracted_at` in microseconds since 1970,
-    the same in every time zone; it is stored beside the table, so a restart
-    skips extracts already merged.
+    The state is stored beside the table, so a restart skips extracts already merged.
     """
-    mark = read_text(spark, state_path)
-    pending = changes.where(F.col("extracted_at") > F.timestamp_micros(F.lit(int(mark)))) if mark else changes
-    stats = pending.agg(F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("extracted_at")).alias("last")).first()
-    if not stats["n"]:
-        return 0
-    upsert_versions(spark, table_path, change_versions(pending))
-    write_text(spark, state_path, str(stats["last"]))
-    return int(stats["n"])
+    pending, n, state = unmerged_extracts(spark, changes, state_path)
+    if n:
+        upsert_versions(spark, table_path, change_versions(pending))
+        write_text(spark, state_path, state)
+    return n

@@ -1,4 +1,6 @@
 import datetime as dt
+import itertools
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,7 +127,7 @@ def test_watermark_and_emptied_month(spark, scratch):
     assert {(r["year"], r["month"]) for r in spark.read.parquet(path).collect()} == {(2024, 5)}
     # The mark is a number, so that it means the same in every time zone.
     last = typed.agg(F.unix_micros(F.max("extracted_at"))).first()[0]
-    assert read_text(spark, f"{scratch}/mark") == str(last)
+    assert json.loads(read_text(spark, f"{scratch}/mark"))["last"] == last
     later = typed.withColumn("extracted_at", F.expr("extracted_at + interval 1 second"))
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
@@ -160,3 +162,30 @@ def test_counts_after_a_crash_between_their_two_tables(spark, scratch, monkeypat
             run()
     run()
     assert [tuple(r) for r in changes.read_counts(spark, f"{base}/counts").collect()] == [(dt.date(2024, 5, 1), 1, 0)]
+
+
+def test_any_order_and_split_of_extracts_gives_the_same_rows(spark, scratch):
+    same = "01/05/2026 01:00:00 AM"
+    rows = [ch(1, 4, id=1, updated_on=same, iucr="0486"), ch(2, 4, id=1, updated_on=same, iucr="0890"),
+            ch(2, 4, id=1, updated_on=same, iucr="0810"), ch(3, 4, id=2, updated_on=same, iucr="0486"), ch(3, 4, id=2, updated_on=same, iucr="0330")]
+    found = set()
+    for number, order in enumerate(itertools.permutations(rows, 5)):
+        if number % 17:
+            continue
+        path = f"{scratch}/silver-{number}"
+        base_silver(spark, path)
+        for part in (order[:1 + number % 4], order[1 + number % 4:]):
+            upsert_versions(spark, path, change_versions(bronze_types(change_frame(spark, part), keep=("extracted_at",))))
+        found.add(tuple(sorted((r["id"], r["iucr"]) for r in spark.read.parquet(path).where("id < 3").collect())))
+    assert found == {((1, "0810"), (2, "0330"))}
+
+
+def test_rows_that_arrive_late_for_a_merged_day(spark, scratch):
+    path = f"{scratch}/silver"
+    base_silver(spark, path)
+    day = [ch(1, 6, id=1, arrest="1", updated_on="01/01/2026 02:00:00 AM")]
+    late = [ch(1, 5, id=2, arrest="1", updated_on="01/01/2026 02:00:00 AM")]
+    for rows, merged in ((day, 1), (day, 0), (day + late, 2), (day + late, 0)):
+        typed = bronze_types(change_frame(spark, rows), keep=("extracted_at",))
+        assert merge_extracts(spark, path, typed, f"{scratch}/mark") == merged
+    assert {r["id"] for r in spark.read.parquet(path).where("arrest").collect()} == {1, 2}
