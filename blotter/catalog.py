@@ -23,9 +23,10 @@ from blotter.operators.star import FACT_COLUMNS
 from blotter.plans import dashboard as dash
 from blotter.plans import explore, insights, marts, pipeline, quality
 from blotter.plans.layers import (
-    LakePaths, STAR_TABLES, Star, build_gold, build_serving, build_silver, ingest, read_star,
+    LakePaths, STAR_TABLES, Star, build_gold, build_serving, build_silver, copy_lake, ingest, read_star,
 )
 from blotter.operators.merge import merge_extracts, start_table
+from blotter.plans.refresh import refresh
 from blotter.plans.warehouse import publish
 from blotter.streaming import changes as streams
 from blotter.session import is_folder, new_folder
@@ -167,6 +168,14 @@ def change_merge(spark: SparkSession, src: str) -> DataFrame:
     return spark.read.parquet(path).select(*CHANGE_MERGE_COLUMNS)
 
 
+def incremental_refresh(spark: SparkSession, src: str) -> DataFrame:
+    """Carry the change extracts through a copy of the star and its marts; what changed in each table."""
+    paths = LakePaths(new_folder(spark, "refreshed-lake"))
+    copy_lake(spark, lake(spark, src), paths)
+    marts.write_marts(star(spark, src), paths.marts)
+    return refresh(spark, paths, _typed_changes(spark, src))
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:

@@ -101,8 +101,8 @@ def plan_upsert(spark: SparkSession, table_path: str, versions: DataFrame, repea
     extra = [c for c in current.columns if c not in (*SILVER_COLUMNS, "extracted_at")]
     months |= _months(current.select("id", *PARTITIONS).join(ids, "id", "left_semi"))
     there = current.where(in_months(months))
-    before = there.join(ids, "id", "left_semi").select(*SILVER_COLUMNS, "extracted_at")
-    after = newest_per_id(before.unionByName(versions))
+    before = cut_lineage(there.join(ids, "id", "left_semi").select(*SILVER_COLUMNS, "extracted_at"))
+    after = cut_lineage(newest_per_id(before.unionByName(versions)))
     kept = there.join(ids, "id", "left_anti")
     content = kept.unionByName(after.select("*", *[F.lit(None).cast("string").alias(c) for c in extra]))
     return Upsert(months, before, after, content)
@@ -117,18 +117,17 @@ def upsert_versions(spark: SparkSession, table_path: str, versions: DataFrame, b
     plan = plan_upsert(spark, table_path, versions)
     if before_write:
         before_write(plan.months)
-    replace_partitions(spark, table_path, plan.content, plan.months)
+    replace_partitions(spark, table_path, cut_lineage(plan.content.hint("rebalance", *PARTITIONS)), plan.months)
     return plan.months
 
 
 def replace_partitions(spark: SparkSession, table_path: str, content: DataFrame, parts: set[tuple],
                        by: tuple[str, ...] = PARTITIONS) -> None:
-    """Rewrite the partitions `parts` with `content`, and no others.
+    """Rewrite the partitions `parts` with `content`, which must not read the table itself, and no others.
 
     Dynamic overwrite leaves a partition alone for which there is no row, so one
     that ends up empty is overwritten by itself, with an empty file.
     """
-    content = cut_lineage(content.hint("rebalance", *by))
     content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table_path)
     filled = {tuple(row) for row in content.select(*by).distinct().collect()}
     for part in sorted(parts - filled):

@@ -100,6 +100,23 @@ def dim_case(silver: DataFrame) -> DataFrame:
     return first.select(surrogate_key("case_number").alias("case_id"), "case_number", "updated_on")
 
 
+def newest_incidents(silver: DataFrame) -> DataFrame:
+    """One row per (id, case_number): the newest version, unknown update last, then the smallest remaining values."""
+    columns = [c for c in silver.columns if not c.startswith("_")]
+    return first_per_key(silver.select(*columns), ["id", "case_number"], order=[("updated_on_ts", "desc")])
+
+
+def incident_keys(null_safe: bool = False) -> dict:
+    """The fact's keys as expressions over silver columns, by name."""
+    return {
+        "crime_id": surrogate_key("id", "case_number"),
+        "time_id": time_key("date", F.hour("occurred_at")),
+        "offense_id": key_or_null("iucr"),
+        "case_id": key_or_null("case_number"),
+        "location_id": (surrogate_key if null_safe else key_or_null)(*LOCATION_KEY),
+    }
+
+
 def fact_incident(silver: DataFrame, run_ts: dt.datetime, null_safe: bool = False) -> DataFrame:
     """One row per (id, case_number) with keys to the four dimensions.
 
@@ -108,18 +125,15 @@ def fact_incident(silver: DataFrame, run_ts: dt.datetime, null_safe: bool = Fals
     location key is NULL when any of its seven columns is, unless `null_safe`
     gives every incident the place whose columns are NULL where its own are.
     """
-    silver_cols = [c for c in silver.columns if not c.startswith("_")]
-    newest = first_per_key(silver.select(*silver_cols), ["id", "case_number"],
-                           order=[("updated_on_ts", "desc")])
-    return newest.select(
-        "id", "case_number",
-        surrogate_key("id", "case_number").alias("crime_id"),
-        time_key("date", F.hour("occurred_at")).alias("time_id"),
-        key_or_null("iucr").alias("offense_id"),
-        key_or_null("case_number").alias("case_id"),
-        (surrogate_key if null_safe else key_or_null)(*LOCATION_KEY).alias("location_id"),
-        "arrest", "domestic", "beat", "fbi_code", "is_arrested", "is_domestic", "is_domestic_arrest",
-        "is_unassigned_district", "is_unassigned_community", "is_unassigned_ward", "hours_to_update",
-        "date_dow", F.year("date").alias("year"),
-        F.lit(run_ts).cast("timestamp").alias("_gold_ingest_ts"),
-    )
+    return fact_rows(newest_incidents(silver), run_ts, null_safe)
+
+
+def fact_rows(newest: DataFrame, run_ts: dt.datetime, null_safe: bool = False) -> DataFrame:
+    """Fact rows of incidents that hold one row per pair already."""
+    made = {**incident_keys(null_safe), "year": F.year("date"), "_gold_ingest_ts": F.lit(run_ts).cast("timestamp")}
+    return newest.select(*[made[c].alias(c) if c in made else F.col(c) for c in FACT_COLUMNS])
+
+
+def place_facts() -> dict:
+    """What the place dimension derives from a position, as expressions by name."""
+    return {"is_downtown": in_box("latitude", "longitude", DOWNTOWN_BOX), "distance_to_downtown_km": haversine_km("latitude", "longitude")}

@@ -63,6 +63,13 @@ class LakePaths:
     def runs(self) -> str:
         return f"{self.root}/runs"
 
+    @property
+    def refreshes(self) -> str:
+        return f"{self.root}/refreshes"
+
+    def totals(self, table: str) -> str:
+        return f"{self.root}/totals/{table}"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -154,6 +161,15 @@ WIDE_COLUMNS = (
 )
 
 
+def copy_lake(spark: SparkSession, source: LakePaths, target: LakePaths) -> None:
+    """Copy silver and the star to another lake."""
+    tables = [(source.silver, target.silver, ("year", "month")), (source.gold("fact_crime"), target.gold("fact_crime"), ("year",))]
+    tables += [(source.gold(name), target.gold(name), ()) for name in STAR_TABLES[1:]]
+    for old, new, parts in tables:
+        rows = spark.read.parquet(old)
+        (rows.hint("rebalance", *parts).write.partitionBy(*parts) if parts else rows.write).parquet(new)
+
+
 def serving_rows(star: Star) -> DataFrame:
     """The fact with the calendar, offense and place attributes queries filter and group on.
 

@@ -8,7 +8,9 @@ staged and intermediate models are exposed as temporary views.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import pct, point_struct
@@ -63,25 +65,60 @@ def fact_enriched(star: Star) -> DataFrame:
     return enriched_with_areas(star).select(*ENRICHED_COLUMNS)
 
 
-def _mean1(c: str):
-    dec = "decimal(38,12)"
-    return F.round(F.try_divide(F.sum(F.col(c).cast(dec)), F.count(c).cast(dec)), 1).cast("double")
+def totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Incidents, arrests, domestic incidents and known update delays per group.
+
+    All of them add up over any division of the rows, so totals can be combined,
+    and a mart can be brought up to date from the rows that changed.
+    """
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_crimes"), F.count_if("arrest").alias("total_arrests"),
+        F.count_if("domestic").alias("total_domestic"), F.sum("hours_to_update").alias("hours"),
+        F.count("hours_to_update").alias("hours_known"))
+
+
+TOTALS = ("total_crimes", "total_arrests", "total_domestic", "hours", "hours_known")
+AREA_KEYS = ("district", "ward", "community_area", "is_downtown", "distance_to_downtown_km")
+
+
+def _rate(part: str, name: str) -> Column:
+    return pct(part, "total_crimes").alias(name)
+
+
+def _mean_hours() -> Column:
+    mean = F.try_divide(F.col("hours").cast("decimal(38,12)"), F.col("hours_known").cast("decimal(38,12)"))
+    return F.round(mean, 1).cast("double").alias("avg_hours_to_update")
+
+
+def weekday_rates(by_place: DataFrame) -> DataFrame:
+    """The weekday mart from totals per weekday and place."""
+    agg = by_place.groupBy("date_dow").agg(*[F.sum(c).alias(c) for c in TOTALS], F.count("location_id").alias("unique_locations"))
+    return agg.select("date_dow", "total_crimes", "total_arrests", _rate("total_arrests", "arrest_rate_pct"), "total_domestic", _rate("total_domestic", "domestic_rate_pct"),
+                      "unique_locations", _mean_hours())
+
 
+def ward_rates(by_ward: DataFrame) -> DataFrame:
+    return by_ward.select("district", "ward", "total_crimes", "total_arrests", _rate("total_arrests", "arrest_rate_pct"), _rate("total_domestic", "domestic_rate_pct"))
 
-def _totals(extra=()):
-    return [F.count(F.lit(1)).alias("total_crimes"), F.count_if("arrest").alias("total_arrests"), *extra]
+
+def type_rates(by_code: DataFrame) -> DataFrame:
+    return by_code.select("primary_type", "iucr", "total_crimes", "total_arrests", _rate("total_arrests", "arrest_rate_pct"), _mean_hours())
+
+
+def area_rates(by_area: DataFrame) -> DataFrame:
+    return by_area.select(*AREA_KEYS, "total_crimes", "total_arrests", _rate("total_arrests", "arrest_rate_pct"))
+
+
+def hour_counts(calendar: DataFrame, by_hour: DataFrame) -> DataFrame:
+    """Every calendar hour with its incidents (`total_crimes` per time_id), 0 where there are none."""
+    rows = calendar.join(by_hour.select("time_id", "total_crimes"), "time_id", "left")
+    return rows.select("date", "year", "month", "day", "hour", "weekday", "is_weekend",
+                       F.coalesce("total_crimes", F.lit(0)).cast("bigint").alias("crime_count"))
 
 
 def mart_kpi_weekday(enriched: DataFrame) -> DataFrame:
     """Headline counts and rates per weekday (Sunday 1)."""
-    agg = enriched.groupBy("date_dow").agg(
-        *_totals([F.count_if("domestic").alias("total_domestic"),
-                  F.count_distinct("location_id").alias("unique_locations"),
-                  _mean1("hours_to_update").alias("avg_hours_to_update")]))
-    return agg.select("date_dow", "total_crimes", "total_arrests",
-                      pct("total_arrests", "total_crimes").alias("arrest_rate_pct"), "total_domestic",
-                      pct("total_domestic", "total_crimes").alias("domestic_rate_pct"), "unique_locations",
-                      "avg_hours_to_update").orderBy("date_dow")
+    return weekday_rates(totals(enriched, "date_dow", "location_id")).orderBy("date_dow")
 
 
 def kpi_weekday_approx(enriched: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -92,48 +129,31 @@ def kpi_weekday_approx(enriched: DataFrame, lg_k: int = 14) -> DataFrame:
     sketches merge across partitions, so no exact distinct shuffle is needed.
     """
     agg = enriched.groupBy("date_dow").agg(
-        *_totals([F.hll_sketch_estimate(F.hll_sketch_agg("location_id", lg_k)).alias("unique_locations_approx"),
-                  _mean1("hours_to_update").alias("avg_hours_to_update")]))
-    return agg.select("date_dow", "total_crimes", "total_arrests",
-                      pct("total_arrests", "total_crimes").alias("arrest_rate_pct"),
-                      F.col("unique_locations_approx").cast("bigint"), "avg_hours_to_update").orderBy("date_dow")
+        F.count(F.lit(1)).alias("total_crimes"), F.count_if("arrest").alias("total_arrests"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("location_id", lg_k)).alias("unique_locations_approx"),
+        F.sum("hours_to_update").alias("hours"), F.count("hours_to_update").alias("hours_known"))
+    return agg.select("date_dow", "total_crimes", "total_arrests", _rate("total_arrests", "arrest_rate_pct"),
+                      F.col("unique_locations_approx").cast("bigint"), _mean_hours()).orderBy("date_dow")
 
 
 def mart_arrest_summary(enriched_areas: DataFrame) -> DataFrame:
     """Counts and rates per district and ward, largest first."""
-    agg = enriched_areas.groupBy("district", "ward").agg(*_totals([F.count_if("domestic").alias("d")]))
-    return agg.select("district", "ward", "total_crimes", "total_arrests",
-                      pct("total_arrests", "total_crimes").alias("arrest_rate_pct"),
-                      pct("d", "total_crimes").alias("domestic_rate_pct")
-                      ).orderBy(F.desc("total_crimes"), "district", "ward")
+    return ward_rates(totals(enriched_areas, "district", "ward")).orderBy(F.desc("total_crimes"), "district", "ward")
 
 
 def mart_type_summary(enriched: DataFrame) -> DataFrame:
     """Counts, rate and mean update delay per type and code (no time axis)."""
-    agg = enriched.groupBy("primary_type", "iucr").agg(*_totals([_mean1("hours_to_update").alias("avg_h")]))
-    return agg.select("primary_type", "iucr", "total_crimes", "total_arrests",
-                      pct("total_arrests", "total_crimes").alias("arrest_rate_pct"),
-                      F.col("avg_h").alias("avg_hours_to_update")
-                      ).orderBy(F.desc("total_crimes"), "primary_type", "iucr")
+    return type_rates(totals(enriched, "primary_type", "iucr")).orderBy(F.desc("total_crimes"), "primary_type", "iucr")
 
 
 def mart_geo_summary(enriched_areas: DataFrame) -> DataFrame:
     """Counts and rate per district, ward, area, downtown flag and distance."""
-    keys = ["district", "ward", "community_area", "is_downtown", "distance_to_downtown_km"]
-    agg = enriched_areas.groupBy(*keys).agg(*_totals())
-    return agg.select(*keys, "total_crimes", "total_arrests",
-                      pct("total_arrests", "total_crimes").alias("arrest_rate_pct")
-                      ).orderBy(F.desc("total_crimes"), *keys)
+    return area_rates(totals(enriched_areas, *AREA_KEYS)).orderBy(F.desc("total_crimes"), *AREA_KEYS)
 
 
 def mart_temporal_heatmap(star: Star) -> DataFrame:
     """Located incident counts for every calendar hour, zeros included."""
-    counts = staged_fact(star).groupBy("time_id").agg(F.count(F.lit(1)).alias("n"))
-    cal = time_enriched(star.dim_time)
-    return (cal.join(counts, "time_id", "left")
-            .select("date", "year", "month", "day", "hour", "weekday", "is_weekend",
-                    F.coalesce("n", F.lit(0)).cast("bigint").alias("crime_count"))
-            .orderBy("date", "hour"))
+    return hour_counts(star.dim_time, totals(staged_fact(star), "time_id")).orderBy("date", "hour")
 
 
 def build_models(star: Star) -> dict[str, DataFrame]:
@@ -179,10 +199,23 @@ def model_tests(models: dict[str, DataFrame]) -> DataFrame:
     return run_model_tests({name: (models[name], MODEL_TESTS[name]) for name in MODEL_TESTS if name in models})
 
 
-def build_marts(spark: SparkSession, star: Star, marts_root: str, database: str = "default") -> DataFrame:
+def write_marts(star: Star, marts_root: str) -> None:
+    """Write the five marts under one folder, without tables, views or tests."""
+    models = build_models(star)
+    for name in MART_NAMES:
+        models[name].hint("rebalance").write.mode("overwrite").parquet(f"{marts_root}/{name}")
+
+
+def mart_database(marts_root: str) -> str:
+    """The database of the marts under one folder, so that two lakes don't share table names."""
+    return f"marts_{hashlib.sha256(marts_root.encode()).hexdigest()[:12]}"
+
+
+def build_marts(spark: SparkSession, star: Star, marts_root: str, database: str | None = None) -> DataFrame:
     """Expose staged and intermediate models as views, save the marts as tables, then test all models.
 
-    Each mart is a table of its name in `database`, with its files under `marts_root`.
+    Each mart is a table of its name in `database` (by default one that belongs to
+    `marts_root`, see `mart_database`), with its files under `marts_root`.
 
     Returns one row per saved mart with its row count and a `model_tests` row
     counting failed tests.
@@ -193,6 +226,8 @@ def build_marts(spark: SparkSession, star: Star, marts_root: str, database: str
             df.createOrReplaceTempView(name)
     counts = []
     saved = {}
+    database = database or mart_database(marts_root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in MART_NAMES:
         # A rebalance makes Spark drop the model's own sort: whoever reads a mart sorts what they need.
         (models[name].hint("rebalance").write.mode("overwrite").option("path", f"{marts_root}/{name}")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from blotter.operators.merge import PARTITIONS, change_versions, in_months, replace_partitions, upsert_versions
-from blotter.session import path_exists, read_text, write_text
+from blotter.session import cut_lineage, path_exists, read_text, write_text
 from blotter.sources.bronze import bronze_types
 from blotter.sources.raw import RAW_COLUMNS
 
@@ -109,8 +109,8 @@ def maintain_daily_counts(stream: DataFrame, latest_path: str, counts_path: str,
         touched = noted | upsert_versions(spark, latest_path, versions,
                                           lambda months: write_text(spark, note, json.dumps(sorted(months | noted))))
         if touched:
-            replace_partitions(spark, counts_path, _per_date(spark.read.parquet(latest_path).where(in_months(touched))),
-                               touched)
+            counts = cut_lineage(_per_date(spark.read.parquet(latest_path).where(in_months(touched))))
+            replace_partitions(spark, counts_path, counts, touched)
         write_text(spark, commit_file, str(batch_id))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
