@@ -21,14 +21,18 @@ from blotter.config import BRONZE_COLUMNS, MIN_EXTRACT_RECORDS
 from blotter.operators.silver import SILVER_COLUMNS
 from blotter.operators.star import FACT_COLUMNS
 from blotter.plans import dashboard as dash
-from blotter.plans import explore, insights, marts, pipeline, quality
+from blotter.plans import archetypes, explore, insights, marts, pipeline, quality
 from blotter.plans.layers import (
     LakePaths, STAR_TABLES, Star, build_gold, build_serving, build_silver, copy_lake, ingest, read_star,
 )
+from blotter.operators import nearby
+from blotter.operators.history import incident_history as history_of, read_history, write_history
 from blotter.operators.merge import merge_extracts, start_table
+from blotter.plans.quarantine import quarantine
 from blotter.plans.refresh import refresh
 from blotter.plans.warehouse import publish
 from blotter.streaming import changes as streams
+from blotter.streaming.files import deliver_extracts, delivery_report
 from blotter.session import is_folder, new_folder
 from blotter.sources.bronze import bronze_types, latest_snapshot
 from blotter.sources.raw import read_extract, verify_extract
@@ -96,6 +100,25 @@ def silver_build(spark: SparkSession, src: str) -> DataFrame:
     return silver(spark, src).select(*SILVER_COLUMNS)
 
 
+def silver_quarantine(spark: SparkSession, src: str) -> DataFrame:
+    """Every bronze row that silver leaves out, with the reason."""
+    return quarantine(spark, lake(spark, src))
+
+
+def incident_history(spark: SparkSession, src: str) -> DataFrame:
+    """Write every version of each incident with the time it was valid; the history table."""
+    changed = _typed_changes(spark, src)
+    first = bronze_types(raw_extract(spark, src)).withColumn("extracted_at", F.lit(None).cast("timestamp"))
+    path = new_folder(spark, "history")
+    write_history(history_of(first.unionByName(changed)), path)
+    return read_history(spark, path)
+
+
+def near_repeats(spark: SparkSession, src: str) -> DataFrame:
+    """Per offense type, how many incidents follow another within 200 metres and 14 days."""
+    return nearby.near_repeats(silver(spark, src))
+
+
 def gold_build(spark: SparkSession, src: str) -> DataFrame:
     """Write the star from silver in a fresh folder; row counts per table and of silver."""
     base = lake(spark, src)
@@ -182,6 +205,13 @@ def _await(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _stop_after(query, batches: int) -> None:
+    """Stop a stream once that many of its batches had rows, or when it has ended by itself."""
+    while query.isActive and sum(p["numInputRows"] > 0 for p in query.recentProgress) < batches:
+        query.awaitTermination(0.1)
+    query.stop()
+
+
 def _change_stream(spark: SparkSession, src: str) -> DataFrame:
     name = "incident_change.parquet"
     if is_folder(spark, f"{src}/{name}"):
@@ -196,6 +226,20 @@ def stream_bronze_ingest(spark: SparkSession, src: str) -> DataFrame:
     return spark.read.parquet(out).select(*streams.CHANGE_BRONZE_COLUMNS)
 
 
+def stream_extract_files(spark: SparkSession, src: str) -> DataFrame:
+    """Deliver the change extracts as one file per day and land them one by one, with a stop and a restart."""
+    base = new_folder(spark, "extract-files")
+    days = deliver_extracts(table(spark, src, "incident_change"), f"{base}/landing")
+
+    def land():
+        return streams.land_changes(streams.read_changes(spark, f"{base}/landing", files_per_batch=1), f"{base}/changes",
+                                    f"{base}/checkpoint")
+
+    _stop_after(land(), len(days) // 2)
+    _await(land())
+    return delivery_report(spark, f"{base}/landing", f"{base}/changes")
+
+
 def stream_change_upsert(spark: SparkSession, src: str) -> DataFrame:
     """Merge the change stream into a copy of silver, batch by batch; the merged rows."""
     path = _silver_copy(spark, src, "streamed-silver")
@@ -219,6 +263,16 @@ def overview(spark, src):
     return dash.overview(star(spark, src))
 
 
+def overview_district_slice(spark, src):
+    """The headline numbers for every district, community area and pair of them, from one scan."""
+    return dash.overview_by_area(star(spark, src))
+
+
+def district_archetypes(spark, src):
+    """Districts in four groups of similar offense mix and arrest rate."""
+    return archetypes.district_archetypes(marts.enriched_with_areas(star(spark, src)))
+
+
 def overview_presets(spark, src):
     """Headline numbers for every trailing-period preset and every offense type."""
     return dash.overview_presets(star(spark, src))
@@ -455,6 +509,13 @@ def district_allow_extend(spark, src):
     return quality.extend_allowed(allowed, quality.district_drift(silver(spark, src), allowed))
 
 
+def district_remediation(spark, src):
+    """Validate silver against the allowed districts, extend the list by new ones, and validate again."""
+    paths = LakePaths(new_folder(spark, "remediation"))
+    return pipeline.remediate_districts(silver(spark, src).select(*SILVER_COLUMNS), _rules(spark, src),
+                                        table(spark, src, "allowed_district"), paths, run_date())
+
+
 def orphan_keys(spark, src):
     """Fact rows whose key to each dimension is NULL or unmatched."""
     return quality.orphan_keys(star(spark, src))

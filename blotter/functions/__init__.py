@@ -99,15 +99,23 @@ def key_or_null(*parts) -> Column:
     return F.when(~any_null, surrogate_key(*cols))
 
 
+def _arc_km(lat, lon, p_lat, p_lon, p_cos, radius_km: float) -> Column:
+    a = F.pow(F.sin((lat - p_lat) / 2), 2) + p_cos * F.cos(lat) * F.pow(F.sin((lon - p_lon) / 2), 2)
+    return F.lit(2 * radius_km) * F.asin(F.sqrt(a))
+
+
+def distance_km(lat_a, lon_a, lat_b, lon_b, radius_km=EARTH_RADIUS_KM) -> Column:
+    """Great-circle distance in km between two positions; NULL when a coordinate is."""
+    p_lat = F.radians(col(lat_b))
+    return _arc_km(F.radians(col(lat_a)), F.radians(col(lon_a)), p_lat, F.radians(col(lon_b)), F.cos(p_lat), radius_km)
+
+
 def haversine_km(lat, lon, point=DOWNTOWN_POINT, radius_km=EARTH_RADIUS_KM,
                  missing=NO_DISTANCE_KM) -> Column:
     """Great-circle distance in km to `point`; `missing` when a coordinate is NULL."""
     lat, lon = col(lat), col(lon)
     p_lat, p_lon = math.radians(point[0]), math.radians(point[1])
-    r_lat, r_lon = F.radians(lat), F.radians(lon)
-    a = (F.pow(F.sin((r_lat - F.lit(p_lat)) / 2), 2)
-         + F.lit(math.cos(p_lat)) * F.cos(r_lat) * F.pow(F.sin((r_lon - F.lit(p_lon)) / 2), 2))
-    d = F.lit(2 * radius_km) * F.asin(F.sqrt(a))
+    d = _arc_km(F.radians(lat), F.radians(lon), F.lit(p_lat), F.lit(p_lon), F.lit(math.cos(p_lat)), radius_km)
     return F.when(lat.isNull() | lon.isNull(), F.lit(missing)).otherwise(d)
 
 

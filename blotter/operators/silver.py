@@ -33,9 +33,9 @@ _CLEAN_COLUMNS = ("id", "case_number", "date", "occurred_at", "block", "iucr", "
                   "updated_on_ts")
 
 
-def clean_rows(bronze: DataFrame) -> DataFrame:
-    """Parse times, trim text and read flags; carries `_ingest_ts`/`extracted_at` if present."""
-    extra = [c for c in ("_ingest_ts", "extracted_at") if c in bronze.columns]
+def clean_rows(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse times, trim text and read flags; carries `_ingest_ts`/`extracted_at` if present, and `keep`."""
+    extra = [c for c in ("_ingest_ts", "extracted_at", *keep) if c in bronze.columns]
     occurred = parse_timestamp("date")
     cols = []
     for c in _CLEAN_COLUMNS:

@@ -117,10 +117,16 @@ def overview(star: Star, sl: Slice = ALL, last_date: dt.date | None = None) -> D
 
     One scan: rows of both windows are read together and counted conditionally.
     """
+    rows, counts = _overview_counts(star, sl, last_date)
+    return rows.agg(*counts).select(*_overview_numbers())
+
+
+def _overview_counts(star: Star, sl: Slice, last_date: dt.date | None = None, located: bool = False):
+    """Rows of a slice and of its comparison window, and the conditional counts that overview needs."""
     last_date = last_date or (None if (sl.from_date or sl.to_date) else calendar_last_date(star))
     p_lo, p_hi = previous_window(sl, last_date)
     no_dates = Slice(types=sl.types, districts=sl.districts, community_areas=sl.community_areas)
-    rows = slice_rows(star, no_dates)
+    rows = slice_rows(star, no_dates, located=located)
     lo = min(d for d in (sl.from_date, p_lo) if d) if sl.from_date else None
     hi = sl.to_date
     if lo or hi:
@@ -129,19 +135,42 @@ def overview(star: Star, sl: Slice = ALL, last_date: dt.date | None = None) -> D
             rows = rows.where(F.col("year") >= min(lo.year, p_lo.year))
     cur = _in_dates(sl.from_date, sl.to_date)
     prev = _in_dates(p_lo, p_hi, True)
-    agg = rows.agg(
-        F.count_if(cur).alias("total"),
-        F.count_if(cur & F.col("is_arrested")).alias("arrests"),
-        F.count_if(cur & F.col("is_domestic")).alias("domestic"),
-        F.count_if(prev).alias("prev_total"),
-    )
-    return agg.select(
-        F.col("total").cast("bigint"),
-        pct("arrests", "total", null_as_zero=True).alias("arrest_rate"),
-        pct("domestic", "total", null_as_zero=True).alias("domestic_pct"),
-        F.col("prev_total").cast("bigint"),
-        pct(F.col("total") - F.col("prev_total"), "prev_total", null_as_zero=True).alias("delta_pct"),
-    )
+    return rows, [F.count_if(cur).alias("total"), F.count_if(cur & F.col("is_arrested")).alias("arrests"),
+                  F.count_if(cur & F.col("is_domestic")).alias("domestic"), F.count_if(prev).alias("prev_total")]
+
+
+def _overview_numbers() -> list:
+    return [F.col("total").cast("bigint"), pct("arrests", "total", null_as_zero=True).alias("arrest_rate"),
+            pct("domestic", "total", null_as_zero=True).alias("domestic_pct"), F.col("prev_total").cast("bigint"),
+            pct(F.col("total") - F.col("prev_total"), "prev_total", null_as_zero=True).alias("delta_pct")]
+
+
+def _area_settings(rows: DataFrame, counts: list | None = None) -> DataFrame:
+    """Every district alone, community area alone, and pair of both; with `counts`, their sums over `rows`."""
+    pairs = rows.groupBy("district", "community_area").agg(*counts or [F.lit(0).alias("any")])
+    names = [c for c in pairs.columns if c not in ("district", "community_area")]
+    unset = F.lit(None).cast("int")
+    settings = F.array(F.struct("district", unset.alias("community_area")), F.struct(unset.alias("district"), "community_area"),
+                       F.struct("district", "community_area"))
+    # A pair with one part unknown is no setting of its own: it would look like one where that filter is unset.
+    known = (F.col("position") < 2) | (F.col("pair.district").isNotNull() & F.col("pair.community_area").isNotNull())
+    each = pairs.select(F.posexplode(settings).alias("position", "pair"), *names)
+    return each.where(known & (F.col("pair.district").isNotNull() | F.col("pair.community_area").isNotNull())).groupBy("pair").agg(
+        *[F.sum(c).alias(c) for c in names])
+
+
+def overview_by_area(star: Star, sl: Slice = ALL) -> DataFrame:
+    """overview for each district, each community area and each pair that has a place, over located incidents.
+
+    A filter that is unset is null. Incidents are counted once per pair of areas; all
+    settings are sums of these few counts, so one scan serves them all. Settings
+    without incidents in the slice keep a row of zeros.
+    """
+    rows, counts = _overview_counts(star, Slice(sl.from_date, sl.to_date, sl.types), located=True)
+    counted = _area_settings(rows, counts)
+    settings = _area_settings(star.dim_location).select("pair")
+    found = settings.join(counted, "pair", "left").fillna(0)
+    return found.select("pair.district", "pair.community_area", *_overview_numbers()).orderBy("district", "community_area")
 
 
 def trailing_slice(days: int, last_date: dt.date, types=()) -> Slice:

@@ -63,6 +63,14 @@ class LakePaths:
     def runs(self) -> str:
         return f"{self.root}/runs"
 
+    @property
+    def allowed_districts(self) -> str:
+        return f"{self.root}/allowed_districts"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
     @property
     def refreshes(self) -> str:
         return f"{self.root}/refreshes"

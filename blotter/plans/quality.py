@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    BooleanType, DataType, IntegerType, LongType, NumericType, StringType, StructField, StructType, TimestampType,
 )
 
 from blotter.functions import simple_type_name
@@ -53,13 +53,22 @@ def load_rules(rules: DataFrame, suite: str) -> list[Rule]:
     return out
 
 
+def _readable_as(c: Column, kind: DataType, values: list) -> Column:
+    """The column in a form that compares with `values`: text against numbers as a number, NULL where unreadable."""
+    if isinstance(kind, StringType) and any(isinstance(v, (int, float)) for v in values):
+        return c.try_cast("double")
+    if isinstance(kind, NumericType) and any(isinstance(v, str) for v in values):
+        return c.cast("string")
+    return c
+
+
 def _between(c: Column, params: dict) -> Column:
     cond = F.lit(True)
     if params.get("min_value") is not None:
         cond = cond & (c >= F.lit(params["min_value"]))
     if params.get("max_value") is not None:
         cond = cond & (c <= F.lit(params["max_value"]))
-    return cond
+    return F.coalesce(cond, F.lit(False))
 
 
 def _rule_parts(target: DataFrame, rule: Rule, rows: Column) -> tuple[Column | None, Column]:
@@ -81,10 +90,12 @@ def _rule_parts(target: DataFrame, rule: Rule, rows: Column) -> tuple[Column | N
     elif rule.rule_type == "matches_regex":
         agg = F.count_if(c.isNotNull() & ~c.cast("string").rlike(rule.params.get("regex", "")))
     elif rule.rule_type == "between":
-        agg = F.count_if(c.isNotNull() & ~_between(c, rule.params))
+        bounds = [rule.params.get("min_value"), rule.params.get("max_value")]
+        agg = F.count_if(c.isNotNull() & ~_between(_readable_as(c, columns[name], bounds), rule.params))
     elif rule.rule_type == "in_set":
         values = list(rule.params.get("value_set") or [])
-        agg = F.count_if(c.isNotNull() & ~c.isin(values)) if values else F.count_if(c.isNotNull())
+        inside = F.coalesce(_readable_as(c, columns[name], values).isin(values), F.lit(False)) if values else F.lit(False)
+        agg = F.count_if(c.isNotNull() & ~inside)
     else:  # of_type: compared on the schema, no data needed
         same = simple_type_name(columns[name]) == str(rule.params.get("type", ""))
         agg = F.lit(0 if same else 1)
@@ -134,9 +145,20 @@ def evaluate_suite(target: DataFrame, rules: list[Rule], suite: str) -> DataFram
                          "status", "severity", "suite_passed")
 
 
-def run_suite(target: DataFrame, rule_table: DataFrame, suite: str) -> DataFrame:
-    """Evaluate the named suite of a rule table against any target."""
-    return evaluate_suite(target, load_rules(rule_table, suite), suite)
+def with_allowed(rules: list[Rule], allowed: DataFrame, column: str = "district") -> list[Rule]:
+    """The rules with every `in_set` on `column` testing against the allow-list (a small table), unless it is empty."""
+    values = sorted(r[0] for r in allowed.select(allowed.columns[0]).distinct().collect() if r[0] is not None)
+    return [replace(r, params={**r.params, "value_set": values}) if values and (r.rule_type, r.column_name) == ("in_set", column) else r
+            for r in rules]
+
+
+def run_suite(target: DataFrame, rule_table: DataFrame, suite: str, allowed: DataFrame | None = None) -> DataFrame:
+    """Evaluate the named suite of a rule table against any target.
+
+    With `allowed`, district rules test against that list instead of their own values.
+    """
+    rules = load_rules(rule_table, suite)
+    return evaluate_suite(target, with_allowed(rules, allowed) if allowed is not None else rules, suite)
 
 
 def column_check(df: DataFrame, expected, ignore=()) -> DataFrame:

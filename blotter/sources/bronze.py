@@ -77,6 +77,11 @@ def write_bronze(df: DataFrame, bronze_root: str, run_date: dt.date, run_ts: dt.
     return observed_count(obs, written)
 
 
+def newest_day(spark: SparkSession, bronze_root: str) -> dt.date | None:
+    """The newest ingest day of bronze."""
+    return spark.read.parquet(bronze_root).agg(F.max("ingest_date")).first()[0]
+
+
 def latest_snapshot(spark: SparkSession, bronze_root: str, ingest_date: dt.date | None = None) -> DataFrame:
     """The newest (or a named) ingest day of bronze, without the partition column.
 
@@ -85,5 +90,5 @@ def latest_snapshot(spark: SparkSession, bronze_root: str, ingest_date: dt.date
     """
     bronze = spark.read.parquet(bronze_root)
     if ingest_date is None:
-        ingest_date = bronze.agg(F.max("ingest_date")).first()[0]
+        ingest_date = newest_day(spark, bronze_root)
     return bronze.where(F.col("ingest_date") == F.lit(ingest_date).cast("date")).drop("ingest_date")
