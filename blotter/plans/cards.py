@@ -40,7 +40,7 @@ def _at(col: str, cond: Column) -> Column:
     return F.max(F.when(cond, F.col(col)))
 
 
-def _findings(rows: DataFrame) -> list[tuple[str, DataFrame]]:
+def _findings(rows: I.Tallies) -> list[tuple[str, DataFrame]]:
     """(card id, one-row frame with `finding` and `data_points`) per analysis."""
     fmt = F.format_string
     n = F.count(F.lit(1)).alias("data_points")
@@ -128,8 +128,8 @@ def _findings(rows: DataFrame) -> list[tuple[str, DataFrame]]:
 
 
 def insight_cards(rows: DataFrame) -> DataFrame:
-    """One card per analysis: id, title, topic, tag, difficulty, finding, data_points."""
-    findings, parts = dict(_findings(rows)), []
+    """One card per analysis: id, title, topic, tag, difficulty, finding, data_points. The rows are read once."""
+    findings, parts = dict(_findings(I.shared_counts(rows))), []
     for card_id, title, topic, tag, difficulty in CARDS:
         finding = findings[card_id]
         parts.append(finding.select(

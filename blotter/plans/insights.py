@@ -4,16 +4,18 @@ Insight rows are every raw row with a readable date and a type: repeats
 kept, no area or date-range filter, text untrimmed. Each analysis returns
 the numbers behind one finding; `insight_cards` turns them into sentences.
 All group-bys aggregate partially before the shuffle; windows run only on
-the aggregated, small results.
+the aggregated, small results. Each analysis starts from counts by a few
+columns, so all of them can also share one scan (`shared_counts`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import flag_true, parse_timestamp, pct, ratio, text_to_int
 from blotter.operators.ranking import mark_extremes, top_n, top_n_per_group
+from blotter.operators.tallies import Tallies
 
 
 def insight_rows(raw: DataFrame) -> DataFrame:
@@ -33,28 +35,56 @@ def insight_rows(raw: DataFrame) -> DataFrame:
     return rows.withColumn("date", F.to_date("occurred_at"))
 
 
-def _rates(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("total"), F.count_if("arrest").alias("arrests")) \
-        .withColumn("arrest_rate", pct("arrests", "total", half_even=True))
+TIME_PARTS = {"year": F.year, "month": F.month, "hour": F.hour, "weekday": F.weekday}
+# What the analyses group by.
+GROUPINGS = (("primary_type",), ("year",), ("month",), ("weekday",), ("hour",), ("district",), ("location_description",),
+             ("year", "district"), ("month", "location_description"), ("district", "primary_type"), ("primary_type", "year"),
+             ("primary_type", "location_description"))
 
 
-def rate_by_type_top(rows: DataFrame, n: int = 10) -> DataFrame:
+def _measures() -> list[Column]:
+    return [F.count(F.lit(1)).alias("total"), F.count_if("arrest").alias("arrests"), F.count_if("domestic").alias("domestic"),
+            F.count_if(F.col("domestic") & F.col("arrest")).alias("domestic_arrests")]
+
+
+def shared_counts(rows: DataFrame) -> Tallies:
+    """All counts that the analyses need, from one scan; each analysis takes them in place of the rows."""
+    parts = {name: part("occurred_at") for name, part in TIME_PARTS.items()}
+    return Tallies(rows.withColumns(parts), GROUPINGS, _measures())
+
+
+def _by(rows: DataFrame | Tallies, *keys: str) -> DataFrame:
+    """Incidents, arrests, domestic incidents and domestic arrests per group of `keys`."""
+    if isinstance(rows, Tallies):
+        return rows.by(*keys)
+    return rows.groupBy(*[TIME_PARTS[k]("occurred_at").alias(k) if k in TIME_PARTS else F.col(k) for k in keys]).agg(*_measures())
+
+
+def _rates(rows: DataFrame | Tallies, key: str) -> DataFrame:
+    return _by(rows, key).select(key, "total", "arrests", pct("arrests", "total", half_even=True).alias("arrest_rate"))
+
+
+def _counts(rows: DataFrame | Tallies, *keys: str) -> DataFrame:
+    return _by(rows, *keys).select(*keys, F.col("total").alias("count"))
+
+
+def rate_by_type_top(rows: DataFrame | Tallies, n: int = 10) -> DataFrame:
     """The `n` types with the highest arrest rate; ties by type."""
     rates = _rates(rows, "primary_type")
     ranked = top_n(rates, [F.desc("arrest_rate"), F.asc("primary_type")], n)
     return ranked.select(F.col("rank").cast("int"), "primary_type", "total", "arrests", "arrest_rate").orderBy("rank")
 
 
-def rate_by_year(rows: DataFrame) -> DataFrame:
+def rate_by_year(rows: DataFrame | Tallies) -> DataFrame:
     """Arrest rate per year; the lowest and highest marked (earliest year on ties)."""
-    rates = _rates(rows.withColumn("year", F.year("occurred_at")), "year")
+    rates = _rates(rows, "year")
     marked = mark_extremes(rates, "arrest_rate", "year", "is_highest", "is_lowest")
     return marked.select("year", "total", "arrests", "arrest_rate", "is_lowest", "is_highest").orderBy("year")
 
 
-def rate_district_extremes(rows: DataFrame, n: int = 5) -> DataFrame:
+def rate_district_extremes(rows: DataFrame | Tallies, n: int = 5) -> DataFrame:
     """The `n` districts with the highest and the `n` with the lowest arrest rate."""
-    rates = _rates(rows.where(F.col("district").isNotNull()), "district")
+    rates = _rates(rows, "district").where("district is not null")
     top = top_n(rates, [F.desc("arrest_rate"), F.asc("district")], n).withColumn("side", F.lit("top"))
     bottom = top_n(rates, [F.asc("arrest_rate"), F.asc("district")], n).withColumn("side", F.lit("bottom"))
     return top.unionByName(bottom).select(
@@ -62,25 +92,25 @@ def rate_district_extremes(rows: DataFrame, n: int = 5) -> DataFrame:
     ).orderBy(F.desc("side"), "rank")
 
 
-def rate_by_place(rows: DataFrame, min_total: int = 100, n: int = 8) -> DataFrame:
+def rate_by_place(rows: DataFrame | Tallies, min_total: int = 100, n: int = 8) -> DataFrame:
     """Top `n` places by arrest rate among places with at least `min_total` incidents."""
-    rates = _rates(rows.where(F.col("location_description").isNotNull()), "location_description")
+    rates = _rates(rows, "location_description").where("location_description is not null")
     ranked = top_n(rates.where(F.col("total") >= min_total),
                    [F.desc("arrest_rate"), F.asc("location_description")], n)
     return ranked.select(F.col("rank").cast("int"), "location_description", "total", "arrests",
                          "arrest_rate").orderBy("rank")
 
 
-def domestic_profile(rows: DataFrame) -> DataFrame:
+def domestic_profile(rows: DataFrame | Tallies) -> DataFrame:
     """Domestic share, cohort arrest rates and the leading domestic type (unrounded)."""
-    totals = rows.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("domestic").alias("nd"),
-        F.count_if(F.col("domestic") & F.col("arrest")).alias("ad"),
-        F.count_if(~F.col("domestic") & F.col("arrest")).alias("ao"))
-    by_type = rows.where("domestic").groupBy("primary_type").agg(F.count(F.lit(1)).alias("c"))
-    top = by_type.agg(F.min_by("primary_type", F.struct(-F.col("c"), F.col("primary_type"))).alias("top"),
-                      F.max("c").alias("top_c"))
-    return totals.crossJoin(top).select(
+    by_type = _by(rows, "primary_type")
+    domestic = F.when(F.col("domestic") > 0, F.struct(-F.col("domestic"), F.col("primary_type")))
+    totals = by_type.agg(
+        F.coalesce(F.sum("total"), F.lit(0)).alias("n"), F.coalesce(F.sum("domestic"), F.lit(0)).alias("nd"),
+        F.coalesce(F.sum("domestic_arrests"), F.lit(0)).alias("ad"),
+        F.coalesce(F.sum(F.col("arrests") - F.col("domestic_arrests")), F.lit(0)).alias("ao"),
+        F.min(domestic)["primary_type"].alias("top"), F.max(F.when(F.col("domestic") > 0, F.col("domestic"))).alias("top_c"))
+    return totals.select(
         ratio("nd", "n").alias("domestic_pct"),
         ratio("ad", "nd").alias("domestic_arrest_rate"),
         ratio("ao", F.col("n") - F.col("nd")).alias("other_arrest_rate"),
@@ -88,17 +118,13 @@ def domestic_profile(rows: DataFrame) -> DataFrame:
         ratio("top_c", "nd").alias("top_domestic_type_pct"))
 
 
-def _counts(rows: DataFrame, key) -> DataFrame:
-    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-
-
-def volume_by_year(rows: DataFrame) -> DataFrame:
+def volume_by_year(rows: DataFrame | Tallies) -> DataFrame:
     """Count per year with the peak and low years marked (earliest on ties)."""
-    counts = _counts(rows, F.year("occurred_at").alias("year"))
+    counts = _counts(rows, "year")
     return mark_extremes(counts, "count", "year", "is_peak", "is_low").orderBy("year")
 
 
-def type_shares(rows: DataFrame, n: int = 10) -> DataFrame:
+def type_shares(rows: DataFrame | Tallies, n: int = 10) -> DataFrame:
     """The `n` most frequent types with shares of all rows, joint share and type count."""
     counts = _counts(rows, "primary_type")
     whole = Window.partitionBy()
@@ -110,10 +136,9 @@ def type_shares(rows: DataFrame, n: int = 10) -> DataFrame:
                          F.col("type_count").cast("bigint")).orderBy("rank")
 
 
-def hotspot_stability(rows: DataFrame, n: int = 3) -> DataFrame:
+def hotspot_stability(rows: DataFrame | Tallies, n: int = 3) -> DataFrame:
     """Top `n` districts per year, and whether every year's ordered list equals the first's."""
-    counts = _counts(rows.where(F.col("district").isNotNull()).withColumn("year", F.year("occurred_at")),
-                     ["year", "district"])
+    counts = _counts(rows, "year", "district").where("district is not null")
     top = top_n_per_group(counts, ["year"], [F.desc("count"), F.asc("district")], n)
     lists = top.groupBy("year").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "district"))), lambda s: s["district"])
@@ -124,13 +149,12 @@ def hotspot_stability(rows: DataFrame, n: int = 3) -> DataFrame:
     return lists.select("year", "top_districts", stable.alias("is_stable")).orderBy("year")
 
 
-def place_seasonality(rows: DataFrame, n: int = 5) -> DataFrame:
+def place_seasonality(rows: DataFrame | Tallies, n: int = 5) -> DataFrame:
     """Month × place counts for the `n` busiest places; summer ÷ winter mean cell count."""
-    places = rows.where(F.col("location_description").isNotNull())
-    top = top_n(_counts(places, "location_description"), [F.desc("count"), F.asc("location_description")], n)
-    cells = _counts(places.join(F.broadcast(top.select("location_description")), "location_description",
-                                "left_semi"),
-                    [F.month("occurred_at").alias("month"), "location_description"])
+    by_place = _counts(rows, "location_description").where("location_description is not null")
+    top = top_n(by_place, [F.desc("count"), F.asc("location_description")], n)
+    cells = _counts(rows, "month", "location_description").join(
+        F.broadcast(top.select("location_description")), "location_description", "left_semi")
     whole = Window.partitionBy()
     summer = F.avg(F.when(F.col("month").isin(6, 7, 8), F.col("count"))).over(whole)
     winter = F.avg(F.when(F.col("month").isin(12, 1, 2), F.col("count"))).over(whole)
@@ -139,10 +163,9 @@ def place_seasonality(rows: DataFrame, n: int = 5) -> DataFrame:
                         r.cast("double").alias("summer_winter_ratio")).orderBy("month", "location_description")
 
 
-def weekday_pattern(rows: DataFrame) -> DataFrame:
+def weekday_pattern(rows: DataFrame | Tallies) -> DataFrame:
     """Counts per weekday (Monday 0); peak and low; weekend vs weekday arrest rates."""
-    rows = rows.withColumn("weekday", F.weekday("date"))
-    per = rows.groupBy("weekday").agg(F.count(F.lit(1)).alias("count"), F.count_if("arrest").alias("a"))
+    per = _by(rows, "weekday").select("weekday", F.col("total").alias("count"), F.col("arrests").alias("a"))
     whole = Window.partitionBy()
     we = F.col("weekday") >= 5
     we_rate = ratio(F.sum(F.when(we, F.col("a"))).over(whole), F.sum(F.when(we, F.col("count"))).over(whole))
@@ -152,9 +175,9 @@ def weekday_pattern(rows: DataFrame) -> DataFrame:
                          wd_rate.alias("weekday_arrest_rate")).orderBy("weekday")
 
 
-def hour_pattern(rows: DataFrame) -> DataFrame:
+def hour_pattern(rows: DataFrame | Tallies) -> DataFrame:
     """Counts per hour; peak and low; night (22–2) and midday (10–14) totals and shares."""
-    per = _counts(rows, F.hour("occurred_at").alias("hour"))
+    per = _counts(rows, "hour")
     whole = Window.partitionBy()
     total = F.sum("count").over(whole)
     night = F.sum(F.when(F.col("hour").isin(22, 23, 0, 1, 2), F.col("count")).otherwise(0)).over(whole)
@@ -165,11 +188,12 @@ def hour_pattern(rows: DataFrame) -> DataFrame:
                          ratio(midday, total).alias("midday_pct")).orderBy("hour")
 
 
-def type_place_pattern(rows: DataFrame, primary_type: str = "THEFT", n: int = 6) -> DataFrame:
+def type_place_pattern(rows: DataFrame | Tallies, primary_type: str = "THEFT", n: int = 6) -> DataFrame:
     """Top `n` places of one type with shares of the type; the top three's joint share."""
-    of_type = rows.where(F.col("primary_type") == F.lit(primary_type))
-    total = of_type.agg(F.count(F.lit(1)).alias("type_total"))
-    counts = _counts(of_type.where(F.col("location_description").isNotNull()), "location_description")
+    rows = rows if isinstance(rows, Tallies) else rows.where(F.col("primary_type") == F.lit(primary_type))
+    of_type = _counts(rows, "primary_type", "location_description").where(F.col("primary_type") == F.lit(primary_type))
+    total = of_type.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("type_total"))
+    counts = of_type.where("location_description is not null").select("location_description", "count")
     ranked = top_n(counts, [F.desc("count"), F.asc("location_description")], n).crossJoin(total)
     share = ratio("count", "type_total")
     whole = Window.partitionBy()
@@ -178,37 +202,33 @@ def type_place_pattern(rows: DataFrame, primary_type: str = "THEFT", n: int = 6)
                          top3.alias("top3_share_pct")).orderBy("rank")
 
 
-def district_mix(rows: DataFrame, n_districts: int = 5, n_types: int = 3) -> DataFrame:
+def district_mix(rows: DataFrame | Tallies, n_districts: int = 5, n_types: int = 3) -> DataFrame:
     """For the busiest districts: their leading types and each one's share of the district."""
-    located = rows.where(F.col("district").isNotNull())
-    busiest = top_n(_counts(located, "district"), [F.desc("count"), F.asc("district")], n_districts) \
-        .select("district", F.col("count").alias("district_total"))
-    pairs = _counts(located.join(F.broadcast(busiest.select("district")), "district", "left_semi"),
-                    ["district", "primary_type"])
+    by_district = _counts(rows, "district").where("district is not null")
+    busiest = top_n(by_district, [F.desc("count"), F.asc("district")], n_districts).select(
+        "district", F.col("count").alias("district_total"))
+    pairs = _counts(rows, "district", "primary_type").join(F.broadcast(busiest.select("district")), "district", "left_semi")
     top = top_n_per_group(pairs, ["district"], [F.desc("count"), F.asc("primary_type")], n_types, "type_rank")
     return top.join(busiest, "district").select(
         "district", F.col("type_rank").cast("int"), "primary_type", "count",
         ratio("count", "district_total").alias("share_pct")).orderBy("district", "type_rank")
 
 
-def cohort_rate_by_type(rows: DataFrame, n: int = 5) -> DataFrame:
+def cohort_rate_by_type(rows: DataFrame | Tallies, n: int = 5) -> DataFrame:
     """For the types with most domestic incidents: domestic vs other arrest rate."""
-    per = rows.groupBy("primary_type").agg(
-        F.count_if("domestic").alias("domestic_count"),
-        F.count_if(F.col("domestic") & F.col("arrest")).alias("ad"),
-        F.count_if(~F.col("domestic")).alias("other_count"),
-        F.count_if(~F.col("domestic") & F.col("arrest")).alias("ao"))
+    per = _by(rows, "primary_type").select(
+        "primary_type", F.col("domestic").alias("domestic_count"), F.col("domestic_arrests").alias("ad"),
+        (F.col("total") - F.col("domestic")).alias("other_count"), (F.col("arrests") - F.col("domestic_arrests")).alias("ao"))
     ranked = top_n(per.where(F.col("domestic_count") > 0), [F.desc("domestic_count"), F.asc("primary_type")], n)
     return ranked.select(F.col("rank").cast("int"), "primary_type", "domestic_count",
                          ratio("ad", "domestic_count").alias("domestic_arrest_rate"),
                          ratio("ao", "other_count").alias("other_arrest_rate")).orderBy("rank")
 
 
-def type_change(rows: DataFrame, n: int = 5) -> DataFrame:
+def type_change(rows: DataFrame | Tallies, n: int = 5) -> DataFrame:
     """Percent change from first to last observed year for the `n` most frequent types."""
     top = top_n(_counts(rows, "primary_type"), [F.desc("count"), F.asc("primary_type")], n).select("primary_type")
-    yearly = _counts(rows.join(F.broadcast(top), "primary_type", "left_semi"),
-                     ["primary_type", F.year("occurred_at").alias("year")])
+    yearly = _counts(rows, "primary_type", "year").join(F.broadcast(top), "primary_type", "left_semi")
     span = yearly.groupBy("primary_type").agg(
         F.min("year").alias("first_year"), F.max("year").alias("last_year"),
         F.min_by("count", "year").alias("first_count"), F.max_by("count", "year").alias("last_count"))
@@ -218,9 +238,9 @@ def type_change(rows: DataFrame, n: int = 5) -> DataFrame:
         F.when(change > 0, "increased").otherwise("decreased").alias("direction")).orderBy("primary_type")
 
 
-def monthly_seasonality(rows: DataFrame) -> DataFrame:
+def monthly_seasonality(rows: DataFrame | Tallies) -> DataFrame:
     """Counts per month of year; peak and low; summer ÷ winter total ratio."""
-    per = _counts(rows, F.month("occurred_at").alias("month"))
+    per = _counts(rows, "month")
     whole = Window.partitionBy()
     summer = F.sum(F.when(F.col("month").isin(6, 7, 8), F.col("count")).otherwise(0)).over(whole)
     winter = F.sum(F.when(F.col("month").isin(12, 1, 2), F.col("count")).otherwise(0)).over(whole)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.config import CITY_BOX, Box
+from blotter.operators.tallies import Tallies
 
 BUCKETS = 1024
 BLOCK = 10_000
@@ -45,12 +46,18 @@ class Profile:
 
 
 def learn_profile(silver: DataFrame) -> Profile:
-    """Frequencies and shares of a cleaned incident table (all aggregations)."""
+    """Frequencies and shares of a cleaned incident table, all from one scan."""
+    counted = Tallies(silver.withColumn("hour", F.hour("occurred_at")), (
+        ("primary_type", "iucr", "description", "fbi_code"), ("primary_type", "location_description"), ("primary_type", "district"),
+        ("primary_type", "hour"), ("district", "ward", "community_area", "beat"), ("primary_type",), ("district",), ("date",)),
+        [F.count(F.lit(1)).alias("weight"), F.avg(F.col("arrest").cast("double")).alias("arrest_share"),
+         F.avg(F.col("domestic").cast("double")).alias("domestic_share"), F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"),
+         F.coalesce(F.stddev("latitude"), F.lit(0.0)).alias("lat_spread"), F.coalesce(F.stddev("longitude"), F.lit(0.0)).alias("lon_spread")])
+
     def weights(*cols):
-        return silver.where(F.col("primary_type").isNotNull()).groupBy(*cols).agg(
-            F.count(F.lit(1)).alias("weight"))
-    located = silver.where(F.col("district").isNotNull())
-    per_day = silver.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+        known = "district" if cols[0] == "district" else "primary_type"
+        return counted.by(*cols).where(F.col(known).isNotNull()).select(*cols, "weight")
+    per_day = counted.by("date").where("date is not null").select("date", F.col("weight").alias("n"))
     mean = per_day.agg(F.avg("n").alias("mean"))
     lifts = per_day.crossJoin(mean).select("date", (F.col("n") / F.col("mean")).alias("lift"))
     months = lifts.groupBy(F.month("date").alias("month")).agg(F.avg("lift").alias("month_lift"))
@@ -62,15 +69,10 @@ def learn_profile(silver: DataFrame) -> Profile:
         offenses=weights("primary_type", "iucr", "description", "fbi_code"),
         places=weights("primary_type", "location_description"),
         districts=weights("primary_type", "district").where(F.col("district").isNotNull()),
-        hours=weights("primary_type", F.hour("occurred_at").alias("hour")),
-        areas=located.groupBy("district", "ward", "community_area", "beat").agg(F.count(F.lit(1)).alias("weight")),
-        shares=silver.groupBy("primary_type").agg(
-            F.avg(F.col("arrest").cast("double")).alias("arrest_share"),
-            F.avg(F.col("domestic").cast("double")).alias("domestic_share")),
-        centres=located.groupBy("district").agg(
-            F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"),
-            F.coalesce(F.stddev("latitude"), F.lit(0.0)).alias("lat_spread"),
-            F.coalesce(F.stddev("longitude"), F.lit(0.0)).alias("lon_spread")),
+        hours=weights("primary_type", "hour"),
+        areas=weights("district", "ward", "community_area", "beat"),
+        shares=counted.by("primary_type").select("primary_type", "arrest_share", "domestic_share"),
+        centres=counted.by("district").where("district is not null").select("district", "lat", "lon", "lat_spread", "lon_spread"),
         daily=mean.crossJoin(rest), months=months, weekdays=weekdays,
     )
 
