@@ -4,14 +4,13 @@ Every function takes a SparkSession and the folder holding the input tables
 (`incident_raw`, `incident_change`, `quality_rule`, `allowed_district`,
 `type_label`, each as `<name>.parquet`) and returns the job's result as a
 DataFrame. Jobs that need the lake (bronze, silver, the gold star) build it
-once per Spark application and input folder, in a fresh folder under the
+once per Spark application and state of the input files, in a fresh folder under the
 session's shared checkpoint folder, then read it like any serving query.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +32,13 @@ from blotter.plans.refresh import refresh
 from blotter.plans.warehouse import publish
 from blotter.streaming import changes as streams
 from blotter.streaming.files import deliver_extracts, delivery_report
-from blotter.session import is_folder, new_folder
+from blotter.session import file_state, is_folder, new_folder
 from blotter.sources.bronze import bronze_types, latest_snapshot
 from blotter.sources.raw import read_extract, verify_extract
 
 _LOCK = threading.Lock()
-_LAKES: dict[tuple[str, str], LakePaths] = {}
-_VALIDATED: set[tuple[str, str]] = set()
+_LAKES: dict[tuple, LakePaths] = {}
+_VALIDATED: set[tuple] = set()
 
 
 def table(spark: SparkSession, src: str, name: str) -> DataFrame:
@@ -54,8 +53,9 @@ def run_date() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
-def _key(spark: SparkSession, src: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(src)
+def _key(spark: SparkSession, src: str) -> tuple:
+    """What a kept result was made from: new data in the same folder makes a new one."""
+    return spark.sparkContext.applicationId, src.rstrip("/"), file_state(spark, f"{src.rstrip('/')}/incident_raw.parquet")
 
 
 def lake(spark: SparkSession, src: str) -> LakePaths:
@@ -556,7 +556,7 @@ def table_head(spark, src):
 
 # ---- insights -----------------------------------------------------------------------------------
 
-_INSIGHT_ROWS: dict[tuple[str, str], str] = {}
+_INSIGHT_ROWS: dict[tuple, str] = {}
 
 
 def _rows(spark, src):

@@ -11,6 +11,7 @@ the table being replaced) and written with dynamic partition overwrite.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ from blotter.operators.silver import SILVER_COLUMNS, clean_rows, enrich, in_scop
 from blotter.session import cut_lineage, path_exists, read_text, write_text
 
 PARTITIONS = ("year", "month")
+# Ids per entry of the index from ids to files.
+ID_RANGE = 4096
 # Ordering of competing versions of one id: newest update, then latest extract; rows of the
 # full extract have no extract time and come last. Remaining values break any tie.
 VERSION_ORDER = (("updated_on_ts", "desc"), ("extracted_at", "desc"))
@@ -67,6 +70,28 @@ def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
     return rows
 
 
+def months_near(spark: SparkSession, table_path: str, ids: DataFrame) -> set[tuple[int, int]]:
+    """Months that may hold some of `ids`, from an index beside the table of which ranges of ids each file has.
+
+    Sources number incidents as they come in, so a merge of recent changes finds few
+    months and reads no others. The index tells files by their path in the table,
+    which Spark never gives twice: files it doesn't know yet are read and added first,
+    whoever wrote them, and those that are gone are passed over.
+    """
+    rows, path = spark.read.parquet(table_path), f"{table_path}_id_ranges"
+    in_table = r"year=(\d+)/month=(\d+)/[^/]+$"
+    files = {m[0]: (int(m[1]), int(m[2])) for m in (re.search(in_table, f) for f in rows.inputFiles()) if m}
+    known = path_exists(spark, path)
+    new = set(files) - ({r[0] for r in spark.read.parquet(path).select("file").distinct().collect()} if known else set())
+    id_range = F.floor(F.col("id") / ID_RANGE).alias("id_range")
+    if new:
+        unread = rows.where(in_months({files[f] for f in new})).select(F.regexp_extract("_metadata.file_path", in_table, 0).alias("file"), id_range).distinct()
+        unread.coalesce(1).write.mode("append").parquet(path)
+    wanted = ids.select(id_range).distinct()
+    found = spark.read.parquet(path).join(wanted, "id_range", "left_semi").select("file").distinct().collect() if files else []
+    return {files[r[0]] for r in found if r[0] in files}
+
+
 def start_table(silver: DataFrame, table_path: str) -> None:
     """Write a silver table with one row per id, ready for merges."""
     rows = silver.select(*SILVER_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at"))
@@ -99,7 +124,8 @@ def plan_upsert(spark: SparkSession, table_path: str, versions: DataFrame, repea
         return Upsert(months, versions.limit(0), after, after)
     current = read_versions(spark, table_path)
     extra = [c for c in current.columns if c not in (*SILVER_COLUMNS, "extracted_at")]
-    months |= _months(current.select("id", *PARTITIONS).join(ids, "id", "left_semi"))
+    near = current.where(in_months(months_near(spark, table_path, ids)))
+    months |= _months(near.select("id", *PARTITIONS).join(ids, "id", "left_semi"))
     there = current.where(in_months(months))
     before = cut_lineage(there.join(ids, "id", "left_semi").select(*SILVER_COLUMNS, "extracted_at"))
     after = cut_lineage(newest_per_id(before.unionByName(versions)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.config import (
@@ -494,11 +494,20 @@ def latest_incidents(star: Star, sl: Slice = ALL, n: int = 10000) -> DataFrame:
     return out.orderBy(F.col("date").desc(), *[F.col(c).asc_nulls_first() for c in cols]).limit(n)
 
 
+# Quotes are doubled, spaces and tabs at the ends of values kept. NULL is written as nothing, empty text as "".
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_csv(df: DataFrame, out_dir: str, mode: str = "errorifexists") -> str:
     """Write rows as one headed CSV file (values with commas quoted); returns the folder.
 
     The rows are a bounded top-n, so one file from one task is intended. An
     existing folder is an error unless `mode` says otherwise.
     """
-    df.coalesce(1).write.mode(mode).option("header", True).csv(out_dir)
+    df.coalesce(1).write.mode(mode).options(**CSV_OPTIONS).csv(out_dir)
     return out_dir
+
+
+def read_export(spark: SparkSession, out_dir: str, schema) -> DataFrame:
+    """The rows of an exported file as they were written, NULL and empty text told apart."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, nullValue="\0").csv(out_dir)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions import wkt_to_point
 from blotter.operators.ranking import first_per_key
-from blotter.plans.layers import Star
+from blotter.plans.layers import Star, write_counted
 from blotter.plans.quality import key_checks
+from blotter.session import cut_lineage
 
 PUBLISH_ORDER = ("dim_time", "dim_offense", "dim_location", "dim_case", "fact_crime")
 
@@ -22,15 +23,28 @@ class KeyCheckFailed(RuntimeError):
     """Star keys are not fit to publish."""
 
 
-def publishable(star: Star) -> dict[str, tuple[DataFrame, DataFrame | None]]:
-    """Tables as published: the fact reduced to one row per crime_id; places also carry their
+def one_row_per_key(fact: DataFrame, key: str = "crime_id") -> tuple[DataFrame, int]:
+    """The fact with one row per key (the smallest remaining values), and how many rows were dropped for that.
+
+    Only the keys are counted in full; whole rows are compared where a key repeats.
+    """
+    repeated = cut_lineage(fact.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    dropped = repeated.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).first()[0]
+    if not dropped:
+        return fact, 0
+    keys = repeated.select(F.col(key).alias("_key"))
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    return fact.join(keys, same, "left_anti").unionByName(first_per_key(fact.join(keys, same, "left_semi"), [key])), int(dropped)
+
+
+def publishable(star: Star) -> dict[str, tuple[DataFrame, int]]:
+    """Tables as published, and rows dropped from them: the fact has one row per crime_id; places also carry their
     point as longitude, latitude and spatial reference (4326), read back from the point text."""
-    fact = first_per_key(star.fact, ["crime_id"])
     point = wkt_to_point("geom_wkt")
     loc = star.dim_location.withColumns({"longitude_4326": point["lon"], "latitude_4326": point["lat"],
                                          "srid": point["srid"]})
-    return {"dim_time": (star.dim_time, None), "dim_offense": (star.dim_offense, None),
-            "dim_location": (loc, None), "dim_case": (star.dim_case, None), "fact_crime": (fact, star.fact)}
+    return {"dim_time": (star.dim_time, 0), "dim_offense": (star.dim_offense, 0), "dim_location": (loc, 0),
+            "dim_case": (star.dim_case, 0), "fact_crime": one_row_per_key(star.fact)}
 
 
 def publish(spark: SparkSession, star: Star, target: str, jdbc_url: str | None = None,
@@ -42,16 +56,13 @@ def publish(spark: SparkSession, star: Star, target: str, jdbc_url: str | None =
     problems = key_checks(star).where(F.col("violations") > 0).collect()
     if problems:
         raise KeyCheckFailed("; ".join(f"{r['table_name']}: {r['check']} ({r['violations']})" for r in problems))
-    out = []
+    out, tables = [], publishable(star)
     for name in PUBLISH_ORDER:
-        table, before = publishable(star)[name]
+        table, dropped = tables[name]
         if jdbc_url:
             table.write.jdbc(jdbc_url, name, mode="overwrite", properties=jdbc_properties or {})
             written = table.count()
         else:
-            path = f"{target}/{name}"
-            table.write.mode("overwrite").parquet(path)
-            written = spark.read.parquet(path).count()
-        removed = before.count() - written if before is not None else 0
-        out.append((name, written, removed))
+            written = write_counted(table, f"{target}/{name}")
+        out.append((name, written, dropped))
     return spark.createDataFrame(out, "table_name string, rows_written bigint, duplicates_removed bigint")

@@ -59,6 +59,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def file_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of the files at a path, which change when its data does."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return ()
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath)))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or state file through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.merge import change_versions, merge_extracts, start_table, upsert_versions
+from blotter.operators.merge import ID_RANGE, change_versions, merge_extracts, months_near, start_table, upsert_versions
 from blotter.operators.silver import silver_rows
 from blotter.session import read_text
 from blotter.sources.bronze import bronze_snapshot, bronze_types
@@ -189,3 +189,16 @@ def test_rows_that_arrive_late_for_a_merged_day(spark, scratch):
         typed = bronze_types(change_frame(spark, rows), keep=("extracted_at",))
         assert merge_extracts(spark, path, typed, f"{scratch}/mark") == merged
     assert {r["id"] for r in spark.read.parquet(path).where("arrest").collect()} == {1, 2}
+
+
+def test_index_finds_the_months_of_ids(spark, scratch):
+    path = f"{scratch}/silver"
+    rows = [raw(id=month * ID_RANGE + i, case_number=f"HX{month}0000{i}", date=f"0{month}/01/2024 01:30:00 PM") for month in range(1, 7) for i in range(3)]
+    silver_rows(bronze_snapshot(frame(spark, rows), dt.date(2026, 1, 1), RUN).drop("ingest_date")).write.partitionBy("year", "month").parquet(path)
+    ids = lambda *numbers: spark.createDataFrame([(n,) for n in numbers], "id bigint")
+    assert months_near(spark, path, ids(2 * ID_RANGE, 5 * ID_RANGE + 1, 99 * ID_RANGE)) == {(2024, 2), (2024, 5)}
+    # An incident moves to another month; files written meanwhile are found without telling the index.
+    moved = [ch(1, 5, id=2 * ID_RANGE, date="06/01/2024 01:30:00 PM", updated_on="01/01/2026 02:00:00 AM")]
+    upsert_versions(spark, path, change_versions(bronze_types(change_frame(spark, moved), keep=("extracted_at",))))
+    assert months_near(spark, path, ids(2 * ID_RANGE)) == {(2024, 2), (2024, 6)}
+    assert months_near(spark, path, ids(3 * ID_RANGE)) == {(2024, 3)}

@@ -122,3 +122,19 @@ def test_marts_from_serving_table_equal_joined_marts(star):
                 lambda s: marts.mart_geo_summary(marts.enriched_with_areas(s)),
                 marts.fact_enriched):
         assert sorted(map(repr, job(star).collect())) == sorted(map(repr, job(plain).collect()))
+
+
+def test_export_keeps_blanks_quotes_and_nulls(spark, scratch):
+    from blotter.plans.dashboard import export_csv, read_export
+    rows = [("a, b", 1), ("\tend\t", 2), (" x ", 3), ("", 4), (None, 5), ('say "hi"\\', 6), ("two\nlines", 7)]
+    written = spark.createDataFrame(rows, "t string, n int")
+    export_csv(written, f"{scratch}/export")
+    assert sorted(map(tuple, read_export(spark, f"{scratch}/export", written.schema).collect()), key=lambda r: r[1]) == rows
+
+
+def test_cards_say_the_same_from_rows_and_from_shared_counts(spark, data_dir):
+    from blotter.plans import cards, insights
+    rows = insights.insight_rows(spark.read.parquet(f"{data_dir}/sf0.001/incident_raw.parquet"))
+    shared = dict(cards._findings(insights.shared_counts(rows)))
+    for card, finding in cards._findings(rows):
+        assert finding.first() == shared[card].first(), card

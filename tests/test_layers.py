@@ -95,3 +95,13 @@ def test_area_filter_without_a_readable_value_matches_nothing():
     assert Slice.of(districts="").districts == ()
     assert Slice.of(districts="x").districts == (-1,)
     assert Slice.of(districts="x,7").districts == (7,)
+
+
+def test_cyclic_time_puts_neighbours_close(spark):
+    import math
+    from blotter.operators.star import time_enriched
+    day = F.col("date") == dt.date(2024, 12, 31)
+    rows = {r["hour"]: r for r in time_enriched(dim_time(spark)).where(day).collect()}
+    for hour, row in rows.items():
+        want = [math.sin(2 * math.pi * 11 / 12), math.cos(2 * math.pi * 11 / 12), math.sin(2 * math.pi * hour / 24), math.cos(2 * math.pi * hour / 24)]
+        assert all(abs(row[c] - w) < 1e-12 for c, w in zip(("month_sin", "month_cos", "hour_sin", "hour_cos"), want))
