@@ -1,14 +1,15 @@
 """A Katz backoff language model over words, learnt and applied by Spark.
 
-Counts of words and of word pairs are one table, partitioned by order. Small
-counts are discounted by Good-Turing; what a context saves that way is spread
-over the words not seen after it, in proportion to their own probability, so
-the probabilities after every context sum to one exactly.
-
-All words and pairs are counted, and texts are scored by joins with these tables.
-Words and pairs that make up SHARE of all tokens or more can't be more than
-1 / SHARE, so they fit in every task at any corpus size. There they are looked up
-without a join, which gives the same score with fewer rows to shuffle.
+Small counts of words and word pairs are discounted by Good-Turing; what a context
+saves that way is spread over the words not seen after it, in proportion to their
+own probability, so the probabilities after every context sum to one exactly.
+
+Texts are cut into blocks. A block knows its distinct words and pairs, sends their
+counts to the parts of two tables (dealt out by a hash of word or pair), and gets
+the corpus' counts back in the same order. A word or pair is one entry a block,
+however often it occurs, and a part holds a bounded number of entries, so frequent
+ones do not gather in one task. Each pair is owned by one of its blocks, which adds
+it to its context's weight; the weights come back to the blocks in the same way.
 """
 
 from __future__ import annotations
@@ -17,15 +18,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.texts import map_texts, text_bytes, word_hashes
-from blotter.session import new_folder
+from blotter.llm.texts import STEP, map_texts, mix, text_bytes, word_hashes
+from blotter.session import new_folder, remove_folder, without_old_shuffles
 
-SHARE = 5e-7
 DISCOUNTED = 5
 START, END = np.uint64(1), np.uint64(2)
+# About as many words, and as many pairs, go to one part.
+PART_ENTRIES = 2_000_000
+COUNTS = "`order` int, part bigint, block bigint, n binary, owned binary, stats array<bigint>"
+WEIGHTS = "part bigint, block bigint, weights binary"
+# How many words or pairs occur once, twice and so on up to DISCOUNTED + 1 times; how many there are; their occurrences.
+NO_STATS = [0] * (DISCOUNTED + 3)
 
 
 def discounts(how_many: dict[int, int]) -> np.ndarray:
@@ -43,192 +50,219 @@ def discounts(how_many: dict[int, int]) -> np.ndarray:
     return factors
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, token and the token before it, for every word and each text's end."""
-    words, first = word_hashes(*text_bytes(texts), lower=True)
-    token = np.insert(words, first[1:], END)
-    owner = np.repeat(np.arange(len(texts)), np.diff(first) + 1)
-    before = np.append(START, token[:-1])[:len(token)]
-    before[np.diff(owner, prepend=-1) > 0] = START
-    return owner, token, before
-
-
-def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Place of each value in a sorted table; -1 if it isn't there."""
-    if not len(table):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[at] == values, at, -1)
-
-
-@dataclass
+@dataclass(frozen=True)
 class KatzModel:
-    """Where the tables lie, the discounts, and frequent words and pairs with their backoff weights for every task."""
+    """Size of the corpus learnt from, the discounts of its words and pairs, and what words never seen share."""
 
-    table: str
     tokens: int
     types: int
     word_discounts: np.ndarray
     pair_discounts: np.ndarray
-    scale: float
     unknown: float
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    pairs: np.ndarray
-    pair_logs: np.ndarray
-    backoff_logs: np.ndarray
+    scale: float
 
     def word_probability(self, count: np.ndarray) -> np.ndarray:
         """Probability of words by their count; all unknown words together have `unknown`."""
-        factor = np.where(count > DISCOUNTED, 1.0, self.word_discounts[np.minimum(count, DISCOUNTED)])
-        return np.where(count > 0, factor * count / max(self.tokens, 1) * self.scale, self.unknown)
-
-
-def _count(texts: DataFrame, keys_of, names: list[str]) -> DataFrame:
-    """Sum the keys (one array for each of `names`) that `keys_of` finds in each block; equal keys of a block are one row."""
-    def run(block: pa.RecordBatch) -> pa.RecordBatch:
-        keys = keys_of(block.column("text"))
-        order = np.lexsort(keys)
-        keys = [key[order] for key in keys]
-        new = np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0))[:len(order)]
-        n = np.diff(np.append(np.flatnonzero(new), len(order)))
-        return pa.RecordBatch.from_arrays([*(pa.array(key[new].view(np.int64)) for key in keys), pa.array(n)], [*names, "n"])
-
-    schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
-    return map_texts(texts, "text", run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
-
-
-def _counts_of_counts(rows: DataFrame) -> dict[int, int]:
-    found = rows.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count(F.lit(1)).alias("k")).collect()
-    return {int(row["n"]): int(row["k"]) for row in found}
-
-
-def train(docs: DataFrame, text: str = "text") -> KatzModel:
-    """Learn from all texts of `docs` (A-Z count as a-z); null and empty ones are just an end. No rows is fine."""
-    texts = docs.select(F.col(text).alias("text"))
-    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "ngrams")
-    _count(texts, lambda column: tokens_of(column)[1:2], ["key"]).write.parquet(f"{folder}/order=1")
-    words = spark.read.parquet(f"{folder}/order=1")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
-                      F.coalesce(F.sum(F.when(F.col("key") == int(END), F.col("n"))), F.lit(0))).first()
-    tokens, types, texts_seen = map(int, total)
-    factors, least = discounts(_counts_of_counts(words)), max(1.0, SHARE * tokens)
-    found = words.where(F.col("n") >= least).toArrow()
-    frequent = np.append(found["key"].to_numpy().view(np.uint64), START)
-    counts = np.append(found["n"].to_numpy(), texts_seen)
-    order = np.argsort(frequent)
-    frequent, counts = frequent[order], counts[order]
-
-    _count(texts, lambda column: tokens_of(column)[:0:-1], ["before", "token"]).write.parquet(f"{folder}/order=2")
-    pairs = spark.read.parquet(f"{folder}/order=2")
-    held = words.groupBy(F.least("n", F.lit(DISCOUNTED + 1)).alias("r")).agg(F.sum("n").alias("n")).collect()
-    mass = sum((factors[row["r"]] if row["r"] <= DISCOUNTED else 1.0) * int(row["n"]) for row in held) / max(tokens, 1)
-    unknown = max(1 - mass, 1 / (tokens + 1))
-    model = KatzModel(folder, tokens, types, factors, discounts(_counts_of_counts(pairs)),
-                      (1 - unknown) / mass if mass else 0.0, unknown, frequent, counts, np.zeros(0, np.int64), np.zeros(0),
-                      np.zeros(len(frequent)))
-    # One event more than was seen after each context leaves something for words never seen there.
-    followed = pairs.join(words.select(F.col("key").alias("token"), F.col("n").alias("word_n")), "token")
-    followed.groupBy("before").agg(
-        F.sum("n").alias("total"), F.sum(_discounted(F.col("n"), model.pair_discounts)).alias("spent"),
-        F.sum(_word_probability(model, F.col("word_n"))).alias("lower")).select(
-        "before", "total", F.log10((1 - F.col("spent") / (F.col("total") + 1)) / F.greatest(
-            1 - F.col("lower"), F.lit(float(unknown)))).alias("backoff")).write.parquet(f"{folder}/contexts")
-    contexts = spark.read.parquet(f"{folder}/contexts").where((F.col("total") >= least) | (F.col("before") == int(START))).toArrow()
-    model.backoff_logs[_find(frequent, contexts["before"].to_numpy().view(np.uint64))] = contexts["backoff"].to_numpy()
-    often = pairs.where(F.col("n") >= least).select(
-        "before", "token", _discounted(F.col("n"), model.pair_discounts).alias("n")).toArrow()
-    left, right = (_find(frequent, often[name].to_numpy().view(np.uint64)) for name in ("before", "token"))
-    codes = left * len(frequent) + right
-    order = np.argsort(codes)
-    model.pairs = codes[order]
-    model.pair_logs = np.log10(often["n"].to_numpy() / (counts[left] + 1))[order]
-    return model
-
-
-def _discounted(count: Column, factors: np.ndarray) -> Column:
-    """A count times its Good-Turing factor."""
-    factor = F.lit(1.0)
-    for r in range(1, DISCOUNTED + 1):
-        factor = F.when(count == r, F.lit(float(factors[r]))).otherwise(factor)
-    return factor * count
+        return np.where(count > 0, discounted(count, self.word_discounts) * self.scale, self.unknown)
 
 
-def _word_probability(model: KatzModel, count: Column) -> Column:
-    """`KatzModel.word_probability` as a Spark expression; null counts are unknown words."""
-    known = _discounted(count, model.word_discounts) / F.lit(float(max(model.tokens, 1))) * F.lit(float(model.scale))
-    return F.when(count.isNull(), F.lit(float(model.unknown))).otherwise(known)
+def model_of(words: list[int], pairs: list[int]) -> KatzModel:
+    """The model's figures from those of all words and pairs (see NO_STATS)."""
+    factors, types, tokens = discounts(dict(enumerate(words[:-2], 1))), *words[-2:]
+    saved = sum((1 - factors[r]) * r * words[r - 1] for r in range(1, DISCOUNTED + 1))
+    unknown = max(saved / max(tokens, 1), 1 / (tokens + 1))
+    return KatzModel(tokens, types, factors, discounts(dict(enumerate(pairs[:-2], 1))), unknown, (1 - unknown) / max(tokens - saved, 1))
 
 
-def score(docs: DataFrame, model: KatzModel, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """`key`, n_tokens, n_known, base_score and score (log10 probabilities of the whole text) of each row.
+def discounted(count: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Counts times their Good-Turing factors."""
+    return count * np.where(count > DISCOUNTED, 1.0, factors[np.minimum(count, DISCOUNTED)])
 
-    The base is a unigram model with one added to every count. A null or empty
-    text is its end alone. Repeated rows and null keys stay.
-    """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
-    frequent, pairs = model.frequent, model.pairs
-    word_logs, counts = np.log10(np.maximum(model.word_probability(model.frequent_counts), 1e-300)), model.frequent_counts
-    pair_logs, backoff_logs, size = model.pair_logs, model.backoff_logs, len(model.frequent)
-
-    def look_up(block: pa.RecordBatch) -> pa.RecordBatch:
-        """A row for each text with what the frequent words and pairs give, and one for each pair that isn't frequent."""
-        owner, token, before = tokens_of(block.column("text"))
-        left, right = _find(frequent, before), _find(frequent, token)
-        pair = np.where((left >= 0) & (right >= 0), _find(pairs, left * size + right), -1)
-        rare, other = right < 0, pair < 0
-        logs = np.where(other, 0.0, pair_logs[pair]) if len(pairs) else np.zeros(len(token))
-        base = np.where(rare, 0.0, np.log10(counts[right] + 1.0))
-        add = [np.bincount(owner, weights=w, minlength=block.num_rows) for w in (base, logs)]
-        number = [np.bincount(owner[mask], minlength=block.num_rows) for mask in (slice(None), ~rare)]
-        texts = pa.StructArray.from_arrays([block.column("key"), *map(pa.array, [*number, *add])],
-                                           ["key", "n_tokens", "n_known", "base", "logs"])
-        row = block.column("row").to_numpy()
-        # Nothing follows an end, so a text's own row meets no pair; its number spreads these rows over all tasks.
-        return pa.RecordBatch.from_arrays([
-            pa.array(np.append(row, row[owner[other]])),
-            pa.array(np.append(np.full(len(row), END), before[other]).view(np.int64)),
-            pa.array(np.append(row, token[other].view(np.int64))),
-            pa.concat_arrays([texts, pa.nulls(int(other.sum()), texts.type)])], ["row", "before", "token", "text"])
-
-    def settle(batches):
-        """Add the log of each pair whose words are frequent; the others keep their words, to be looked up."""
-        for batch in batches:
-            before, token = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "token"))
-            seen = batch.column("seen").to_numpy(zero_copy_only=False)
-            left, right, met = _find(frequent, before), _find(frequent, token), ~np.isnan(seen)
-            log = np.where(met, seen - np.log10(counts[left] + 1.0), backoff_logs[left] + word_logs[right])
-            own = before == END
-            still = ((left < 0) | (right < 0)) & ~own
+
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(values).tobytes())
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
+def _cut(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """A block of texts as one row: its distinct words, and the number of each token's word in them."""
+    words, first = word_hashes(*text_bytes(texts.column("text")), lower=True)
+    words, token = np.unique(np.concatenate([[START], np.insert(words, first[1:], END)]), return_inverse=True)
+    about = pa.StructArray.from_arrays([texts.column("key"), texts.column("learnt"), pa.array(np.diff(first) + 1)], ["key", "learnt", "n_tokens"])
+    return pa.RecordBatch.from_arrays([
+        texts.column("row").slice(0, 1), pa.ListArray.from_arrays([0, len(about)], about),
+        pa.array([words.tobytes()], pa.binary()), pa.array([_packed(token[1:].astype(np.int32))], pa.binary())], ["block", "texts", "words", "tokens"])
+
+
+class Block:
+    """The words, pairs and texts of one block. Words and pairs are in the order of their hashes."""
+
+    def __init__(self, texts: pa.StructArray, words: bytes, tokens: bytes):
+        self.words, self.token = np.frombuffer(words, np.uint64), _unpacked(tokens, np.int32)
+        self.n_tokens = texts.field("n_tokens").to_numpy()
+        self.text = np.repeat(np.arange(len(texts)), self.n_tokens)
+        self.learnt = texts.field("learnt").to_numpy(zero_copy_only=False)[self.text]
+        before = np.append(np.int32(0), self.token[:-1])
+        before[np.cumsum(self.n_tokens) - self.n_tokens] = np.searchsorted(self.words, START)
+        self.pairs, first, self.pair = np.unique(mix(self.words[before] * STEP + self.words[self.token]), return_index=True, return_inverse=True)
+        self.before, self.after = before[first], self.token[first]
+
+    def contexts(self, n_words: np.ndarray) -> np.ndarray:
+        """How often something follows each word: as often as it occurs; as many texts start as end."""
+        total = n_words.copy()
+        total[np.searchsorted(self.words, START)] = n_words[np.searchsorted(self.words, END)]
+        return total
+
+
+def _to_parts(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The parts that sorted keys go to, and where each part's keys start and end."""
+    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+    return part[starts].astype(np.int64), starts, np.append(starts[1:], len(part)).astype(np.int64)
+
+
+def _send_counts(batches, parts: int):
+    """How often each block's words and pairs occur in the texts learnt from, a row for each part."""
+    for row in _blocks(batches):
+        number, block = row
+        for order, keys, found in ((1, block.words, block.token), (2, block.pairs, block.pair)):
+            count = np.bincount(found[block.learnt], minlength=len(keys))
+            part, starts, ends = _to_parts(keys, parts)
             yield pa.RecordBatch.from_arrays([
-                batch.column("row"), pa.array(before.view(np.int64), mask=~still), pa.array(token.view(np.int64), mask=~still),
-                pa.array(right < 0, mask=~still), pa.array(seen, mask=~still | ~met), pa.array(np.where(still | own, 0.0, log)),
-                batch.column("text")], ["row", "before", "token", "rare", "seen", "log", "text"])
-
-    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "scores")
-    of_text = f"struct<key: {rows.schema['key'].dataType.simpleString()}, n_tokens: bigint, n_known: bigint, base: double, logs: double>"
-    found = map_texts(rows, "text", look_up, f"row bigint, before bigint, token bigint, text {of_text}").join(
-        spark.read.parquet(f"{model.table}/order=2"), ["before", "token"], "left")
-    found = found.select("row", "before", "token", F.coalesce(F.log10(_discounted(F.col("n"), model.pair_discounts)), F.lit(
-        float("nan"))).alias("seen"), "text").mapInArrow(
-        settle, f"row bigint, before bigint, token bigint, rare boolean, seen double, log double, text {of_text}")
-    found.groupBy("row", "before", "token", "rare", "seen", "text").agg(
-        F.sum("log").alias("log"), F.count(F.lit(1)).alias("times")).write.parquet(folder)
-    found = spark.read.parquet(folder)
-    words = spark.read.parquet(f"{model.table}/order=1").select(F.col("key").alias("token"), F.col("n").alias("word_n"))
-    contexts = spark.read.parquet(f"{model.table}/contexts")
-    rare = found.where("before is not null").join(words, "token", "left").join(contexts, "before", "left")
-    log = F.when(F.col("seen").isNotNull(), F.col("seen") - F.log10(F.col("total") + 1.0)).otherwise(
-        F.coalesce("backoff", F.lit(0.0)) + F.log10(_word_probability(model, F.col("word_n"))))
-    rare = rare.select(
-        "row", F.when(F.col("rare") & F.col("word_n").isNotNull(), F.col("times")).otherwise(0).alias("known"),
-        F.when(F.col("rare"), F.col("times") * F.log10(F.coalesce("word_n", F.lit(0)) + 1.0)).otherwise(0.0).alias("base"),
-        (F.col("times") * log).alias("log"))
-    settled = found.where("before is null and text is null").select("row", F.lit(0).cast("bigint"), F.lit(0.0), "log")
-    more = rare.union(settled).groupBy("row").agg(
-        F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("log").alias("more_logs"))
-    share = float(np.log10(float(model.tokens + model.types + 1)))
-    return found.where("text is not null").select("row", "text.*").join(more, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * share).alias("base_score"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))).alias("score"))
+                pa.array(np.full(len(part), order, np.int32)), pa.array(part), pa.array(np.full(len(part), number)),
+                pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                pa.array([_packed(count[a:b]) for a, b in zip(starts, ends)], pa.binary())], ["order", "part", "block", "keys", "n"])
+
+
+def _blocks(batches):
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            yield row["block"].as_py(), Block(row["texts"].values, row["words"].as_py(), row["tokens"].as_py())
+
+
+def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each distinct key of some blocks first stands, each entry's key by number, and where the blocks' entries end."""
+    keys = [np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()]
+    _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    return first, place, np.cumsum([len(k) for k in keys])[:-1]
+
+
+def _add_counts(rows: pa.Table) -> pa.Table:
+    """One part's counts over all blocks, for each block again; the first block with a word or pair owns it."""
+    first, place, ends = _joined(rows)
+    count = np.concatenate([_unpacked(n, np.int64) for n in rows.column("n").to_pylist()])
+    total = np.bincount(place, weights=count).astype(np.int64)
+    owned = np.zeros(len(place), bool)
+    owned[first] = True
+    stats = [*np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1], np.count_nonzero(total), total.sum()]
+    each = [stats if i == 0 else NO_STATS for i in range(rows.num_rows)]
+    return pa.table({"order": rows.column("order"), "part": rows.column("part"), "block": rows.column("block"),
+                     "n": pa.array(map(_packed, np.split(total[place], ends)), pa.binary()),
+                     "owned": pa.array(map(_packed, np.split(owned, ends)), pa.binary()), "stats": pa.array(each, pa.list_(pa.int64()))})
+
+
+def _answers(rows: pa.Table, name: str, kind: type, order: int | None = None) -> np.ndarray:
+    """What all parts answered a block, in the order of its keys."""
+    found = zip(rows.column("part").to_pylist(), rows.column("order").to_pylist(), rows.column(name).to_pylist())
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(data, kind) for _, o, data in sorted(f for f in found if f[1] == order))])
+
+
+def _one_block(rows: pa.Table) -> Block:
+    return next(_blocks(rows.combine_chunks().to_batches()))[1]
+
+
+def _send_weights(rows: pa.Table, counts: pa.Table, model: KatzModel, parts: int) -> pa.Table:
+    """What a block's own pairs take from their contexts, and of which contexts it needs the weight."""
+    block = _one_block(rows)
+    n_words, n_pairs = (_answers(counts, "n", np.int64, order) for order in (1, 2))
+    own = _answers(counts, "owned", bool, 2) & (n_pairs > 0)
+    before, size = block.before[own], len(block.words)
+    # One event more than was seen after each context leaves something for words never seen there.
+    spent = discounted(n_pairs[own], model.pair_discounts) / (block.contexts(n_words)[before] + 1)
+    spent = np.bincount(before, weights=spent, minlength=size)
+    lower = np.bincount(before, weights=model.word_probability(n_words[block.after[own]]), minlength=size)
+    needed = _needed(block, n_pairs)
+    some = np.flatnonzero((spent > 0) | needed)
+    part, starts, ends = _to_parts(block.words[some], parts)
+    pack = lambda values: pa.array([_packed(values[some[a:b]]) for a, b in zip(starts, ends)], pa.binary())
+    return pa.table({"part": part, "block": pa.array([rows.column("block")[0].as_py()] * len(part), pa.int64()),
+                     "keys": pa.array([block.words[some[a:b]].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                     "spent": pack(spent), "lower": pack(lower), "needed": pack(needed)})
+
+
+def _needed(block: Block, n_pairs: np.ndarray) -> np.ndarray:
+    """Which words stand before one that never followed them in the texts learnt from."""
+    needed = np.zeros(len(block.words), bool)
+    needed[block.before[n_pairs == 0]] = True
+    return needed
+
+
+def _add_weights(rows: pa.Table, unknown: float) -> pa.Table:
+    """One part's backoff weights (log10), for each block those that it needs."""
+    _, place, ends = _joined(rows)
+    spent, lower = (np.bincount(place, weights=np.concatenate([_unpacked(v, np.float64) for v in rows.column(name).to_pylist()]))
+                    for name in ("spent", "lower"))
+    weight = np.log10((1 - spent) / np.maximum(1 - lower, unknown))
+    needed = [_unpacked(v, bool) for v in rows.column("needed").to_pylist()]
+    return pa.table({"part": rows.column("part"), "block": rows.column("block"),
+                     "weights": pa.array([_packed(w[n]) for w, n in zip(np.split(weight[place], ends), needed)], pa.binary())})
+
+
+def _score_block(rows: pa.Table, answers: pa.Table, model: KatzModel) -> pa.Table:
+    """The scores of a block's texts: each pair's own probability if it was seen, else its context's weight times the word's."""
+    block = _one_block(rows)
+    n_words, n_pairs = (_answers(answers, "n", np.int64, order) for order in (1, 2))
+    weight = np.zeros(len(block.words))
+    weight[_needed(block, n_pairs)] = _answers(answers, "weights", np.float64)
+    with np.errstate(divide="ignore"):
+        seen = np.log10(discounted(n_pairs, model.pair_discounts)) - np.log10(block.contexts(n_words)[block.before] + 1.0)
+    log = np.where(n_pairs > 0, seen, weight[block.before] + np.log10(model.word_probability(n_words[block.after])))
+    n = n_words[block.token]
+    add = lambda values: np.bincount(block.text, weights=values, minlength=len(block.n_tokens))
+    texts = rows.column("texts").combine_chunks().flatten()
+    return pa.table({"key": texts.field("key"), "n_tokens": block.n_tokens, "n_known": add(n > 0).astype(np.int64),
+                     "base_score": add(np.log10(n + 1.0)) - block.n_tokens * np.log10(float(model.tokens + model.types + 1)),
+                     "score": add(log[block.pair])})
+
+
+def score(docs: DataFrame, learnt: Column, text: str = "text", key: str = "doc_id") -> tuple[DataFrame, KatzModel]:
+    """`key`, n_tokens, n_known, base_score and score (log10 probabilities of the whole text) of each row, and the model.
+
+    The model learns from the rows where `learnt` is true (A-Z count as a-z). The base
+    is a unigram model with one added to every count. A null or empty text is its end
+    alone. Repeated rows and null keys stay; no rows at all, or none to learn from, is
+    fine. The tables of counts and weights lie in the shared folder until all texts
+    are scored.
+    """
+    spark, work = docs.sparkSession, new_folder(docs.sparkSession, "ngrams")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learnt, F.lit(False)).alias("learnt"),
+                       F.monotonically_increasing_id().alias("row"))
+    kind = rows.schema["key"].dataType.simpleString()
+
+    def stored(rows: DataFrame, name: str, *by: str) -> DataFrame:
+        rows.write.partitionBy(*by).parquet(f"{work}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{work}/{name}")
+
+    with without_old_shuffles(spark):
+        blocks = stored(map_texts(rows, "text", _cut, f"block bigint, texts array<struct<key: {kind}, learnt: boolean, n_tokens: bigint>>, "
+                                                      "words binary, tokens binary"), "blocks")
+        tokens = blocks.agg(F.sum(F.aggregate("texts", F.lit(0).cast("bigint"), lambda n, t: n + t["n_tokens"]))).first()[0] or 0
+        parts = tokens // PART_ENTRIES + 1
+        sent = blocks.mapInArrow(lambda batches: _send_counts(batches, parts), "`order` int, part bigint, block bigint, keys binary, n binary")
+        counts = stored(sent.groupBy("order", "part").applyInArrow(_add_counts, COUNTS), "counts", "order")
+        stats = {row[0]: row[1:] for row in counts.groupBy("order").agg(*[F.sum(F.col("stats")[i]) for i in range(len(NO_STATS))]).collect()}
+        model = model_of(*(stats.get(order, NO_STATS) for order in (1, 2)))
+        sent = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+            lambda rows, counts: _send_weights(rows, counts, model, parts), "part bigint, block bigint, keys binary, spent binary, lower binary, needed binary")
+        weights = stored(sent.groupBy("part").applyInArrow(lambda rows: _add_weights(rows, model.unknown), WEIGHTS), "weights")
+        answers = counts.drop("owned", "stats").unionByName(weights, allowMissingColumns=True)
+        scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+            lambda rows, answers: _score_block(rows, answers, model), f"key {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
+        scores = stored(scores, "scores").withColumnRenamed("key", key)
+    for name in ("blocks", "counts", "weights"):
+        remove_folder(spark, f"{work}/{name}")
+    return scores, model

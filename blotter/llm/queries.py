@@ -91,10 +91,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(_part("doc_id", 7) == 2, F.lit(False))
-    model = katz.train(docs.where(~held_out))
-    return katz.score(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+    scores, model = katz.score(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

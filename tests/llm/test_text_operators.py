@@ -140,23 +140,9 @@ def test_passages_seen_earlier_are_removed(docs, span):
     assert rows_of(got, "doc_id", "n_words", "n_removed", "kept") == sorted(want, key=str)
 
 
-def test_katz_probabilities_sum_to_one(docs):
-    model = katz.train(docs)
-    words = [i for i, w in enumerate(model.frequent) if w != katz.START]
-    single = model.word_probability(model.frequent_counts)
-    assert abs(single[words].sum() + model.unknown - 1) < 1e-9
-    for left in range(len(model.frequent)):
-        seen = {int(p) % len(model.frequent): 10 ** x for p, x in zip(model.pairs, model.pair_logs) if p // len(model.frequent) == left}
-        backoff = 10 ** model.backoff_logs[left]
-        assert abs(sum(seen.get(i, backoff * single[i]) for i in words) + backoff * model.unknown - 1) < 1e-9
-    scores = katz.score(docs, model).collect()
-    assert len(scores) == len(DOCS) and all(row["score"] < 0 for row in scores)
-    assert katz.score(docs, katz.train(docs.limit(0))).where("n_known = 0").count() == len(DOCS)
-
-
-@pytest.mark.parametrize("share", [katz.SHARE, 0.02, 0.9])
-def test_katz_scores_use_every_pair(spark, docs, monkeypatch, share):
-    monkeypatch.setattr(katz, "SHARE", share)
+@pytest.mark.parametrize("entries", [katz.PART_ENTRIES, 3])
+def test_katz_scores_and_probabilities(spark, docs, monkeypatch, entries):
+    monkeypatch.setattr(katz, "PART_ENTRIES", entries)
     learnt = [["<", *WORD.findall(lower(t)), ">"] for k, t in DOCS if k != 8]
     words, pairs = Counter(w for t in learnt for w in t[1:]), Counter(p for t in learnt for p in zip(t, t[1:]))
     contexts, total = Counter(w for t in learnt for w in t[:-1]), sum(words.values())
@@ -178,13 +164,24 @@ def test_katz_scores_use_every_pair(spark, docs, monkeypatch, share):
         backoff = (1 - spent) / max(1 - sum(single[p[1]] for p in after), unknown)
         return math.log10(backoff * single.get(word, unknown))
 
+    # What may follow a context: every word seen anywhere, and all others together.
+    for context in contexts:
+        assert abs(sum(10 ** log(context, word) for word in [*single, None]) - 1) < 1e-9
     want = []
     for key, text in DOCS:
         tokens = ["<", *WORD.findall(lower(text)), ">"]
         times = Counter(zip(tokens, tokens[1:]))
-        want.append((key, len(tokens) - 1, sum(w in words for w in tokens[1:]), round(sum(n * log(*p) for p, n in times.items()), 4)))
-    scores = katz.score(docs, katz.train(docs.where("doc_id is null or doc_id != 8"))).withColumn("score", F.round("score", 4))
-    assert rows_of(scores, "doc_id", "n_tokens", "n_known", "score") == sorted(want, key=str)
+        base = sum(math.log10((words[w] + 1) / (total + len(words) + 1)) for w in tokens[1:])
+        want.append((key, len(tokens) - 1, sum(w in words for w in tokens[1:]), round(base, 4), round(sum(n * log(*p) for p, n in times.items()), 4)))
+    scores, model = katz.score(docs, F.coalesce(F.col("doc_id"), F.lit(0)) != 8)
+    scores = scores.withColumns({c: F.round(c, 4) for c in ("base_score", "score")})
+    assert (model.tokens, model.types) == (total, len(words))
+    assert rows_of(scores, "doc_id", "n_tokens", "n_known", "base_score", "score") == sorted(want, key=str)
+
+
+def test_katz_without_rows_to_learn_from(docs):
+    assert katz.score(docs, F.lit(False))[0].where("n_known = 0 and score <= 0").count() == len(DOCS)
+    assert katz.score(docs.limit(0), F.lit(True))[0].count() == 0
 
 
 def test_toxic_texts_are_told_apart(spark):
