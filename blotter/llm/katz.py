@@ -18,19 +18,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm import exchange
+from blotter.llm.exchange import answered, gathered, packed, sent, to_blocks, to_parts, unpacked
 from blotter.llm.texts import STEP, map_texts, mix, text_bytes, word_hashes
 from blotter.session import new_folder, remove_folder, without_old_shuffles
 
 DISCOUNTED = 5
 START, END = np.uint64(1), np.uint64(2)
-# About as many words, and as many pairs, go to one part.
-PART_ENTRIES = 2_000_000
 COUNTS = "`order` int, part bigint, block bigint, n binary, owned binary, stats array<bigint>"
-WEIGHTS = "part bigint, block bigint, weights binary"
+WEIGHTS = "`order` int, part bigint, block bigint, weights binary, needed binary"
 # How many words or pairs occur once, twice and so on up to DISCOUNTED + 1 times; how many there are; their occurrences.
 NO_STATS = [0] * (DISCOUNTED + 3)
 
@@ -79,14 +78,6 @@ def discounted(count: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return count * np.where(count > DISCOUNTED, 1.0, factors[np.minimum(count, DISCOUNTED)])
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes())
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
-
-
 def _cut(texts: pa.RecordBatch) -> pa.RecordBatch:
     """A block of texts as one row: its distinct words, and the number of each token's word in them."""
     words, first = word_hashes(*text_bytes(texts.column("text")), lower=True)
@@ -94,14 +85,14 @@ def _cut(texts: pa.RecordBatch) -> pa.RecordBatch:
     about = pa.StructArray.from_arrays([texts.column("key"), texts.column("learnt"), pa.array(np.diff(first) + 1)], ["key", "learnt", "n_tokens"])
     return pa.RecordBatch.from_arrays([
         texts.column("row").slice(0, 1), pa.ListArray.from_arrays([0, len(about)], about),
-        pa.array([words.tobytes()], pa.binary()), pa.array([_packed(token[1:].astype(np.int32))], pa.binary())], ["block", "texts", "words", "tokens"])
+        pa.array([words.tobytes()], pa.binary()), pa.array([packed(token[1:].astype(np.int32))], pa.binary())], ["block", "texts", "words", "tokens"])
 
 
 class Block:
     """The words, pairs and texts of one block. Words and pairs are in the order of their hashes."""
 
     def __init__(self, texts: pa.StructArray, words: bytes, tokens: bytes):
-        self.words, self.token = np.frombuffer(words, np.uint64), _unpacked(tokens, np.int32)
+        self.words, self.token = np.frombuffer(words, np.uint64), unpacked(tokens, np.int32)
         self.n_tokens = texts.field("n_tokens").to_numpy()
         self.text = np.repeat(np.arange(len(texts)), self.n_tokens)
         self.learnt = texts.field("learnt").to_numpy(zero_copy_only=False)[self.text]
@@ -117,24 +108,11 @@ class Block:
         return total
 
 
-def _to_parts(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The parts that sorted keys go to, and where each part's keys start and end."""
-    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
-    return part[starts].astype(np.int64), starts, np.append(starts[1:], len(part)).astype(np.int64)
-
-
 def _send_counts(batches, parts: int):
-    """How often each block's words and pairs occur in the texts learnt from, a row for each part."""
-    for row in _blocks(batches):
-        number, block = row
+    """How often each block's words (order 1) and pairs (order 2) occur in the texts learnt from."""
+    for number, block in _blocks(batches):
         for order, keys, found in ((1, block.words, block.token), (2, block.pairs, block.pair)):
-            count = np.bincount(found[block.learnt], minlength=len(keys))
-            part, starts, ends = _to_parts(keys, parts)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(part), order, np.int32)), pa.array(part), pa.array(np.full(len(part), number)),
-                pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                pa.array([_packed(count[a:b]) for a, b in zip(starts, ends)], pa.binary())], ["order", "part", "block", "keys", "n"])
+            yield to_parts(number, order, parts, keys, n=np.bincount(found[block.learnt], minlength=len(keys)))
 
 
 def _blocks(batches):
@@ -144,31 +122,16 @@ def _blocks(batches):
             yield row["block"].as_py(), Block(row["texts"].values, row["words"].as_py(), row["tokens"].as_py())
 
 
-def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each distinct key of some blocks first stands, each entry's key by number, and where the blocks' entries end."""
-    keys = [np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()]
-    _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    return first, place, np.cumsum([len(k) for k in keys])[:-1]
-
-
 def _add_counts(rows: pa.Table) -> pa.Table:
     """One part's counts over all blocks, for each block again; the first block with a word or pair owns it."""
-    first, place, ends = _joined(rows)
-    count = np.concatenate([_unpacked(n, np.int64) for n in rows.column("n").to_pylist()])
+    keys, count = gathered(rows, n=np.int64)
+    _, first, place = np.unique(keys, return_index=True, return_inverse=True)
     total = np.bincount(place, weights=count).astype(np.int64)
     owned = np.zeros(len(place), bool)
     owned[first] = True
     stats = [*np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1], np.count_nonzero(total), total.sum()]
     each = [stats if i == 0 else NO_STATS for i in range(rows.num_rows)]
-    return pa.table({"order": rows.column("order"), "part": rows.column("part"), "block": rows.column("block"),
-                     "n": pa.array(map(_packed, np.split(total[place], ends)), pa.binary()),
-                     "owned": pa.array(map(_packed, np.split(owned, ends)), pa.binary()), "stats": pa.array(each, pa.list_(pa.int64()))})
-
-
-def _answers(rows: pa.Table, name: str, kind: type, order: int | None = None) -> np.ndarray:
-    """What all parts answered a block, in the order of its keys."""
-    found = zip(rows.column("part").to_pylist(), rows.column("order").to_pylist(), rows.column(name).to_pylist())
-    return np.concatenate([np.zeros(0, kind), *(_unpacked(data, kind) for _, o, data in sorted(f for f in found if f[1] == order))])
+    return to_blocks(rows, n=total[place], owned=owned).append_column("stats", pa.array(each, pa.list_(pa.int64())))
 
 
 def _one_block(rows: pa.Table) -> Block:
@@ -178,20 +141,17 @@ def _one_block(rows: pa.Table) -> Block:
 def _send_weights(rows: pa.Table, counts: pa.Table, model: KatzModel, parts: int) -> pa.Table:
     """What a block's own pairs take from their contexts, and of which contexts it needs the weight."""
     block = _one_block(rows)
-    n_words, n_pairs = (_answers(counts, "n", np.int64, order) for order in (1, 2))
-    own = _answers(counts, "owned", bool, 2) & (n_pairs > 0)
+    n_words, n_pairs = (answered(counts, "n", np.int64, order) for order in (1, 2))
+    own = answered(counts, "owned", bool, 2) & (n_pairs > 0)
     before, size = block.before[own], len(block.words)
     # One event more than was seen after each context leaves something for words never seen there.
     spent = discounted(n_pairs[own], model.pair_discounts) / (block.contexts(n_words)[before] + 1)
     spent = np.bincount(before, weights=spent, minlength=size)
     lower = np.bincount(before, weights=model.word_probability(n_words[block.after[own]]), minlength=size)
     needed = _needed(block, n_pairs)
-    some = np.flatnonzero((spent > 0) | needed)
-    part, starts, ends = _to_parts(block.words[some], parts)
-    pack = lambda values: pa.array([_packed(values[some[a:b]]) for a, b in zip(starts, ends)], pa.binary())
-    return pa.table({"part": part, "block": pa.array([rows.column("block")[0].as_py()] * len(part), pa.int64()),
-                     "keys": pa.array([block.words[some[a:b]].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                     "spent": pack(spent), "lower": pack(lower), "needed": pack(needed)})
+    some = (spent > 0) | needed
+    return pa.Table.from_batches([to_parts(rows.column("block")[0].as_py(), 3, parts, block.words[some],
+                                           spent=spent[some], lower=lower[some], needed=needed[some])])
 
 
 def _needed(block: Block, n_pairs: np.ndarray) -> np.ndarray:
@@ -202,22 +162,20 @@ def _needed(block: Block, n_pairs: np.ndarray) -> np.ndarray:
 
 
 def _add_weights(rows: pa.Table, unknown: float) -> pa.Table:
-    """One part's backoff weights (log10), for each block those that it needs."""
-    _, place, ends = _joined(rows)
-    spent, lower = (np.bincount(place, weights=np.concatenate([_unpacked(v, np.float64) for v in rows.column(name).to_pylist()]))
-                    for name in ("spent", "lower"))
+    """One part's backoff weights (log10) for each block; zero where the block doesn't need it."""
+    keys, spent, lower, needed = gathered(rows, spent=np.float64, lower=np.float64, needed=bool)
+    _, place = np.unique(keys, return_inverse=True)
+    spent, lower = (np.bincount(place, weights=values) for values in (spent, lower))
     weight = np.log10((1 - spent) / np.maximum(1 - lower, unknown))
-    needed = [_unpacked(v, bool) for v in rows.column("needed").to_pylist()]
-    return pa.table({"part": rows.column("part"), "block": rows.column("block"),
-                     "weights": pa.array([_packed(w[n]) for w, n in zip(np.split(weight[place], ends), needed)], pa.binary())})
+    return to_blocks(rows, weights=np.where(needed, weight[place], 0.0), needed=needed)
 
 
 def _score_block(rows: pa.Table, answers: pa.Table, model: KatzModel) -> pa.Table:
     """The scores of a block's texts: each pair's own probability if it was seen, else its context's weight times the word's."""
     block = _one_block(rows)
-    n_words, n_pairs = (_answers(answers, "n", np.int64, order) for order in (1, 2))
+    n_words, n_pairs = (answered(answers, "n", np.int64, order) for order in (1, 2))
     weight = np.zeros(len(block.words))
-    weight[_needed(block, n_pairs)] = _answers(answers, "weights", np.float64)
+    weight[_needed(block, n_pairs)] = answered(answers, "weights", np.float64, 3)[answered(answers, "needed", bool, 3)]
     with np.errstate(divide="ignore"):
         seen = np.log10(discounted(n_pairs, model.pair_discounts)) - np.log10(block.contexts(n_words)[block.before] + 1.0)
     log = np.where(n_pairs > 0, seen, weight[block.before] + np.log10(model.word_probability(n_words[block.after])))
@@ -251,14 +209,14 @@ def score(docs: DataFrame, learnt: Column, text: str = "text", key: str = "doc_i
         blocks = stored(map_texts(rows, "text", _cut, f"block bigint, texts array<struct<key: {kind}, learnt: boolean, n_tokens: bigint>>, "
                                                       "words binary, tokens binary"), "blocks")
         tokens = blocks.agg(F.sum(F.aggregate("texts", F.lit(0).cast("bigint"), lambda n, t: n + t["n_tokens"]))).first()[0] or 0
-        parts = tokens // PART_ENTRIES + 1
-        sent = blocks.mapInArrow(lambda batches: _send_counts(batches, parts), "`order` int, part bigint, block bigint, keys binary, n binary")
-        counts = stored(sent.groupBy("order", "part").applyInArrow(_add_counts, COUNTS), "counts", "order")
+        parts = tokens // exchange.PART_ENTRIES + 1
+        asked = blocks.mapInArrow(lambda batches: _send_counts(batches, parts), sent("n"))
+        counts = stored(asked.groupBy("order", "part").applyInArrow(_add_counts, COUNTS), "counts", "order")
         stats = {row[0]: row[1:] for row in counts.groupBy("order").agg(*[F.sum(F.col("stats")[i]) for i in range(len(NO_STATS))]).collect()}
         model = model_of(*(stats.get(order, NO_STATS) for order in (1, 2)))
-        sent = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-            lambda rows, counts: _send_weights(rows, counts, model, parts), "part bigint, block bigint, keys binary, spent binary, lower binary, needed binary")
-        weights = stored(sent.groupBy("part").applyInArrow(lambda rows: _add_weights(rows, model.unknown), WEIGHTS), "weights")
+        asked = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+            lambda rows, counts: _send_weights(rows, counts, model, parts), sent("spent", "lower", "needed"))
+        weights = stored(asked.groupBy("part").applyInArrow(lambda rows: _add_weights(rows, model.unknown), WEIGHTS), "weights")
         answers = counts.drop("owned", "stats").unionByName(weights, allowMissingColumns=True)
         scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
             lambda rows, answers: _score_block(rows, answers, model), f"key {kind}, n_tokens bigint, n_known bigint, base_score double, score double")

@@ -72,10 +72,10 @@ def powers(n: int, step: np.uint64 = STEP) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(raw: np.ndarray, offsets: np.ndarray, lower: bool = False, codes: np.ndarray = BYTE_CODES) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word between ASCII white space, and the index of each text's first word.
 
-    Words don't cross texts. With `lower`, A-Z count as a-z.
+    Words don't cross texts. With `lower`, A-Z count as a-z. Other `codes` for the 256 bytes give other hashes.
     """
     inside = ~ASCII_SPACES[raw]
     first = inside.copy()
@@ -91,7 +91,7 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tu
     within[starts[0]:] -= np.repeat(starts, np.diff(np.append(starts, len(raw))))
     within[:starts[0]] = 0
     weight = powers(int(within.max()) + 1)[within]
-    weight *= np.where(inside, BYTE_CODES[raw], np.uint64(0))
+    weight *= np.where(inside, codes[raw], np.uint64(0))
     return mix(np.add.reduceat(weight, starts)), np.searchsorted(starts, offsets)
 
 

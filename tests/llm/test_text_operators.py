@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from blotter.llm import (bpe_automaton, decontamination, katz, licences, quality_rules, repeats, simhash, token_counts,
+from blotter.llm import (bpe_automaton, decontamination, exchange, katz, licences, quality_rules, repeats, simhash, token_counts,
                          toxicity)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -125,8 +125,10 @@ def test_stop_words_are_asked_only_where_a_list_exists(spark):
     assert sorted(row["doc_id"] for row in quality_rules.accepted(rows).collect()) == [1, 3]
 
 
-@pytest.mark.parametrize("span", [3, 20])
-def test_passages_seen_earlier_are_removed(docs, span):
+@pytest.mark.parametrize("span, seeds", [(3, repeats.SEEDS), (20, repeats.SEEDS), (20, (0, 1))])
+def test_passages_seen_earlier_are_removed(docs, monkeypatch, span, seeds):
+    # With 0 all words have the same hash, so that windows of different words meet.
+    monkeypatch.setattr(repeats, "SEEDS", seeds)
     first, texts = {}, [(k is None, k or 0, t, WORD.findall(t or "")) for k, t in DOCS if k != 11]
     for late, key, _, words in texts:
         for i in range(len(words) - span + 1):
@@ -140,9 +142,9 @@ def test_passages_seen_earlier_are_removed(docs, span):
     assert rows_of(got, "doc_id", "n_words", "n_removed", "kept") == sorted(want, key=str)
 
 
-@pytest.mark.parametrize("entries", [katz.PART_ENTRIES, 3])
+@pytest.mark.parametrize("entries", [exchange.PART_ENTRIES, 3])
 def test_katz_scores_and_probabilities(spark, docs, monkeypatch, entries):
-    monkeypatch.setattr(katz, "PART_ENTRIES", entries)
+    monkeypatch.setattr(exchange, "PART_ENTRIES", entries)
     learnt = [["<", *WORD.findall(lower(t)), ">"] for k, t in DOCS if k != 8]
     words, pairs = Counter(w for t in learnt for w in t[1:]), Counter(p for t in learnt for p in zip(t, t[1:]))
     contexts, total = Counter(w for t in learnt for w in t[:-1]), sum(words.values())
