@@ -27,10 +27,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of twenty words or more that an earlier document has; other texts stay as they are."""
-    left = repeats.remove_repeats(docs, span=20, carry=tuple(docs.columns))
-    new = {"text": F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))}
-    new["n_chars"] = F.length(new["text"]).cast("bigint")
-    return left.select(*[new.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
+    left = repeats.remove_repeats(docs, span=20, carry=tuple(c for c in docs.columns if c != "text"), as_is=True)
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("bigint")}
+    return left.select(*[(new[name] if name in new else F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
