@@ -9,9 +9,12 @@ symbol may follow any other. Each merge, in rank order, then adds one gadget:
   its right part, as they are at that moment.
 
 A word then has exactly one path that spells it, and that path is its
-encoding. The full table would hold the vocabulary's size squared, so an arc is
-worked out from the gadgets that touch it when it is first used, and kept.
-Decoding writes the labels of the arcs again.
+encoding. So the letters read so far have exactly one last token, and words are
+read by a table: state and next letter give the next state, which names the last
+token. A state knows as many of the latest letters as may begin a longer token, and
+the last token at each of them. The whole table would be far larger than any text
+needs, so an entry is worked out when it is first used, and kept. Decoding writes the
+labels of the arcs again.
 """
 
 from __future__ import annotations
@@ -36,6 +39,18 @@ NEVER = 1 << 60
 LETTERS = byte_letters()
 REMEMBERED_PIECES = 500_000
 REMEMBERED_ARCS = 2_000_000
+REMEMBERED_STATES = 500_000
+# Added to the code of a word's last letter.
+LAST = 0x10000
+
+
+class State:
+    """The latest letters that may begin a token, the last token before each of them and at the end, and the next states."""
+
+    __slots__ = ("letters", "lasts", "next")
+
+    def __init__(self, letters: str, lasts: tuple[int, ...]):
+        self.letters, self.lasts, self.next = letters, lasts, {}
 
 
 class TokenAutomaton:
@@ -59,8 +74,10 @@ class TokenAutomaton:
             if token not in self.born:
                 self.born[token], self.parts[token] = rank, pair
         self.arcs: dict[tuple[int, int], bool] = {}
-        self.spelled = {label: token for label, token in self.vocab.items() if self.reachable(token)}
-        self.longest = max(map(len, self.spelled))
+        self.spelled = {self._symbols(label): token for label, token in self.vocab.items() if self.reachable(token)}
+        self.length = {token: len(symbols) for symbols, token in self.spelled.items()}
+        self.beginnings = {symbols[:i] for symbols in self.spelled for i in range(len(symbols))}
+        self._forget()
         self.paths: dict[str, tuple[int, ...]] = {}
         self.known: dict[str, bytes] = {}
         labels = [""] * (max([*self.vocab.values(), *self.special.values()]) + 1)
@@ -103,35 +120,45 @@ class TokenAutomaton:
             self.arcs[token, -1] = found
         return found
 
+    def _symbols(self, label: str) -> str:
+        """A token's letters; the last letter of a word is a symbol of its own."""
+        if not self.end or not label.endswith(self.end) or label == self.end:
+            return label
+        return self._ended(label.removesuffix(self.end))
+
+    def _ended(self, word: str) -> str:
+        return word[:-1] + chr(ord(word[-1]) + LAST) if self.end else word
+
+    def _forget(self) -> None:
+        """Start the table anew, with nothing read and no token before it."""
+        self.start = State("", (-1,))
+        self.states = {("", (-1,)): self.start}
+
+    def _fill(self, state: State, letter: str) -> State:
+        """The entry of the table for a state and the letter after it."""
+        letters = state.letters + letter
+        token = next(t for i, before in enumerate(state.lasts) if (t := self.spelled.get(letters[i:])) is not None
+                     and (before < 0 or self.follows(before, t)))
+        keep = next(i for i in range(len(letters) + 1) if letters[i:] in self.beginnings)
+        key = letters[keep:], (*state.lasts, token)[keep:]
+        if key not in self.states:
+            self.states[key] = State(*key)
+        state.next[letter] = self.states[key]
+        return self.states[key]
+
     def path(self, word: str) -> tuple[int, ...]:
-        """The tokens on the one path that spells `word`, given in byte letters without the end mark.
-
-        Tries long tokens first and goes back where no arc leads on; a state at a place is tried once.
-        """
-        size, spelled, arcs = len(word), self.spelled, self.arcs
-        marked = word + self.end
-        tokens, starts, stop = [], [], min(size, self.longest)
-        at, state, failed = 0, -1, set()
-        while at < size:
-            while stop > at:
-                token = spelled.get(word[at:stop] if stop < size else marked[at:])
-                if token is not None:
-                    open_arc = state < 0 or arcs.get((state, token))
-                    if open_arc is None:
-                        open_arc = self.follows(state, token)
-                    if open_arc and (stop, token) not in failed:
-                        break
-                stop -= 1
-            if stop > at:
-                tokens.append(token)
-                starts.append(at)
-                at, state, stop = stop, token, min(size, stop + self.longest)
-            else:
-                failed.add((at, state))
-                stop, at = at - 1, starts.pop()
-                tokens.pop()
-                state = tokens[-1] if tokens else -1
-        return tuple(tokens)
+        """The tokens on the one path that spells `word`, given in byte letters without the end mark."""
+        if len(self.states) > REMEMBERED_STATES:
+            self._forget()
+        state, lasts = self.start, []
+        for letter in self._ended(word):
+            state = state.next.get(letter) or self._fill(state, letter)
+            lasts.append(state.lasts[-1])
+        tokens, at = [], len(lasts)
+        while at:
+            tokens.append(lasts[at - 1])
+            at -= self.length[tokens[-1]]
+        return tuple(reversed(tokens))
 
     def encode_piece(self, piece: str) -> bytes:
         """Token ids (as int32 bytes) of a piece of text: normalised, cut into words, each word's path."""

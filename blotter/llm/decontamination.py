@@ -105,7 +105,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, text: s
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, span: int = 10, text: str = "text", key: str = "doc_id",
                       item: str = "item_id") -> DataFrame:
     """The rows of `docs`, with all their columns, that hold no benchmark passage."""
-    found, few = written(overlaps(docs, benchmark, span, text, key, item).select(
-        F.col("key").alias("_k"), F.col("copy").alias("_c")))
-    same = docs[key].eqNullSafe(F.col("_k")) & (F.xxhash64(docs[text]) == F.col("_c"))
-    return docs.join(F.broadcast(found) if few else found, same, "left_anti")
+    found, few = written(overlaps(docs, benchmark, span, text, key, item).select(F.col("key").alias("k"), F.col("copy").alias("c")))
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"), F.struct("*").alias("row"))
+    same = F.col("key").eqNullSafe(F.col("k")) & (F.col("copy") == F.col("c"))
+    return rows.join(F.broadcast(found) if few else found, same, "left_anti").select("row.*")

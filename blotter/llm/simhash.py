@@ -24,6 +24,8 @@ from blotter.session import cut_lineage
 
 SEED = 42
 GROUP = 1000
+# Pairs of fingerprints that are compared at a time; larger groups go through memory in blocks.
+COMPARED = 4_000_000
 
 
 def fingerprints_of(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -80,10 +82,13 @@ def _bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _stars(members: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Link each member to the smallest one it reaches over steps of at most `distance` differing bits."""
     members = np.unique(members)
-    close = _bits(members[:, None], members[None, :]) <= distance
-    root, before = np.arange(len(members)), None
+    n, step = len(members), max(1, COMPARED // len(members))
+    close = lambda i: _bits(members[i:i + step, None], members) <= distance
+    held = close(0) if step >= n else None
+    root, before = np.arange(n), None
     while before is None or (root != before).any():
-        before, root = root, np.where(close, root[None, :], len(members)).min(axis=1)
+        before = root
+        root = np.concatenate([np.where(close(i) if held is None else held, before, n).min(axis=1) for i in range(0, n, step)])
     linked = root < np.arange(len(members))
     return members[linked], members[root[linked]]
 
@@ -152,9 +157,9 @@ def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3, text: str
 
     Of rows that repeat key and text one stays; rows without a key come first.
     """
-    named = docs.withColumn("_copy", F.xxhash64(text))
-    rows = named.select(F.struct(F.col(key).alias("key"), F.col("_copy").alias("copy")).alias("id"), F.col(text).alias("text"))
+    named = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"), F.struct("*").alias("row"))
+    rows = named.select(F.struct("key", "copy").alias("id"), F.col(f"row.{text}").alias("text"))
     groups = near_duplicates(rows, shingle, distance, "text", "id")
-    first = groups.where("id = component_id").select(F.col("id.key").alias("_k"), F.col("id.copy").alias("_c")).distinct()
-    stay = named.join(first, named[key].eqNullSafe(F.col("_k")) & (F.col("_copy") == F.col("_c")), "left_semi")
-    return stay.dropDuplicates([key, "_copy"]).drop("_copy")
+    first = groups.where("id = component_id").select(F.col("id.key").alias("k"), F.col("id.copy").alias("c")).distinct()
+    stay = named.join(first, F.col("key").eqNullSafe(F.col("k")) & (F.col("copy") == F.col("c")), "left_semi")
+    return stay.dropDuplicates(["key", "copy"]).select("row.*")

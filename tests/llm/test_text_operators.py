@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -30,7 +31,8 @@ def lower(text):
 @pytest.fixture(scope="module")
 def docs(spark):
     # The extra columns have names that the operators use themselves.
-    return spark.createDataFrame([(k, t, "a", 1.0) for k, t in DOCS], "doc_id bigint, text string, words string, score double")
+    return spark.createDataFrame([(k, t, "a", 1.0) for k, t in DOCS], "doc_id bigint, text string, words string, score double").withColumns(
+        {name: F.lit(0) for name in ("key", "copy", "row", "k", "_k", "_copy", "component_id", "n_words")})
 
 
 def rows_of(frame, *columns):
@@ -78,6 +80,15 @@ def test_simhash_groups(spark, docs):
     assert left.columns == docs.columns and left.where("text is null or trim(text) = ''").count() <= 1
 
 
+@pytest.mark.parametrize("compared", [simhash.COMPARED, 50])
+def test_stars_in_blocks(compared, monkeypatch):
+    monkeypatch.setattr(simhash, "COMPARED", compared)
+    # A chain whose ends differ in twelve bits, and one value apart from it.
+    chain = np.array([(1 << 3 * i) - 1 for i in range(5)] + [-1 << 20], np.int64)
+    members, roots = simhash._stars(np.repeat(chain, 2), 3)
+    assert members.tolist() == [7, 63, 511, 4095] and set(roots.tolist()) == {0}
+
+
 @pytest.mark.parametrize("group", [1000, 4])
 def test_links_connect_all_close_fingerprints(spark, monkeypatch, group):
     monkeypatch.setattr(simhash, "GROUP", group)
