@@ -105,3 +105,42 @@ def test_cyclic_time_puts_neighbours_close(spark):
     for hour, row in rows.items():
         want = [math.sin(2 * math.pi * 11 / 12), math.cos(2 * math.pi * 11 / 12), math.sin(2 * math.pi * hour / 24), math.cos(2 * math.pi * hour / 24)]
         assert all(abs(row[c] - w) < 1e-12 for c, w in zip(("month_sin", "month_cos", "hour_sin", "hour_cos"), want))
+
+
+def test_silver_is_chosen_and_laid_out_in_one_shuffle(spark, scratch):
+    from blotter.plans.layers import LakePaths, build_silver, ingest
+    rows = [raw(id=i, date=f"0{1 + i % 3}/05/202{i % 4} 01:30:00 PM", updated_on=f"01/0{1 + i % 2}/2024 09:00:00 AM") for i in range(1, 40)]
+    plan = silver_rows(bronze(spark, rows + rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    paths = LakePaths(scratch)
+    ingest(frame(spark, rows + rows), paths, dt.date(2026, 1, 1), minimum=0)
+    assert build_silver(spark, paths) == 39
+    assert silver_rows(bronze(spark, rows + rows), tasks=20).count() == 39
+
+
+def test_only_repeated_keys_are_compared_whole(spark):
+    from blotter.operators.ranking import first_where_repeated
+    schema = "k int, c string, v int, s string"
+    once = [(1, "a", 5, "x"), (1, None, 5, "y"), (None, "a", 1, "d")]
+    rows = spark.createDataFrame([*once, (2, None, None, "b"), (2, None, 3, "z"), (2, None, 3, "c")], schema)
+    assert "Exchange" not in first_where_repeated(spark.createDataFrame(once, schema), ["k", "c"])._jdf.queryExecution().toString()
+    chosen = first_where_repeated(rows, ["k", "c"], [("v", "desc")]).collect()
+    assert sorted(map(str, chosen)) == sorted(map(str, first_per_key(rows, ["k", "c"], [("v", "desc")]).collect()))
+    assert len(chosen) == 4
+
+
+def test_serving_rows_are_alike_with_and_without_a_join_to_places(spark, scratch):
+    from blotter.plans.layers import LakePaths, build_gold, build_serving, build_silver, ingest, read_silver, read_star
+    rows = [raw(id=i, date=f"01/05/202{i % 4} 01:30:00 PM", block=f"0{i % 3}XX N SAMPLE ST", ward=None if i == 4 else "4",
+                iucr=None if i == 5 else "0820") for i in range(1, 9)]
+    paths = LakePaths(scratch)
+    ingest(frame(spark, rows), paths, dt.date(2026, 1, 1), minimum=0)
+    build_silver(spark, paths)
+    for null_safe in (False, True):
+        build_gold(spark, paths, null_safe=null_safe)
+        served = []
+        for silver in (None, read_silver(spark, paths)):
+            assert build_serving(spark, paths, silver, null_safe) == 8
+            spark.catalog.refreshByPath(paths.gold("incident_wide"))
+            served.append(sorted(map(str, read_star(spark, paths).wide.collect())))
+        assert served[0] == served[1]

@@ -83,3 +83,15 @@ def test_empty_results_count_as_zero(spark, scratch):
     empty = spark.range(10).where("id > 100").selectExpr("id", "id % 2 AS year")
     assert write_counted(empty, f"{scratch}/a", ("year",)) == 0
     assert write_counted(spark.createDataFrame([], "id long"), f"{scratch}/b") == 0
+
+
+def test_layers_are_built_when_they_are_needed(spark, scratch):
+    from blotter import catalog
+    from blotter.session import path_exists
+    from rows import frame, raw
+    frame(spark, [raw(id=i) for i in range(1, 5)]).write.parquet(f"{scratch}/incident_raw.parquet")
+    assert catalog.silver(spark, scratch).count() == 4
+    paths = catalog.lake(spark, scratch)
+    assert not path_exists(spark, paths.gold("fact_crime"))
+    assert catalog.star(spark, scratch, "gold").fact.count() == 4 and not path_exists(spark, paths.gold("incident_wide"))
+    assert catalog.star(spark, scratch).wide.count() == 4
