@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from blotter.config import CITY_BOX, DATE_SPAN
-from blotter.operators.ranking import first_per_key
+from blotter.operators.ranking import first_per_key, first_where_repeated
 from blotter.operators.silver import SILVER_COLUMNS, clean_rows, enrich, in_scope
 from blotter.session import cut_lineage, path_exists, read_text, write_text
 
@@ -41,9 +41,9 @@ def change_versions(changes: DataFrame, span=DATE_SPAN, box=CITY_BOX) -> DataFra
     return rows.select(*SILVER_COLUMNS, pulled).dropDuplicates()
 
 
-def newest_per_id(versions: DataFrame) -> DataFrame:
+def newest_per_id(versions: DataFrame, choose=first_per_key) -> DataFrame:
     """One row per id: the winning version under VERSION_ORDER."""
-    return first_per_key(versions, ["id"], VERSION_ORDER, tie_columns=list(SILVER_COLUMNS))
+    return choose(versions, ["id"], VERSION_ORDER, tie_columns=list(SILVER_COLUMNS))
 
 
 def in_months(months) -> Column:
@@ -95,7 +95,8 @@ def months_near(spark: SparkSession, table_path: str, ids: DataFrame) -> set[tup
 def start_table(silver: DataFrame, table_path: str) -> None:
     """Write a silver table with one row per id, ready for merges."""
     rows = silver.select(*SILVER_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at"))
-    newest_per_id(rows).hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(table_path)
+    # Silver's files hold one month each, so its rows are written where they are read.
+    newest_per_id(rows, first_where_repeated).write.partitionBy(*PARTITIONS).parquet(table_path)
 
 
 @dataclass(frozen=True)
