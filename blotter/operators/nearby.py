@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,27 +53,30 @@ class _Grid:
         return F.flatten(F.transform(F.sequence(self.band(lat - self.reach), self.band(lat + self.reach)), in_band))
 
 
-def _edges(rows: DataFrame, place: tuple[str, ...]) -> DataFrame:
-    """Per place and span: the first times in the span and the last ones in the span before, of two ids each.
+def _edges(times: DataFrame, place: tuple[str, ...]) -> DataFrame:
+    """Per place and span the smallest times of two ids each, apart for times of the span itself and of the one before.
 
     Two ids are enough: whichever incident asks, one of them is another one.
     """
-    times = rows.groupBy(*place, "span", "id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    each = times.groupBy(*place, "span", "before", "id").agg(F.min("time").alias("time"))
+    order = Window.partitionBy(*place, "span", "before").orderBy("time", "id")
+    return each.withColumn("n", F.row_number().over(order)).where("n <= 2").drop("n")
 
-    def two(time: str, order: Column, later: int) -> DataFrame:
-        one = F.struct(time, "id")
-        ranked = times.withColumn("n", F.row_number().over(Window.partitionBy(*place, "span").orderBy(order, "id"))).where("n <= 2")
-        return ranked.groupBy(*place, (F.col("span") + later).alias("span")).agg(
-            F.max(F.when(F.col("n") == 1, one)).alias(f"{time}_1"), F.max(F.when(F.col("n") == 2, one)).alias(f"{time}_2"))
 
-    both = two("first", F.col("first").asc(), 0).unionByName(two("last", F.col("last").desc(), 1), allowMissingColumns=True)
-    return both.groupBy(*place, "span").agg(*[F.max(c).alias(c) for c in ("first_1", "first_2", "last_1", "last_2")])
+def _precedes(edge: Callable[[str], Column], window: int) -> Column:
+    """Whether an edge of the row's span shows another id before the row, at most `window` microseconds earlier."""
+    in_time = F.when(edge("before"), -edge("time") >= F.col("at") - window).otherwise(edge("time") < F.col("at"))
+    return (edge("id") != F.col("id")) & in_time
 
 
-def _preceded(window: int) -> Column:
-    """Whether the edges of its span show another id before the row, at most `window` microseconds earlier."""
-    other = lambda time: F.when(F.col(f"{time}_1.id") != F.col("id"), F.col(f"{time}_1.{time}")).otherwise(F.col(f"{time}_2.{time}"))
-    return F.coalesce(other("first") < F.col("at"), F.lit(False)) | F.coalesce(other("last") >= F.col("at") - window, F.lit(False))
+def _block(cell: Callable[[str], Column]) -> list[Column]:
+    """The block of 8 by 8 cells that a cell lies in."""
+    return [F.shiftright(cell(c), 3).alias(f"{c}s") for c in ("band", "slot")]
+
+
+def _place_in_block(cell: Callable[[str], Column]) -> Column:
+    """The cell's number in its block, from 0 to 63."""
+    return (cell("band").bitwiseAND(7) * 8 + cell("slot").bitwiseAND(7)).cast("int")
 
 
 def near_repeats(incidents: DataFrame, metres: float = 200, days: int = 14) -> DataFrame:
@@ -88,16 +94,37 @@ def near_repeats(incidents: DataFrame, metres: float = 200, days: int = 14) -> D
     rows = incidents.select("id", "primary_type", "latitude", "longitude", at.alias("at"))
     rows = rows.withColumns({"span": F.floor(F.col("at") / window), "band": grid.band(F.col("latitude"))})
     rows = rows.withColumn("slot", grid.slot(F.col("longitude"), F.col("band")))
-    known = rows.dropna()
-    marked = rows.join(_edges(known, CELL), [*CELL, "span"], "left").withColumn("repeat", F.coalesce(_preceded(window), F.lit(False)))
+    # All that is compared within a cell and span is dealt out once, by these.
+    # Columns that can't be null spare the joins their tests for it, with which Spark wouldn't use a shuffle again.
+    never_null = {c: F.coalesce(c, F.lit("" if c == "primary_type" else 0)) for c in rows.columns}
+    known = rows.dropna().withColumns(never_null).repartition(*CELL, "span")
+    # Times of the span before count from its end: they are negative, so that the last one is the smallest.
+    both = F.inline(F.array(*[F.struct(F.lit(before).alias("before"), time.alias("time"))
+                              for before, time in ((False, F.col("at")), (True, -F.col("at")))]))
+    points = _edges(known.select("*", both), (*CELL, "latitude", "longitude"))
+    points = points.withColumn("span", F.col("span") + F.col("before").cast("int")).repartition(*CELL, "span")
+    cells = _edges(points, CELL).groupBy(*CELL, "span").agg(F.collect_list(F.struct("before", "time", "id")).alias("edges"))
+    in_cell = F.exists("edges", lambda edge: _precedes(lambda c: edge[c], window))
+    marked = known.join(cells, [*CELL, "span"], "left").withColumn("repeat", F.coalesce(in_cell, F.lit(False)))
+    complete = reduce(and_, [F.col(c).isNotNull() for c in rows.columns])
+    counts = rows.groupBy("primary_type").agg(F.count(F.lit(1)).alias("incidents"), F.count_if(complete).alias("known"))
     key = ("id", "primary_type", "latitude", "longitude", "at", "span")
-    counts = marked.groupBy("primary_type").agg(F.count(F.lit(1)).alias("incidents"), F.count_if("repeat").alias("in_cell"))
-    left = marked.where(~F.col("repeat")).dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    near = left.withColumn("cell", F.explode(grid.around(F.col("latitude"), F.col("longitude")))).select("*", "cell.*")
-    points = _edges(known, (*CELL, "latitude", "longitude")).withColumnsRenamed({"latitude": "lat", "longitude": "lon"})
+    left = marked.where(~F.col("repeat")).groupBy(*key, "band", "slot").agg(F.count(F.lit(1)).alias("n")).drop("band", "slot")
+    alone = left.groupBy("primary_type").agg(F.sum("n").alias("alone"))
+    # Most cells around are empty. One number tells which of a block's 64 cells aren't, so rows are sent to those only.
+    taken = cells.groupBy("primary_type", "span", *_block(F.col)).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _place_in_block(F.col))).alias("taken"))
+    reached = grid.around(F.col("latitude"), F.col("longitude"))
+    blocks = F.array_distinct(F.transform(reached, lambda cell: F.struct(*_block(lambda c: cell[c]))))
+    near = left.select("*", F.inline_outer(blocks)).join(taken, ["primary_type", "span", "bands", "slots"])
+    here = lambda cell: F.struct(*_block(lambda c: cell[c])) == F.struct("bands", "slots")
+    is_taken = lambda cell: F.getbit("taken", _place_in_block(lambda c: cell[c])) == 1
+    near = near.select(*key, "n", F.inline(F.filter(reached, lambda cell: here(cell) & is_taken(cell))))
+    edges = points.withColumnsRenamed({"latitude": "lat", "longitude": "lon", "id": "edge_id"})
     apart = distance_km("latitude", "longitude", "lat", "lon")
-    found = near.join(points, [*CELL, "span"]).where((apart <= metres / 1000) & _preceded(window)).select(*key, "n").distinct()
+    before = _precedes(lambda c: F.col("edge_id" if c == "id" else c), window)
+    found = near.join(edges, [*CELL, "span"]).where(before & (apart <= metres / 1000)).select(*key, "n").distinct()
     around = found.groupBy("primary_type").agg(F.sum("n").alias("around"))
-    repeats = (F.col("in_cell") + F.coalesce("around", F.lit(0))).alias("repeats")
-    return counts.join(around, "primary_type", "left").select("primary_type", "incidents", repeats).withColumn(
+    repeats = (F.col("known") - F.coalesce("alone", F.lit(0)) + F.coalesce("around", F.lit(0))).alias("repeats")
+    return counts.join(alone, "primary_type", "left").join(around, "primary_type", "left").select("primary_type", "incidents", repeats).withColumn(
         "repeat_pct", pct("repeats", "incidents"))

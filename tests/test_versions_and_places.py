@@ -52,6 +52,17 @@ def test_near_repeats_equal_all_pairs(spark, latitude):
     assert got == want
 
 
+def test_near_repeats_shuffle_incidents_once(spark, scratch):
+    spark.createDataFrame([(1, "THEFT", dt.datetime(2024, 1, 1), 41.88, -87.62)],
+                          "id bigint, primary_type string, occurred_at timestamp_ntz, latitude double, longitude double").write.parquet(f"{scratch}/rows")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows which shuffles are used again
+    try:
+        plan = near_repeats(spark.read.parquet(f"{scratch}/rows"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count(" Exchange hashpartitioning") <= 12
+
+
 def test_versions_and_any_earlier_state(spark):
     steps = [("01/02/2024 08:00:00 AM", "0"), ("01/03/2024 08:00:00 AM", "1"), ("01/04/2024 08:00:00 AM", "1"), ("01/05/2024 08:00:00 AM", "0"), (None, "0")]
     rows = [ch(1, 4, id=1, updated_on=u, arrest=a) for u, a in steps] * 2 + [ch(1, 4, id=2, latitude="1")]
