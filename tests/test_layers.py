@@ -144,3 +144,13 @@ def test_serving_rows_are_alike_with_and_without_a_join_to_places(spark, scratch
             spark.catalog.refreshByPath(paths.gold("incident_wide"))
             served.append(sorted(map(str, read_star(spark, paths).wide.collect())))
         assert served[0] == served[1]
+
+
+def test_tables_are_stored_in_small_files(spark, scratch):
+    from blotter.plans.layers import LakePaths, build_silver, ingest
+    paths = LakePaths(scratch)
+    ingest(frame(spark, [raw(id=1)]), paths, dt.date(2026, 1, 1), minimum=1)
+    build_silver(spark, paths)
+    for table in (paths.bronze, paths.silver):
+        files = spark.read.parquet(table).inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
