@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import cut_lineage
+from blotter.session import new_folder
 
 
 class Tallies:
@@ -15,6 +15,8 @@ class Tallies:
 
     Every task adds up its rows for all sets before anything is shuffled. The
     result is written once to the shared folder; `by` reads one set's part of it.
+    Spark sees from the files how small it is, so rows that are joined with it
+    needn't be shuffled.
     """
 
     def __init__(self, rows: DataFrame, sets: Iterable[Sequence[str]], measures: Sequence[Column]):
@@ -23,7 +25,9 @@ class Tallies:
         counted = rows.groupingSets([[F.col(c) for c in s] for s in self.sets], *self.columns).agg(
             F.grouping_id().alias("_set"), *measures)
         self.measures = [c for c in counted.columns if c not in (*self.columns, "_set")]
-        self.counted = cut_lineage(counted)
+        path = new_folder(rows.sparkSession, "tallies")
+        counted.write.parquet(path)
+        self.counted = rows.sparkSession.read.schema(counted.schema).parquet(path)
 
     def by(self, *keys: str) -> DataFrame:
         """`keys` and the measures, one row per group; the keys must be one of the sets, in any order."""

@@ -144,7 +144,9 @@ def generate(spark: SparkSession, profile: Profile, start: dt.date, days: int, s
     # Blocks of ids, not whole days, are dealt to tasks, so that no array grows with the volume.
     blocks = vol.where("n > 0").select("day", (F.col("first_id") + F.col("n")).alias("end"), F.explode(
         F.sequence("first_id", F.col("first_id") + F.col("n") - 1, F.lit(BLOCK))).alias("from"))
-    rows = blocks.repartition("day", "from").select(
+    # The number of tasks is given, as Spark would leave these few small rows to a single task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = blocks.repartition(tasks, "day", "from").select(
         "day", F.explode(F.sequence("from", F.least(F.col("from") + BLOCK, "end") - 1)).alias("id"))
     rid = F.col("id")
     rows = pick(rows, profile.offenses, [], ["primary_type", "iucr", "description", "fbi_code"],

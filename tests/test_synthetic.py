@@ -65,3 +65,10 @@ def test_profile_comparison_tells_chance_from_bias(spark):
     assert all(same.values()) and ("community_area", "3") in same
     biased = synthetic.compare_profiles(rows, rows.where("arrest"))
     assert {r["feature"] for r in biased.where("not within").collect()} == {"arrest", "community_area"}
+
+
+def test_incidents_are_generated_by_several_tasks(spark):
+    rows = [raw(id=i, case_number=f"HX1{i:05d}", date=f"0{1 + i % 9}/1{i % 10}/2024 01:15:00 PM") for i in range(90)]
+    silver = silver_rows(bronze_snapshot(frame(spark, rows), dt.date(2026, 1, 1), RUN).drop("ingest_date"))
+    out = synthetic.generate(spark, synthetic.learn_profile(silver), dt.date(2024, 1, 1), 60)
+    assert out.select(F.spark_partition_id()).distinct().count() > 1
