@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from blotter.config import CITY_BOX, DATE_SPAN
-from blotter.operators.ranking import first_per_key, first_where_repeated
+from blotter.operators.ranking import first_per_key, first_where_repeated, sent_to_tasks
 from blotter.operators.silver import SILVER_COLUMNS, clean_rows, enrich, in_scope
 from blotter.session import cut_lineage, path_exists, read_text, write_text
 
@@ -96,7 +96,7 @@ def start_table(silver: DataFrame, table_path: str) -> None:
     """Write a silver table with one row per id, ready for merges."""
     rows = silver.select(*SILVER_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at"))
     # Silver's files hold one month each, so its rows are written where they are read.
-    newest_per_id(rows, first_where_repeated).write.partitionBy(*PARTITIONS).parquet(table_path)
+    newest_per_id(rows, first_where_repeated).write.option("compression", "zstd").partitionBy(*PARTITIONS).parquet(table_path)
 
 
 @dataclass(frozen=True)
@@ -119,7 +119,8 @@ def plan_upsert(spark: SparkSession, table_path: str, versions: DataFrame, repea
     versions = cut_lineage(versions.select(*SILVER_COLUMNS, "extracted_at"))
     ids, months = versions.select("id").distinct(), _months(versions)
     if repeated is not None:
-        ids = cut_lineage(ids.union(repeated.select("id")).distinct())
+        ids = ids.union(repeated.select("id")).distinct()
+    ids = sent_to_tasks(cut_lineage(ids))
     if not path_exists(spark, table_path):
         after = newest_per_id(versions)
         return Upsert(months, versions.limit(0), after, after)
@@ -155,7 +156,8 @@ def replace_partitions(spark: SparkSession, table_path: str, content: DataFrame,
     Dynamic overwrite leaves a partition alone for which there is no row, so one
     that ends up empty is overwritten by itself, with an empty file.
     """
-    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table_path)
+    (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy(*by).parquet(table_path))
     filled = {tuple(row) for row in content.select(*by).distinct().collect()}
     for part in sorted(parts - filled):
         folder = "/".join([table_path, *[f"{name}={value}" for name, value in zip(by, part)]])

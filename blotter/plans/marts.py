@@ -203,7 +203,7 @@ def write_marts(star: Star, marts_root: str) -> None:
     """Write the five marts under one folder, without tables, views or tests."""
     models = build_models(star)
     for name in MART_NAMES:
-        models[name].hint("rebalance").write.mode("overwrite").parquet(f"{marts_root}/{name}")
+        models[name].hint("rebalance").write.mode("overwrite").option("compression", "zstd").parquet(f"{marts_root}/{name}")
 
 
 def mart_database(marts_root: str) -> str:

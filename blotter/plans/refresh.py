@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import surrogate_key
 from blotter.operators.merge import PARTITIONS, change_versions, plan_upsert, replace_partitions, unmerged_extracts
+from blotter.operators.ranking import first_per_key, first_where_repeated
 from blotter.operators.silver import SILVER_COLUMNS
 from blotter.operators.star import (
     FACT_COLUMNS, LOCATION_KEY, dim_case, dim_location, dim_offense, fact_rows, incident_keys, newest_incidents, place_facts,
@@ -72,10 +73,13 @@ MARTS = (
 )
 
 
-def _located(silver: DataFrame) -> DataFrame:
-    """One row per incident and case that has a place, with the columns that marts total by."""
+def _located(silver: DataFrame, choose=first_per_key) -> DataFrame:
+    """One row per incident and case that has a place, with the columns that marts total by.
+
+    `choose` is as for `newest_incidents`.
+    """
     keys = incident_keys()
-    rows = newest_incidents(silver).withColumns({"location_id": keys["location_id"], "time_id": keys["time_id"], **place_facts()})
+    rows = newest_incidents(silver, choose).withColumns({"location_id": keys["location_id"], "time_id": keys["time_id"], **place_facts()})
     return rows.where("location_id is not null")
 
 
@@ -113,7 +117,7 @@ class _Refresh:
         self.report: list[tuple] = []
 
     def put(self, rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{self.stage}/{name}")
+        rows.write.option("compression", "zstd").parquet(f"{self.stage}/{name}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.stage}/{name}")
 
     def note(self, name: str, changes: DataFrame) -> bool:
@@ -166,10 +170,10 @@ def _table_path(paths: LakePaths, name: str) -> str:
 def start_totals(spark: SparkSession, paths: LakePaths) -> None:
     """Write the totals behind each dimension and mart of a star built from the lake's silver."""
     silver = spark.read.parquet(paths.silver).select(*SILVER_COLUMNS)
-    located = _located(silver)
+    located = _located(silver, first_where_repeated)
     for table in (*DIMENSIONS, *MARTS):
-        _sum_up(silver if table in DIMENSIONS else located, table.counted, table.measures).write.mode("overwrite").parquet(
-            paths.totals(table.name))
+        _sum_up(silver if table in DIMENSIONS else located, table.counted, table.measures).write.mode("overwrite").option(
+            "compression", "zstd").parquet(paths.totals(table.name))
 
 
 def _stamp(spark: SparkSession, paths: LakePaths) -> str:
@@ -188,7 +192,7 @@ def _finish(spark: SparkSession, paths: LakePaths, note: dict) -> None:
     for table in (*DIMENSIONS, *MARTS):
         for folder, target in ((f"{stage}/totals/{table.name}", paths.totals(table.name)), (f"{stage}/{table.name}", _table_path(paths, table.name))):
             if path_exists(spark, folder):
-                spark.read.parquet(folder).write.mode("overwrite").parquet(target)
+                spark.read.parquet(folder).write.mode("overwrite").option("compression", "zstd").parquet(target)
                 spark.catalog.refreshByPath(target)
     if path_exists(spark, paths.gold("incident_wide")):
         star = read_star(spark, paths, with_serving=False)

@@ -154,3 +154,16 @@ def test_tables_are_stored_in_small_files(spark, scratch):
     for table in (paths.bronze, paths.silver):
         files = spark.read.parquet(table).inputFiles()
         assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_rows_of_large_tables_stay_in_place_when_few_keys_repeat(spark):
+    from blotter.operators.ranking import first_where_repeated
+    rows = spark.range(40).selectExpr("id % 39 k", "id v")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were too large to guess that few repeat
+    try:
+        chosen = first_where_repeated(rows, ["k"])
+        assert "SortMergeJoin" not in chosen._jdf.queryExecution().executedPlan().toString()
+        assert chosen.count() == 39
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

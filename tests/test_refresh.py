@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.config import DATE_SPAN
 from blotter.operators.merge import merge_extracts, start_table
 from blotter.plans import refresh as refreshing
-from blotter.plans.layers import STAR_TABLES, LakePaths, build_gold, build_serving, build_silver, ingest, read_star
+from blotter.plans.layers import STAR_TABLES, LakePaths, build_gold, build_serving, build_silver, copy_lake, ingest, read_star
 from blotter.plans.marts import MART_NAMES, write_marts
 from blotter.plans.refresh import refresh
 from blotter.sources.bronze import bronze_types
@@ -92,3 +92,12 @@ def test_refresh_equals_a_full_build(spark, scratch, lake, monkeypatch):
     assert again.count() == 0
     refresh(spark, lake, typed(spark, FIRST + SECOND))
     assert tables(spark, lake) == rebuilt(spark, lake, scratch, FIRST + SECOND)
+
+
+def test_a_lake_is_copied_without_a_shuffle(spark, scratch, lake):
+    copy = LakePaths(f"{scratch}/copy")
+    copy_lake(spark, lake, copy)
+    for old, new in ((lake.silver, copy.silver), *[(lake.gold(name), copy.gold(name)) for name in STAR_TABLES]):
+        there, copied = spark.read.parquet(old), spark.read.parquet(new)
+        assert there.exceptAll(copied).isEmpty() and copied.exceptAll(there).isEmpty()
+        assert all(f.endswith(".zstd.parquet") for f in copied.inputFiles())
