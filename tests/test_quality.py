@@ -72,3 +72,14 @@ def test_column_check(spark):
     got = sorted(tuple(r) for r in Q.column_check(df, ["a", "b"]).collect())
     assert got == [("b", "missing"), ("z", "unexpected")]
     assert Q.column_check(df, ["a"], ignore=["z"]).count() == 0
+
+
+def test_unique_values_are_shuffled_without_other_rules(spark):
+    import re
+    from blotter.plans.quality import Rule, evaluate_suite
+    target = spark.createDataFrame([(1, "a"), (1, None), (None, "b"), (None, "c"), (2, "d")], "k int, v string")
+    report = evaluate_suite(target, [Rule(1, "unique", "k"), Rule(2, "not_null", "v"), Rule(3, "unique", "v")], "s")
+    assert {r["rule_id"]: r["unexpected"] for r in report.collect()} == {1: 2, 2: 1, 3: 0}
+    plan = evaluate_suite(target, [Rule(1, "unique", "k"), Rule(2, "not_null", "v")], "s")._jdf.queryExecution().executedPlan().toString()
+    keyed = [line for line in plan.splitlines() if re.search(r"keys=\[[^\]]", line) and "partial_" in line]
+    assert keyed and all(line.count("partial_") == 1 for line in keyed)
